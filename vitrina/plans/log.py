@@ -14,3 +14,7 @@ def append_listings(spark: SparkSession, tables_dir: str, log_dir: str | None =
     target = log_dir or work_path(spark, "listing-log")
     append_raw(raw_listings(spark, tables_dir), target)
     return scan_raw(spark, target)
+
+
+# Reference SQL (DuckDB): appending to an empty log folder reads back the input rows.
+APPENDED_LOG_SQL = "SELECT timestamp, source, name, price, price_with_off, available, description FROM raw_listings"

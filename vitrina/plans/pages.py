@@ -121,3 +121,28 @@ def scanned_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """URLs of pages 1 to 10 of every shop category."""
     return page_frontier(shop_categories(spark, tables_dir), max_pages=10)
+
+
+# Reference SQL (DuckDB) for the page jobs that need no HTML parsing.
+_BASE_URL = "https://shop.example/index.php?route=product/category&path="
+MISSING_PAGES_SQL = (
+    "WITH spans AS (SELECT crawl_id, category_id, max(page) AS last_page FROM fetched_pages GROUP BY 1, 2), "
+    "expected AS (SELECT crawl_id, category_id, CAST(unnest(generate_series(1, last_page)) AS INTEGER) AS page FROM spans) "
+    f"SELECT e.crawl_id, e.category_id, e.page, '{_BASE_URL}' || e.category_id || "
+    "CASE WHEN e.page > 1 THEN '&page=' || e.page ELSE '' END AS url FROM expected e "
+    "WHERE NOT EXISTS (SELECT 1 FROM fetched_pages p WHERE p.crawl_id = e.crawl_id "
+    "AND p.category_id = e.category_id AND p.page = e.page)"
+)
+SCANNED_PAGES_SQL = (
+    "SELECT crawl_id, category_id, CASE WHEN category_id IS NULL THEN NULL "
+    "WHEN page_param IS NULL THEN 1 ELSE TRY_CAST(page_param AS INTEGER) END AS page, "
+    "url, status, fetch_error, fetched_at, html FROM ("
+    "SELECT crawl_id, TRY_CAST(regexp_extract(url, '[?&]path=([^&#]*)', 1) AS INTEGER) AS category_id, "
+    "CASE WHEN regexp_matches(url, '[?&]page=') THEN regexp_extract(url, '[?&]page=([^&#]*)', 1) END AS page_param, "
+    "url, status, fetch_error, fetched_at, html FROM fetched_pages)"
+)
+FRONTIER_SQL = (
+    "SELECT category_id, category_name, CAST(page AS INTEGER) AS page, "
+    f"'{_BASE_URL}' || category_id || CASE WHEN page > 1 THEN '&page=' || page ELSE '' END AS url "
+    "FROM shop_categories, range(1, 11) AS t(page)"
+)

@@ -39,3 +39,33 @@ def crawl_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shop_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schemas.CATEGORIES).parquet(f"{tables_dir.rstrip('/')}/shop_categories.parquet")
+
+
+# Reference SQL (DuckDB): the records of the line table, as a scan of the log files reads
+# them.  Blank lines give nothing; an object gives one record; an array of objects gives
+# one record per object; any other line gives one record of nulls.
+_RECORD_TYPE = (
+    "STRUCT(timestamp BIGINT, source VARCHAR, name VARCHAR, price VARCHAR, "
+    "price_with_off VARCHAR, available BOOLEAN, description VARCHAR)"
+)
+_RECORD_JSON = (
+    '{"timestamp":"BIGINT","source":"VARCHAR","name":"VARCHAR","price":"VARCHAR",'
+    '"price_with_off":"VARCHAR","available":"BOOLEAN","description":"VARCHAR"}'
+)
+LOG_LINE_KIND_SQL = (
+    "SELECT log_file, line_no, line, CASE "
+    "WHEN regexp_full_match(line, '[\\t-\\r \\x{1c}-\\x{1f}]*') THEN 'blank' "
+    "WHEN NOT json_valid(line) THEN 'corrupt' "
+    "WHEN json_type(line) = 'OBJECT' THEN 'object' "
+    "WHEN json_type(line) = 'ARRAY' AND coalesce(list_bool_and(list_transform("
+    "json_extract(line, '$[*]'), lambda x: json_type(x) = 'OBJECT')), true) THEN 'array' "
+    "ELSE 'corrupt' END AS kind FROM log_lines"
+)
+LOG_RECORDS_SQL = (
+    "SELECT r.timestamp, r.source, r.name, r.price, r.price_with_off, r.available, r.description FROM ("
+    "SELECT unnest(CASE kind "
+    f"WHEN 'object' THEN [from_json(line, '{_RECORD_JSON}')] "
+    f"WHEN 'array' THEN from_json(line, '[{_RECORD_JSON}]') "
+    f"ELSE [CAST(NULL AS {_RECORD_TYPE})] END) AS r "
+    f"FROM ({LOG_LINE_KIND_SQL}) WHERE kind <> 'blank')"
+)
