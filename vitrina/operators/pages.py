@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from vitrina import schemas
 from vitrina.functions.cards import card_prices_usable
 from vitrina.profile import DEFAULT_PROFILE, ShopProfile
+from vitrina.session import spread
 
 PAGE_KEY = ["crawl_id", "category_id", "page"]
 GROUP_KEY = ["crawl_id", "category_id"]
@@ -46,10 +47,7 @@ def extract_cards(pages: DataFrame, profile: ShopProfile = DEFAULT_PROFILE) -> D
 
     _ship_parser()
     selectors = profile.selectors()
-    source = pages.select([f.name for f in schemas.PAGES.fields])
-    parallelism = pages.sparkSession.sparkContext.defaultParallelism
-    if source.rdd.getNumPartitions() < parallelism:
-        source = source.repartition(parallelism)
+    source = spread(pages.select([f.name for f in schemas.PAGES.fields]))
 
     def parse(batches):
         return html_cards.cards_batches(batches, selectors)

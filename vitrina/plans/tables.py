@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrina import schemas
+from vitrina.session import spread
 from vitrina.sources.log import parse_log_lines
 
 
@@ -15,7 +16,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def raw_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The observation log loaded with the record schema."""
-    return spark.read.schema(schemas.RAW).parquet(f"{tables_dir.rstrip('/')}/raw_listings.parquet")
+    return spread(spark.read.schema(schemas.RAW).parquet(f"{tables_dir.rstrip('/')}/raw_listings.parquet"))
 
 
 def fetched_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,7 +26,7 @@ def fetched_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The JSON-lines log kept as a table of physical lines."""
-    return spark.read.schema(schemas.LOG_LINES).parquet(f"{tables_dir.rstrip('/')}/log_lines.parquet")
+    return spread(spark.read.schema(schemas.LOG_LINES).parquet(f"{tables_dir.rstrip('/')}/log_lines.parquet"))
 
 
 def log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
