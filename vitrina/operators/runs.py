@@ -44,6 +44,11 @@ def count_since(records: DataFrame, thresholds: DataFrame, bucket_seconds: int =
         .groupBy("timestamp")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    return count_since_per_second(per_second, thresholds, bucket_seconds)
+
+
+def count_since_per_second(per_second: DataFrame, thresholds: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """``count_since`` over records already counted per second (columns timestamp, n)."""
 
     def bucket(name: str):
         return F.floor(F.col(name) / F.lit(bucket_seconds)).cast("bigint")
@@ -52,7 +57,7 @@ def count_since(records: DataFrame, thresholds: DataFrame, bucket_seconds: int =
         bucket("timestamp").alias("bucket"),
         F.col("timestamp").alias("ts"),
         F.lit(0).alias("kind"),
-        F.col("n"),
+        F.col("n").cast("bigint").alias("n"),
         F.lit(None).cast("string").alias("crawl_id"),
     )
     markers = thresholds.select(

@@ -53,6 +53,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     every per-row expression on one core.  Large inputs already scan as many tasks and
     are returned unchanged, so this never adds a shuffle at scale.
     """
+    if df.isStreaming:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
