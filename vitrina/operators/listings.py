@@ -13,7 +13,14 @@ from vitrina.functions.cards import (
     card_price,
     card_sale_price,
 )
-from vitrina.operators.pages import PAGE_KEY, card_is_complete, with_kept, with_outcomes
+from vitrina.operators.pages import (
+    GROUP_KEY,
+    PAGE_KEY,
+    card_is_complete,
+    category_summary,
+    is_kept,
+    with_outcomes,
+)
 from vitrina.profile import DEFAULT_PROFILE, ShopProfile
 
 
@@ -45,14 +52,16 @@ def kept_page_records(parsed: DataFrame, profile: ShopProfile = DEFAULT_PROFILE)
     """Raw records of every card on the pages kept by the pagination rule, all crawls.
 
     Pages classed error or empty contribute nothing; a non-200 page with usable cards
-    stays.  Cards are exploded only after the per-category decision, so the decision
-    shuffle carries one small row per page.
+    stays.  Each page is joined to the one-row-per-category summary (page-1 outcome and
+    first empty page) and its cards are exploded only once the page is known to be kept.
     """
-    outcomes = with_outcomes(parsed).select(*PAGE_KEY, "outcome", "card_count", "non_200")
-    kept = with_kept(outcomes).where("kept").select(*PAGE_KEY)
-    pages = parsed.select(*PAGE_KEY, "fetched_at", "cards")
-    chosen = pages.join(kept, on=PAGE_KEY, how="left_semi")
-    exploded = chosen.select("fetched_at", F.explode("cards").alias("card"))
+    paged = with_outcomes(parsed)
+    summary = category_summary(paged.select(*PAGE_KEY, "outcome"))
+    joined = paged.select(*PAGE_KEY, "outcome", "fetched_at", "cards").join(summary, on=GROUP_KEY, how="inner")
+    kept = joined.where(
+        is_kept(F.col("page"), F.col("outcome"), F.col("first_page_outcome"), F.col("first_empty_page"))
+    )
+    exploded = kept.select("fetched_at", F.explode("cards").alias("card"))
     return exploded.select(*_records(exploded, profile))
 
 

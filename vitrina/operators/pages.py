@@ -113,16 +113,29 @@ def page_cards(parsed: DataFrame) -> DataFrame:
     )
 
 
+_OUTCOME_CODES = {"ok": 1, "empty": 2, "error": 3}
+
+
 def category_summary(outcomes: DataFrame) -> DataFrame:
-    """Per crawl and category: page-1 outcome ('missing' when absent) and first empty page."""
+    """Per crawl and category: page-1 outcome ('missing' when absent) and first empty page.
+
+    Outcomes are aggregated as small integer codes so Spark uses a hash aggregate with a
+    map-side partial step; the result has one row per crawl and category.
+    """
+    code = F.lit(None).cast("int")
+    for name, value in _OUTCOME_CODES.items():
+        code = F.when(F.col("outcome") == name, F.lit(value)).otherwise(code)
     summary = outcomes.groupBy(*GROUP_KEY).agg(
-        F.max(F.when(F.col("page") == 1, F.col("outcome"))).alias("first_page_outcome"),
+        F.max(F.when(F.col("page") == 1, code)).alias("first_page_code"),
         F.min(F.when(F.col("outcome") == "empty", F.col("page"))).alias("first_empty_page"),
     )
-    return summary.withColumn("first_page_outcome", F.coalesce("first_page_outcome", F.lit("missing")))
+    decoded = F.lit("missing")
+    for name, value in _OUTCOME_CODES.items():
+        decoded = F.when(F.col("first_page_code") == value, F.lit(name)).otherwise(decoded)
+    return summary.select(*GROUP_KEY, decoded.alias("first_page_outcome"), "first_empty_page")
 
 
-def _is_kept(page: Column, outcome: Column, first_page_outcome: Column, first_empty: Column) -> Column:
+def is_kept(page: Column, outcome: Column, first_page_outcome: Column, first_empty: Column) -> Column:
     return (
         (first_page_outcome == "ok")
         & (outcome == "ok")
@@ -135,7 +148,7 @@ def with_kept(outcomes: DataFrame) -> DataFrame:
     joined = outcomes.join(category_summary(outcomes), on=GROUP_KEY, how="inner")
     return joined.withColumn(
         "kept",
-        _is_kept(F.col("page"), F.col("outcome"), F.col("first_page_outcome"), F.col("first_empty_page")),
+        is_kept(F.col("page"), F.col("outcome"), F.col("first_page_outcome"), F.col("first_empty_page")),
     )
 
 
