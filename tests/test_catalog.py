@@ -118,3 +118,10 @@ def test_csv_export_round_trip(spark, scratch):
     expected = [tuple(None if v == "" else v for v in r) for r in indexed.collect()]
     assert bag(back) == bag(expected)
     assert len(back) == len(rows)
+
+
+def test_strict_failure_does_not_depend_on_columns_read(spark, sf001):
+    with pytest.raises(Exception, match="unparseable price text"):
+        jobs.clean_catalog(spark, sf001).count()
+    with pytest.raises(Exception, match="unparseable price text"):
+        jobs.clean_catalog(spark, sf001).select("socket").collect()

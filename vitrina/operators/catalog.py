@@ -31,15 +31,18 @@ from vitrina.session import materialize
 def clean_catalog(raw: DataFrame, profile: ShopProfile = DEFAULT_PROFILE, strict: bool = True) -> DataFrame:
     """Clean raw records into the catalogue columns (unsorted).
 
-    With ``strict=True`` a non-null price text that does not parse fails the job;
+    With ``strict=True`` a non-null price text that does not parse fails the job, whatever
+    columns the consumer reads (the check is a row filter, which column pruning keeps);
     otherwise it becomes null.
     """
+    if strict:
+        raw = raw.where(_fail_on_unparseable_price(profile))
     staged = raw.select(
         "available",
         sanitize_description(F.col("description")).alias("_clean_desc"),
         "name",
-        parse_price(F.col("price"), profile.currency_pattern, strict).alias("price"),
-        parse_price(F.col("price_with_off"), profile.currency_pattern, strict).alias("price_with_off"),
+        parse_price(F.col("price"), profile.currency_pattern).alias("price"),
+        parse_price(F.col("price_with_off"), profile.currency_pattern).alias("price_with_off"),
         "source",
         "timestamp",
     )
@@ -68,6 +71,18 @@ def clean_catalog(raw: DataFrame, profile: ShopProfile = DEFAULT_PROFILE, strict
     )
 
 
+def _fail_on_unparseable_price(profile: ShopProfile) -> Column:
+    """True for every row; raises on the first row with an unparseable price text."""
+    bad = price_unparseable(F.col("price"), profile.currency_pattern) | price_unparseable(
+        F.col("price_with_off"), profile.currency_pattern
+    )
+    message = F.concat(
+        F.lit("unparseable price text: "),
+        F.to_json(F.struct(F.col("price"), F.col("price_with_off"))),
+    )
+    return F.when(bad, F.raise_error(message)).otherwise(F.lit(True))
+
+
 def catalog_order(prefix: str = "") -> list[Column]:
     """Total order of the catalogue: category ascending (nulls first), list price
     descending (nulls last), then every other column ascending with nulls first."""

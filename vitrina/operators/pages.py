@@ -160,12 +160,12 @@ def pagination_cutoff(outcomes: DataFrame) -> DataFrame:
 def failed_categories(outcomes: DataFrame, categories: DataFrame) -> DataFrame:
     """Per crawl, the categories whose first page gave no records, with the reason.
 
-    ``reason`` is 'missing', 'error' or 'empty'.  The category list is a small fixed
-    table, so it is broadcast.
+    ``reason`` is 'missing', 'error' or 'empty'.  Spark broadcasts the category list when
+    its measured size is under the broadcast threshold and shuffles it otherwise.
     """
     failed = category_summary(outcomes).where(F.col("first_page_outcome") != "ok")
     names = categories.select("category_id", "category_name")
-    return failed.join(F.broadcast(names), on="category_id", how="left").select(
+    return failed.join(names, on="category_id", how="left").select(
         "crawl_id", "category_id", "category_name", F.col("first_page_outcome").alias("reason")
     )
 
