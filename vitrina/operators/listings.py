@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrina import schemas
 from vitrina.functions.cards import (
     card_available,
     card_description,
@@ -64,7 +63,3 @@ def kept_page_records(parsed: DataFrame, profile: ShopProfile = DEFAULT_PROFILE)
     exploded = kept.select("fetched_at", F.explode("cards").alias("card"))
     return exploded.select(*_records(exploded, profile))
 
-
-def empty_records(spark) -> DataFrame:
-    """An empty DataFrame with the raw record schema."""
-    return spark.createDataFrame([], schemas.RAW)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,10 +51,14 @@ def crawl_to_catalog(
 
     bounds = parsed.agg(F.min("fetched_at").alias("started_at"), F.max("fetched_at").alias("ended_at"))
     runs = bounds.select(F.lit(run_id).alias("crawl_id"), "started_at", "ended_at")
-    log = scan_raw(spark, log_dir)
-    run_report(log, runs).write.mode("append").parquet(f"{out_dir}/run_report")
-
-    unparseable_prices(log, profile).write.mode("overwrite").parquet(f"{out_dir}/price_quarantine")
-    indexed = index_catalog(clean_catalog(log, profile, strict=False))
-    export_catalog_csv(indexed, f"{out_dir}/catalog_csv")
+    # The log is parsed once for the report, the quarantine and the catalogue; every
+    # action that reads the cached copy finishes before this function returns.
+    log = scan_raw(spark, log_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        run_report(log, runs).write.mode("append").parquet(f"{out_dir}/run_report")
+        unparseable_prices(log, profile).write.mode("overwrite").parquet(f"{out_dir}/price_quarantine")
+        indexed = index_catalog(clean_catalog(log, profile, strict=False))
+        export_catalog_csv(indexed, f"{out_dir}/catalog_csv")
+    finally:
+        log.unpersist()
     return indexed
