@@ -157,26 +157,35 @@ def parse_cards(html: str, selectors: dict[str, str]) -> list[dict]:
 
 
 def cards_batches(
-    batches: Iterator[pa.RecordBatch], selectors: dict[str, str]
+    batches: Iterator[pa.RecordBatch], selectors: dict[str, str], rows_per_output: int = 256
 ) -> Iterator[pa.RecordBatch]:
-    """mapInArrow body: replace each page's html with its parse error and card array."""
+    """mapInArrow body: replace each page's html with its parse error and card array.
+
+    Input batches are cut into slices of ``rows_per_output`` pages, so the Python side
+    never holds more than one slice of parsed output, whatever the input batch size.
+    """
     for batch in batches:
-        html_values = batch.column(batch.schema.get_field_index("html")).to_pylist()
-        errors: list[str | None] = []
-        cards: list[list[dict] | None] = []
-        for html in html_values:
-            if html is None:
-                errors.append(None)
-                cards.append(None)
-                continue
-            try:
-                cards.append(parse_cards(html, selectors))
-                errors.append(None)
-            except Exception as exc:  # a page that cannot be parsed is reported, not fatal
-                errors.append(f"{type(exc).__name__}: {exc}")
-                cards.append(None)
-        keep = [name for name in batch.schema.names if name != "html"]
-        columns = [batch.column(batch.schema.get_field_index(name)) for name in keep]
-        columns.append(pa.array(errors, type=pa.string()))
-        columns.append(pa.array(cards, type=pa.list_(CARD_TYPE)))
-        yield pa.RecordBatch.from_arrays(columns, names=keep + ["parse_error", "cards"])
+        for start in range(0, batch.num_rows, rows_per_output):
+            yield _parse_slice(batch.slice(start, rows_per_output), selectors)
+
+
+def _parse_slice(batch: pa.RecordBatch, selectors: dict[str, str]) -> pa.RecordBatch:
+    html_values = batch.column(batch.schema.get_field_index("html")).to_pylist()
+    errors: list[str | None] = []
+    cards: list[list[dict] | None] = []
+    for html in html_values:
+        if html is None:
+            errors.append(None)
+            cards.append(None)
+            continue
+        try:
+            cards.append(parse_cards(html, selectors))
+            errors.append(None)
+        except Exception as exc:  # a page that cannot be parsed is reported, not fatal
+            errors.append(f"{type(exc).__name__}: {exc}")
+            cards.append(None)
+    keep = [name for name in batch.schema.names if name != "html"]
+    columns = [batch.column(batch.schema.get_field_index(name)) for name in keep]
+    columns.append(pa.array(errors, type=pa.string()))
+    columns.append(pa.array(cards, type=pa.list_(CARD_TYPE)))
+    return pa.RecordBatch.from_arrays(columns, names=keep + ["parse_error", "cards"])

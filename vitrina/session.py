@@ -13,6 +13,22 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Session settings the jobs are designed for.  The library never sets them itself;
+# pass them to the session builder (or spark-submit --conf).
+RECOMMENDED_CONF = {
+    # Runtime re-planning: coalesce small shuffle partitions, turn joins with a small
+    # measured side into broadcasts, split skewed join partitions.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Pages are up to ~60 KB each: bound the Arrow batches sent to the HTML parser by size.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    # Remove materialised intermediates once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder.
 
