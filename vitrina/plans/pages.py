@@ -21,7 +21,7 @@ from vitrina.operators import pages as pg
 from vitrina.operators.catalog import clean_catalog, sort_catalog
 from vitrina.operators.listings import kept_page_records, stamp_listing
 from vitrina.plans.tables import fetched_pages, shop_categories
-from vitrina.session import materialize
+from vitrina.session import materialize, work_path
 from vitrina.sources.pages import page_frontier, pages_with_url_keys
 
 CARD_KEY = pg.PAGE_KEY + ["position"]
@@ -97,13 +97,14 @@ def crawl_page_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_listings(spark: SparkSession, tables_dir: str, failed_dir: str | None = None) -> DataFrame:
     """Raw records of every card on kept pages of every crawl.
 
-    Pages are parsed once; the categories whose first page gave nothing are written to
-    ``failed_dir`` (when given) as the run's failure report.
+    Pages are parsed once; the categories whose first page gave nothing are written as
+    Parquet to ``failed_dir`` (by default a new folder under the checkpoint folder) as
+    the run's failure report.
     """
     parsed = _parsed_once(spark, tables_dir)
-    if failed_dir:
-        outcomes = pg.page_outcomes(parsed)
-        pg.failed_categories(outcomes, shop_categories(spark, tables_dir)).write.mode("overwrite").parquet(failed_dir)
+    outcomes = pg.page_outcomes(parsed)
+    failed = pg.failed_categories(outcomes, shop_categories(spark, tables_dir))
+    failed.write.mode("overwrite").parquet(failed_dir or work_path(spark, "failed-categories"))
     return kept_page_records(parsed)
 
 
