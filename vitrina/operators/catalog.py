@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from vitrina import schemas
 from vitrina.functions.attributes import (
     capacity_gb,
-    extract_capacity_unit,
-    extract_capacity_value,
+    capacity_match,
+    capacity_unit_of,
+    capacity_value_of,
     extract_category,
     extract_memory_type,
     extract_socket,
@@ -47,9 +48,12 @@ def clean_catalog(raw: DataFrame, profile: ShopProfile = DEFAULT_PROFILE, strict
         "timestamp",
     )
     desc = F.col("_clean_desc")
-    value = extract_capacity_value(desc, profile)
-    unit = extract_capacity_unit(desc, profile)
-    attributes = staged.select(
+    # The first capacity mention is found once, in its own projection, and both value
+    # and unit are read from that short match.
+    with_match = staged.withColumn("_capacity", capacity_match(desc, profile))
+    value = capacity_value_of(F.col("_capacity"), profile)
+    unit = capacity_unit_of(F.col("_capacity"), desc, profile)
+    attributes = with_match.select(
         "available",
         residual_description(desc, profile).alias("description"),
         strip_category(F.col("name"), profile).alias("name"),

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.attributes import (
     capacity_gb,
+    capacity_match,
+    capacity_unit_of,
+    capacity_value_of,
     extract_capacity_unit,
     extract_capacity_value,
     extract_category,
@@ -62,9 +65,10 @@ def capacity_units(spark: SparkSession, tables_dir: str) -> DataFrame:
 def capacities_gb(spark: SparkSession, tables_dir: str) -> DataFrame:
     """value, unit, capacity_gb."""
     d = _sanitized(spark, tables_dir)
-    vu = d.select(
-        extract_capacity_value(F.col("description")).alias("value"),
-        extract_capacity_unit(F.col("description")).alias("unit"),
+    matched = d.withColumn("_capacity", capacity_match(F.col("description")))
+    vu = matched.select(
+        capacity_value_of(F.col("_capacity")).alias("value"),
+        capacity_unit_of(F.col("_capacity"), F.col("description")).alias("unit"),
     )
     return vu.select("value", "unit", capacity_gb(F.col("value"), F.col("unit")).alias("capacity_gb"))
 
@@ -92,11 +96,12 @@ def catalog_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
         sanitize_description(F.col("description")).alias("_desc"),
     )
     d = F.col("_desc")
-    attrs = staged.select(
+    matched = staged.withColumn("_capacity", capacity_match(d))
+    attrs = matched.select(
         "raw_description",
         extract_memory_type(d).alias("memory_type"),
-        extract_capacity_value(d).alias("value"),
-        extract_capacity_unit(d).alias("unit"),
+        capacity_value_of(F.col("_capacity")).alias("value"),
+        capacity_unit_of(F.col("_capacity"), d).alias("unit"),
         extract_socket(d).alias("socket"),
         residual_description(d).alias("residual"),
     )
