@@ -121,13 +121,14 @@ def preview_catalog(catalog: DataFrame, n: int = 20) -> DataFrame:
 def index_catalog(catalog: DataFrame, index_name: str = "row_index") -> DataFrame:
     """The sorted catalogue with a gapless 0-based ``row_index`` in global order.
 
-    Rows are sorted once and tagged with their partition and in-partition position, then
-    materialised in the reliable checkpoint folder so every later read sees the same
+    The input is materialised first, so the sort's sampling pass does not recompute the
+    cleaning expressions.  Rows are then sorted once and tagged with their partition and
+    in-partition position, and materialised again so every later read sees the same
     order.  Row counts per partition (one small row per partition) give each partition's
-    offset, which is broadcast back.
+    offset, which is broadcast back.  Both copies live in the reliable checkpoint folder.
     """
     columns = list(catalog.columns)
-    ordered = _ordered(catalog).drop(_SEQ)
+    ordered = _ordered(materialize(catalog)).drop(_SEQ)
     tagged = materialize(
         ordered.select(
             *columns,

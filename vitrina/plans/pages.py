@@ -73,8 +73,14 @@ def page_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pg.page_outcomes(parsed_pages(spark, tables_dir))
 
 
+def _outcomes_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page outcomes (one small row per page), materialised so the per-category summary
+    and the join back to pages do not parse the HTML twice."""
+    return materialize(pg.page_outcomes(parsed_pages(spark, tables_dir)))
+
+
 def kept_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pg.pagination_cutoff(pg.page_outcomes(parsed_pages(spark, tables_dir)))
+    return pg.pagination_cutoff(_outcomes_once(spark, tables_dir))
 
 
 def failed_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +97,7 @@ def missing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def crawl_page_health(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pg.crawl_page_health(pg.page_outcomes(parsed_pages(spark, tables_dir)))
+    return pg.crawl_page_health(_outcomes_once(spark, tables_dir))
 
 
 def ingest_listings(spark: SparkSession, tables_dir: str, failed_dir: str | None = None) -> DataFrame:
