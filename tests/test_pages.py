@@ -105,3 +105,10 @@ def test_missing_pages_urls(spark):
     got = sorted((r.page, r.url) for r in pg.missing_pages(df).collect())
     base = "https://shop.example/index.php?route=product/category&path=7"
     assert got == [(2, base + "&page=2"), (3, base + "&page=3")]
+
+
+def test_missing_pages_across_chunks(spark):
+    rows = [("c", 1, p) for p in (1, 2, 5, 9, 10)] + [("c", 2, 3), ("d", 1, 0)]
+    df = spark.createDataFrame(rows, "crawl_id string, category_id int, page int")
+    got = sorted((r.crawl_id, r.category_id, r.page) for r in pg.missing_pages(df, chunk_pages=3).collect())
+    assert got == [("c", 1, 3), ("c", 1, 4), ("c", 1, 6), ("c", 1, 7), ("c", 1, 8), ("c", 2, 1), ("c", 2, 2)]

@@ -199,11 +199,23 @@ def page_url(category_id: Column, page: Column, base_url: str) -> Column:
     return F.when(page > 1, F.concat(base, F.lit("&page="), page.cast("string"))).otherwise(base)
 
 
-def missing_pages(pages: DataFrame, profile: ShopProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Page numbers from 1 to the highest stored page that have no row, with their URL."""
+def missing_pages(pages: DataFrame, profile: ShopProfile = DEFAULT_PROFILE, chunk_pages: int = 4096) -> DataFrame:
+    """Page numbers from 1 to the highest stored page that have no row, with their URL.
+
+    Expected page numbers are generated in chunks of ``chunk_pages``, and the chunks are
+    spread over tasks before they are expanded, so one category with a very high page
+    number never builds one huge array in one task.  The anti-join against the stored
+    pages is hashed on the whole page key.
+    """
     keys = pages.select(*PAGE_KEY)
-    spans = keys.groupBy(*GROUP_KEY).agg(F.max("page").alias("last_page"))
-    expected = spans.select(*GROUP_KEY, F.explode(F.sequence(F.lit(1), "last_page")).alias("page"))
+    spans = keys.groupBy(*GROUP_KEY).agg(F.max("page").alias("last_page")).where(F.col("last_page") >= 1)
+    last_chunk = F.floor((F.col("last_page") - 1) / chunk_pages).cast("int")
+    chunks = spans.select(*GROUP_KEY, "last_page", F.explode(F.sequence(F.lit(0), last_chunk)).alias("chunk"))
+    first = F.col("chunk") * chunk_pages + 1
+    last = F.least((F.col("chunk") + 1) * chunk_pages, F.col("last_page"))
+    expected = chunks.repartition(*GROUP_KEY, "chunk").select(
+        *GROUP_KEY, F.explode(F.sequence(first, last)).alias("page")
+    )
     absent = expected.join(keys, on=PAGE_KEY, how="left_anti")
     return absent.select(*PAGE_KEY, page_url(F.col("category_id"), F.col("page"), profile.base_url).alias("url"))
 
