@@ -63,21 +63,18 @@ class _Element:
                 yield node
                 stack.extend(reversed(node.children))
 
-    def find(self, tag: str, predicate) -> _Element | None:
-        for node in self.iter_descendants():
-            if node.tag == tag and predicate(node):
-                return node
-        return None
-
 
 class _TreeBuilder(HTMLParser):
     """Builds a forgiving element tree: unclosed children close with their parent,
-    stray end tags are ignored, void elements never open, comments are dropped."""
+    stray end tags are ignored, void elements never open, comments are dropped.
+    Elements of the card class are collected, in document order, as they open."""
 
-    def __init__(self):
+    def __init__(self, card_class: str):
         super().__init__(convert_charrefs=True)
         self.root = _Element("#document", None)
         self.stack = [self.root]
+        self.card_class = card_class
+        self.cards: list[_Element] = []
 
     def handle_starttag(self, tag, attrs):
         class_attr = None
@@ -92,6 +89,8 @@ class _TreeBuilder(HTMLParser):
             self.stack.pop()
         node = _Element(tag, class_attr)
         self.stack[-1].children.append(node)
+        if tag == "div" and self.card_class in node.classes:
+            self.cards.append(node)
         if tag not in _VOID:
             self.stack.append(node)
 
@@ -110,47 +109,58 @@ class _TreeBuilder(HTMLParser):
         self.stack[-1].children.append(data)
 
 
-def _has_class(name: str):
-    return lambda node: name in node.classes
-
-
-def _has_exact_classes(value: str):
-    wanted = " ".join(value.split())
-    return lambda node: node.class_attr is not None and " ".join(node.class_attr.split()) == wanted
+def _first_link(title_div: _Element) -> _Element | None:
+    for node in title_div.iter_descendants():
+        if node.tag == "a":
+            return node
+    return None
 
 
 def parse_cards(html: str, selectors: dict[str, str]) -> list[dict]:
     """Cards of one page in document order, each a dict of raw element texts.
 
-    A field is None when its element is absent and '' when the element is empty.
+    A field is the text of the first matching descendant of the card: the first ``a`` of
+    the first title div, the first ``a`` whose whole class attribute is the button's, the
+    first description div and the first span of each price class.  A field is None when
+    its element is absent and '' when the element is empty.
     """
-    builder = _TreeBuilder()
+    builder = _TreeBuilder(selectors["card"])
     builder.feed(html)
     builder.close()
-    card_class = selectors["card"]
-    title_pred = _has_class(selectors["title"])
-    button_pred = _has_exact_classes(selectors["button"])
-    desc_pred = _has_class(selectors["description"])
-    price_preds = {
-        "price_old": _has_class(selectors["price_old"]),
-        "price_new": _has_class(selectors["price_new"]),
-        "price_actual": _has_class(selectors["price_actual"]),
+    title_class = selectors["title"]
+    button_classes = " ".join(selectors["button"].split())
+    desc_class = selectors["description"]
+    price_classes = {
+        selectors["price_old"]: "price_old",
+        selectors["price_new"]: "price_new",
+        selectors["price_actual"]: "price_actual",
     }
     cards = []
-    for node in builder.root.iter_descendants():
-        if node.tag != "div" or card_class not in node.classes:
-            continue
-        title_div = node.find("div", title_pred)
-        link = title_div.find("a", lambda _: True) if title_div is not None else None
-        button = node.find("a", button_pred)
-        desc = node.find("div", desc_pred)
+    for card_node in builder.cards:
+        title_div = button = desc = None
+        spans: dict[str, _Element] = {}
+        for node in card_node.iter_descendants():
+            tag = node.tag
+            if tag == "div":
+                if title_div is None and title_class in node.classes:
+                    title_div = node
+                if desc is None and desc_class in node.classes:
+                    desc = node
+            elif tag == "a":
+                if button is None and node.class_attr is not None and " ".join(node.class_attr.split()) == button_classes:
+                    button = node
+            elif tag == "span":
+                for cls, field in price_classes.items():
+                    if field not in spans and cls in node.classes:
+                        spans[field] = node
+        link = _first_link(title_div) if title_div is not None else None
         card = {
             "title": link.text() if link is not None else None,
             "button": button.text() if button is not None else None,
             "description": desc.text() if desc is not None else None,
         }
-        for field, pred in price_preds.items():
-            span = node.find("span", pred)
+        for field in ("price_old", "price_new", "price_actual"):
+            span = spans.get(field)
             card[field] = span.text() if span is not None else None
         cards.append(card)
     return cards
