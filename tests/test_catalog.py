@@ -125,3 +125,28 @@ def test_strict_failure_does_not_depend_on_columns_read(spark, sf001):
         jobs.clean_catalog(spark, sf001).count()
     with pytest.raises(Exception, match="unparseable price text"):
         jobs.clean_catalog(spark, sf001).select("socket").collect()
+
+
+def test_csv_text_matches_pandas_dialect(spark, scratch):
+    import numpy as np
+    import pandas as pd
+
+    # Made-up rows with commas, quotes, line breaks, blanks and empty strings.
+    rows = [
+        _row("SSD", 1299.5, 1299.5, description='  a, "b"  ', name=" Acme\nX ", available=False, value=1.92, unit="ТБ", capacity_gb=1966.0),
+        _row("", None, 80.0, price_with_off=80.0, description="", name="", available=None, socket="AM5"),
+        _row(None, 12999.9, 12999.9, description="plain", timestamp=None),
+    ]
+    indexed = cat.index_catalog(_catalog_rows(spark, rows)).coalesce(1)
+    path = os.path.join(scratch, "csv")
+    export_catalog_csv(indexed, path)
+    [part] = [f for f in os.listdir(path) if f.endswith(".csv")]
+    ours = open(os.path.join(path, part), encoding="utf-8", newline="").read()
+
+    frame = pd.DataFrame([r.asDict() for r in indexed.orderBy("row_index").collect()]).set_index("row_index")
+    frame.index.name = None
+    for name in ("price", "price_with_off", "price_final", "value"):
+        frame[name] = frame[name].astype(np.float32)
+    frame["timestamp"] = frame["timestamp"].astype("Int64")
+    theirs = frame.to_csv(lineterminator="\n")
+    assert ours == theirs
