@@ -2,7 +2,6 @@
 
 import dataclasses
 
-
 from vitrina import schemas
 from vitrina.operators.catalog import clean_catalog
 from vitrina.operators.listings import stamp_listing
