@@ -155,7 +155,7 @@ def unparseable_prices(raw: DataFrame, profile: ShopProfile = DEFAULT_PROFILE) -
 
 
 def record_problems(profile: ShopProfile = DEFAULT_PROFILE) -> Column:
-    """Array of the record-contract problems of a raw row, in a fixed order."""
+    """Array of the record-rule problems of a raw row, in a fixed order."""
     checks = [
         (F.col("timestamp").isNull(), "timestamp_null"),
         (F.col("source").isNull(), "source_null"),
@@ -171,11 +171,11 @@ def record_problems(profile: ShopProfile = DEFAULT_PROFILE) -> Column:
 
 
 def validate_raw_listings(raw: DataFrame, profile: ShopProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Raw rows that break the record contract, with the list of their problems."""
+    """Raw rows that break the record rules, with the list of their problems."""
     checked = raw.select(*schemas.RAW_COLUMNS, record_problems(profile).alias("problems"))
     return checked.where(F.size("problems") > 0)
 
 
 def valid_raw_listings(raw: DataFrame, profile: ShopProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Raw rows without any record-contract problem."""
+    """Raw rows without any record-rule problem."""
     return raw.where(F.size(record_problems(profile)) == 0).select(*schemas.RAW_COLUMNS)
