@@ -112,3 +112,82 @@ def test_missing_pages_across_chunks(spark):
     df = spark.createDataFrame(rows, "crawl_id string, category_id int, page int")
     got = sorted((r.crawl_id, r.category_id, r.page) for r in pg.missing_pages(df, chunk_pages=3).collect())
     assert got == [("c", 1, 3), ("c", 1, 4), ("c", 1, 6), ("c", 1, 7), ("c", 1, 8), ("c", 2, 1), ("c", 2, 2)]
+
+
+def _brute_cards(spark, tables):
+    from test_html_cards import brute_force_cards
+
+    out = []
+    for p in _pages(spark, tables):
+        if p["html"] is None:
+            continue
+        for i, c in enumerate(brute_force_cards(p["html"])):
+            out.append((p, i, c))
+    return out
+
+
+def _strip(text):
+    return None if text is None else text.strip()
+
+
+def test_card_jobs_match_brute_force(spark, odd):
+    from brute_pages import complete
+
+    cards = _brute_cards(spark, odd)
+    def key(p, i):
+        return (p["crawl_id"], p["category_id"], p["page"], i)
+
+    assert bag(jobs.card_names(spark, odd).collect()) == bag([(*key(p, i), _strip(c["title"])) for p, i, c in cards])
+    assert bag(jobs.card_descriptions(spark, odd).collect()) == bag([(*key(p, i), _strip(c["description"])) for p, i, c in cards])
+    avail = [(*key(p, i), None if c["button"] is None else c["button"].lower().strip() == "в корзину") for p, i, c in cards]
+    assert bag(jobs.card_availability(spark, odd).collect()) == bag(avail)
+    prices = []
+    for p, i, c in cards:
+        if c["price_old"] is not None and c["price_new"] is not None:
+            prices.append((*key(p, i), c["price_old"].strip(), c["price_new"].strip(), True))
+        elif c["price_actual"] is not None:
+            prices.append((*key(p, i), c["price_actual"].strip(), None, True))
+        else:
+            prices.append((*key(p, i), None, None, False))
+    assert bag(jobs.card_prices(spark, odd).collect()) == bag(prices)
+    stamped = [(*key(p, i), *record(c, p["fetched_at"])) for p, i, c in cards if complete(c)]
+    assert bag(jobs.stamped_listings(spark, odd).collect()) == bag(stamped)
+
+
+def test_error_and_health_jobs_match_brute_force(spark, sf001):
+    from brute_pages import complete
+
+    pages = _pages(spark, sf001)
+    errors, groups = [], defaultdict(list)
+    for p in pages:
+        o, n, cards = outcome(p)
+        groups[(p["crawl_id"], p["category_id"])].append((p, o, n))
+        if o != "error":
+            continue
+        if p["fetch_error"] is not None or p["html"] is None:
+            errors.append((p["crawl_id"], p["category_id"], p["page"], p["status"], p["fetch_error"], "fetch_failed", None))
+            continue
+        for i, c in enumerate(cards):
+            if not complete(c):
+                link_ok = c["title"] is not None
+                reason = (
+                    "no_title" if not link_ok else "no_button" if c["button"] is None
+                    else "no_description" if c["description"] is None else "no_price"
+                )
+                errors.append((p["crawl_id"], p["category_id"], p["page"], p["status"], p["fetch_error"], reason, i))
+                break
+    assert bag(jobs.page_errors(spark, sf001).collect()) == bag(errors)
+
+    health = []
+    for (crawl, cat), rows in groups.items():
+        outs = {p["page"]: o for p, o, _ in rows}
+        kept = set(kept_pages_sequential(outs))
+        empties = [p["page"] for p, o, _ in rows if o == "empty"]
+        health.append((
+            crawl, cat, len(rows),
+            sum(o == "ok" for _, o, _ in rows), sum(o == "empty" for _, o, _ in rows), sum(o == "error" for _, o, _ in rows),
+            sum(p["status"] is not None and p["status"] != 200 for p, _, _ in rows),
+            len(kept), sum(p["page"] in kept and p["status"] != 200 for p, _, _ in rows),
+            sum(n for p, _, n in rows if p["page"] in kept), min(empties) if empties else None,
+        ))
+    assert bag(jobs.crawl_page_health(spark, sf001).collect()) == bag(health)
