@@ -8,8 +8,9 @@ from vitrina.profile import CURRENCY_PATTERN
 # Java's \s: space, tab, line feed, vertical tab, form feed, carriage return.
 # No-break and other Unicode spaces are deliberately kept, so "1 299" fails to parse.
 _ASCII_BLANKS = r"\s"
-# What a cleaned price must look like to be read as a number.
-_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# What a cleaned price must look like to be read as a number: an optional sign, digits,
+# and optionally a point followed by more digits.
+_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
 def price_rest(c: Column, currency: str = CURRENCY_PATTERN) -> Column:
@@ -21,7 +22,7 @@ def parse_price(c: Column, currency: str = CURRENCY_PATTERN, strict: bool = Fals
     """Parse a price text such as ``'12 999.90 руб.'`` into a 32-bit float.
 
     The currency word is deleted, then every ASCII blank, and the rest must be a plain
-    decimal number (optional sign, digits, optional point and fraction); it is rounded to
+    decimal number (optional sign, digits, optional point with fraction); it is rounded to
     the nearest float.  Null stays null.  A rest that is not such a number gives null, or,
     with ``strict=True``, fails the job with an error naming the text.
     """
