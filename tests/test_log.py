@@ -37,6 +37,9 @@ def test_line_parser_matches_file_scan(spark, scratch):
         "[]",
         '{"timestamp": 6}',
         '{"timestamp": 6}',
+        " \t ",
+        "\x0b",
+        "\xa0",
     ]
     path = os.path.join(scratch, "log")
     os.makedirs(path)
@@ -46,5 +49,5 @@ def test_line_parser_matches_file_scan(spark, scratch):
     from_files = scan_raw(spark, path).collect()
     from_table = parse_log_lines(table).collect()
     assert bag(from_files) == bag(from_table)
-    assert len(from_table) == 8
-    assert sorted(r.line_no for r in corrupt_log_lines(table).collect()) == [4, 6]
+    assert len(from_table) == 10
+    assert sorted(r.line_no for r in corrupt_log_lines(table).collect()) == [4, 6, 11, 12]

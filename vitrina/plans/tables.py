@@ -55,7 +55,7 @@ _RECORD_JSON = (
 )
 LOG_LINE_KIND_SQL = (
     "SELECT log_file, line_no, line, CASE "
-    "WHEN regexp_full_match(line, '[\\t-\\r \\x{1c}-\\x{1f}]*') THEN 'blank' "
+    "WHEN regexp_full_match(line, '[ \\t\\r\\n]*') THEN 'blank' "
     "WHEN NOT json_valid(line) THEN 'corrupt' "
     "WHEN json_type(line) = 'OBJECT' THEN 'object' "
     "WHEN json_type(line) = 'ARRAY' AND coalesce(list_bool_and(list_transform("

@@ -14,7 +14,9 @@ from pyspark.sql.types import ArrayType
 
 from vitrina import schemas
 
-_BLANK = r"^[\t-\r \x{1c}-\x{1f}]*$"
+# Lines the JSON reader skips: nothing but spaces, tabs and line-break characters.  Any
+# other character, other white space included, makes the line a (possibly corrupt) record.
+_BLANK = r"^[ \t\r\n]*$"
 
 
 def append_raw(records: DataFrame, path: str) -> None:
