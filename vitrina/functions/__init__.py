@@ -3,6 +3,9 @@ so they stay inside whole-stage code generation."""
 
 from vitrina.functions.attributes import (
     capacity_gb,
+    capacity_match,
+    capacity_unit_of,
+    capacity_value_of,
     extract_capacity_unit,
     extract_capacity_value,
     extract_category,
@@ -31,6 +34,9 @@ from vitrina.functions.timing import (
 
 __all__ = [
     "capacity_gb",
+    "capacity_match",
+    "capacity_unit_of",
+    "capacity_value_of",
     "card_available",
     "card_description",
     "card_name",

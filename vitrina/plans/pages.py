@@ -42,18 +42,22 @@ def cards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def card_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each card's product name: its title link text, stripped."""
     return cards(spark, tables_dir).select(*CARD_KEY, card_name(F.col("title")).alias("name"))
 
 
 def card_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each card's availability: whether its cart button reads the cart label."""
     return cards(spark, tables_dir).select(*CARD_KEY, card_available(F.col("button")).alias("available"))
 
 
 def card_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each card's specification text, stripped."""
     return cards(spark, tables_dir).select(*CARD_KEY, card_description(F.col("description")).alias("description"))
 
 
 def card_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each card's list and sale price texts, and whether it has a usable price."""
     c = cards(spark, tables_dir)
     old, new, actual = F.col("price_old"), F.col("price_new"), F.col("price_actual")
     return c.select(
@@ -70,6 +74,7 @@ def stamped_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page classed ok, empty or error, with its card count and non-200 flag."""
     return pg.page_outcomes(parsed_pages(spark, tables_dir))
 
 
@@ -80,23 +85,28 @@ def _outcomes_once(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kept_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pages kept by the pagination rule, all crawls."""
     return pg.pagination_cutoff(_outcomes_once(spark, tables_dir))
 
 
 def failed_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per crawl, the categories whose first page gave no records, with the reason."""
     outcomes = pg.page_outcomes(parsed_pages(spark, tables_dir))
     return pg.failed_categories(outcomes, shop_categories(spark, tables_dir))
 
 
 def page_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages classed error, with the first defect that made each unusable."""
     return pg.page_errors(parsed_pages(spark, tables_dir))
 
 
 def missing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page numbers absent within each crawl and category, with the URL to fetch them."""
     return pg.missing_pages(fetched_pages(spark, tables_dir))
 
 
 def crawl_page_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per crawl and category: pages by outcome, kept pages and cards, first empty page."""
     return pg.crawl_page_health(_outcomes_once(spark, tables_dir))
 
 

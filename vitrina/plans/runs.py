@@ -10,18 +10,22 @@ from vitrina.sources.log import corrupt_log_lines as corrupt
 
 
 def new_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per crawl run, the log records at or after its start second."""
     return rn.new_row_count(log_records(spark, tables_dir), crawl_runs(spark, tables_dir))
 
 
 def run_timing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per crawl run, start and end text, whole elapsed seconds and the duration label."""
     return rn.run_timing(crawl_runs(spark, tables_dir))
 
 
 def run_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per crawl run, new records per whole elapsed second."""
     return rn.run_throughput(log_records(spark, tables_dir), crawl_runs(spark, tables_dir))
 
 
 def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per crawl run, timing, new records and the rate per second."""
     return rn.run_report(log_records(spark, tables_dir), crawl_runs(spark, tables_dir))
 
 

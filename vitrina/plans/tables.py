@@ -35,10 +35,12 @@ def log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def crawl_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crawl runs with their start and end instants."""
     return spark.read.schema(schemas.CRAWL_RUNS).parquet(f"{tables_dir.rstrip('/')}/crawl_runs.parquet")
 
 
 def shop_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shop's crawl categories."""
     return spark.read.schema(schemas.CATEGORIES).parquet(f"{tables_dir.rstrip('/')}/shop_categories.parquet")
 
 
