@@ -97,3 +97,12 @@ def test_streamed_new_rows_equal_batch_counts(spark, odd, scratch):
     stream_new_rows(spark, log_dir, runs, out, ckpt)
     got = spark.read.parquet(out).collect()
     assert bag(got) == bag(new_row_count(scan_raw(spark, log_dir), runs).collect())
+
+
+def test_new_rows_on_an_empty_log_are_zero(spark, odd, scratch):
+    runs = spark.read.schema(schemas.CRAWL_RUNS).parquet(os.path.join(odd, "crawl_runs.parquet"))
+    log_dir, out, ckpt = (os.path.join(scratch, n) for n in ("log", "out", "ckpt"))
+    os.makedirs(log_dir)
+    stream_new_rows(spark, log_dir, runs, out, ckpt)
+    got = spark.read.parquet(out).collect()
+    assert len(got) == runs.count() and all(r.new_rows == 0 for r in got)

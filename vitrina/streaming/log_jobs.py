@@ -89,5 +89,14 @@ def stream_new_rows(
     if available_now:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
+        if not _exists(spark, out_dir):
+            # No log file has arrived yet: every run has zero new rows.
+            publish(per_second.sparkSession.createDataFrame([], "timestamp bigint, n bigint"), -1)
         return query
     return writer.start()
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
