@@ -29,3 +29,9 @@ def test_projection_and_filter_reach_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp,1782864000)]" in plan
     names = _plan(attributes.stripped_names(spark, sf001))
     assert "ReadSchema: struct<name:string>" in names
+
+
+def test_catalogue_sort_is_one_range_exchange(spark, sf001):
+    plan = _plan(catalog.sorted_catalog(spark, sf001))
+    assert plan.count("rangepartitioning") == 1
+    assert "SinglePartition" not in plan
