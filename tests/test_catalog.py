@@ -1,4 +1,6 @@
-"""Catalogue cleaning, total order, global index and CSV export."""
+"""Catalogue cleaning, total order, global index and CSV export.
+
+Catalogue rows built here are made up for the tests."""
 
 import os
 

@@ -32,6 +32,7 @@ def test_crawl_run_appends_reports_and_exports(spark, scratch):
     categories_path = os.path.join(scratch, "categories")
     spark.createDataFrame([(1, "Процессоры"), (2, "Пустая")], schemas.CATEGORIES).write.parquet(categories_path)
     log_dir, out_dir = os.path.join(scratch, "log"), os.path.join(scratch, "out")
+    # A made-up record already in the log.
     old = spark.createDataFrame([(int(T0.timestamp()) - 86400, "shop.example", "SSD old", "1 руб.", None, True, "")], schemas.RAW)
     append_raw(old, log_dir)
 

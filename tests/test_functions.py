@@ -1,4 +1,5 @@
-"""Golden cases of the Column functions, on small made-up rows."""
+"""Golden cases of the Column functions, on small made-up rows (prices, product names,
+descriptions and button texts below are invented for the tests)."""
 
 import datetime
 
@@ -56,6 +57,7 @@ def test_category_and_name(spark):
     ]
 
 
+# Made-up product descriptions.
 DESCRIPTIONS = [
     # input, memory_type, value, unit, capacity_gb, socket, residual
     ("16 ГБ, DDR4, 3200 МГц", "DDR4", 16.0, "ГБ", 16.0, "", "    3200 МГц"),
