@@ -4,6 +4,8 @@ Catalogue rows built here are made up for the tests."""
 
 import os
 
+import pandas as pd
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -152,3 +154,22 @@ def test_csv_text_matches_pandas_dialect(spark, scratch):
     frame["timestamp"] = frame["timestamp"].astype("Int64")
     theirs = frame.to_csv(lineterminator="\n")
     assert ours == theirs
+
+
+def test_csv_part_files_are_in_index_order(spark, sf001, scratch):
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        path = os.path.join(scratch, "csv")
+        jobs.exported_catalog(spark, sf001, csv_dir=path)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    parts = sorted(f for f in os.listdir(path) if f.endswith(".csv"))
+    assert len(parts) > 1
+    indexes = []
+    for part in parts:
+        frame = pd.read_csv(os.path.join(path, part), keep_default_na=False)
+        indexes.extend(frame.iloc[:, 0].tolist())
+    assert indexes == list(range(len(indexes)))
+    assert len(indexes) == raw_listings(spark, sf001).count()
