@@ -5,7 +5,6 @@ Catalogue rows built here are made up for the tests."""
 import os
 
 import pandas as pd
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -133,7 +132,6 @@ def test_strict_failure_does_not_depend_on_columns_read(spark, sf001):
 
 def test_csv_text_matches_pandas_dialect(spark, scratch):
     import numpy as np
-    import pandas as pd
 
     # Made-up rows with commas, quotes, line breaks, blanks and empty strings.
     rows = [
