@@ -3,6 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+def epoch_second(ts: Column) -> Column:
+    """Whole epoch seconds of an instant, rounded down (exact integer arithmetic)."""
+    micros = F.unix_micros(ts)
+    return ((micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)).cast("bigint")
+
+
 def _two_digits(c: Column) -> Column:
     return F.lpad(c.cast("string"), 2, "0")
 
@@ -13,7 +19,7 @@ def format_instant(ts: Column) -> Column:
     Built from epoch arithmetic (a DATE plus the second of the day), so no time-zone
     conversion, and hence no daylight-saving ambiguity, is involved.
     """
-    secs = F.unix_seconds(ts)
+    secs = epoch_second(ts)
     day = F.date_from_unix_date(F.floor(secs / 86400).cast("int"))
     second_of_day = F.pmod(secs, F.lit(86400))
     return F.concat(

@@ -20,6 +20,7 @@ from vitrina.operators.pages import (
     is_kept,
     with_outcomes,
 )
+from vitrina.functions.timing import epoch_second
 from vitrina.profile import DEFAULT_PROFILE, ShopProfile
 
 
@@ -27,7 +28,7 @@ def _records(cards: DataFrame, profile: ShopProfile) -> list:
     """Record columns from one-card-per-row input with ``card`` and ``fetched_at``."""
     c = F.col("card")
     return [
-        F.unix_seconds("fetched_at").alias("timestamp"),
+        epoch_second(F.col("fetched_at")).alias("timestamp"),
         F.lit(profile.source).alias("source"),
         card_name(c["title"]).alias("name"),
         card_price(c["price_old"], c["price_new"], c["price_actual"]).alias("price"),

@@ -18,14 +18,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrina.functions.timing import duration_label, elapsed_seconds, format_instant, rate_per_second
+from vitrina.functions.timing import duration_label, elapsed_seconds, epoch_second, format_instant, rate_per_second
 
 BUCKET_SECONDS = 86_400
 
 
 def start_second(runs: DataFrame) -> DataFrame:
     """crawl_id and the run start rounded down to a whole epoch second."""
-    return runs.select("crawl_id", F.floor(F.unix_micros("started_at") / F.lit(1_000_000)).cast("bigint").alias("since"))
+    return runs.select("crawl_id", epoch_second(F.col("started_at")).alias("since"))
 
 
 def rows_since(records: DataFrame, since: int) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from vitrina import schemas
 from vitrina.functions.cards import card_available, card_description, card_name, card_price, card_sale_price
 from vitrina.operators.pages import extract_cards, with_outcomes
+from vitrina.functions.timing import epoch_second
 from vitrina.profile import DEFAULT_PROFILE, ShopProfile
 
 STATE_SCHEMA = "outcomes string, pending string, released string, last_ms long"
@@ -39,7 +40,7 @@ def _page_records(parsed: DataFrame, profile: ShopProfile) -> DataFrame:
 
     def record(c):
         return F.struct(
-            F.unix_seconds("fetched_at").alias("timestamp"),
+            epoch_second(F.col("fetched_at")).alias("timestamp"),
             F.lit(profile.source).alias("source"),
             card_name(c["title"]).alias("name"),
             card_price(c["price_old"], c["price_new"], c["price_actual"]).alias("price"),
