@@ -4,7 +4,7 @@ import dataclasses
 
 from vitrina import schemas
 from vitrina.operators.catalog import clean_catalog
-from vitrina.operators.listings import stamp_listing
+from vitrina.operators.listings import ingest_listings, stamp_listing
 from vitrina.operators.pages import extract_cards
 from vitrina.profile import DEFAULT_PROFILE
 
@@ -36,3 +36,4 @@ def test_other_shop_profile(spark):
     pages = spark.createDataFrame([("c", 1, 1, "u", 200, None, None, page)], schemas.PAGES)
     [record] = stamp_listing(extract_cards(pages, profile), profile).collect()
     assert (record.source, record.name, record.available) == ("other.example", "Laptop Z", True)
+    assert [r.name for r in ingest_listings(pages, profile).collect()] == ["Laptop Z"]

@@ -17,11 +17,13 @@ from vitrina.operators.pages import (
     PAGE_KEY,
     card_is_complete,
     category_summary,
+    extract_cards,
     is_kept,
     with_outcomes,
 )
 from vitrina.functions.timing import epoch_second
 from vitrina.profile import DEFAULT_PROFILE, ShopProfile
+from vitrina.session import materialize
 
 
 def _records(cards: DataFrame, profile: ShopProfile) -> list:
@@ -64,3 +66,12 @@ def kept_page_records(parsed: DataFrame, profile: ShopProfile = DEFAULT_PROFILE)
     exploded = kept.select("fetched_at", F.explode("cards").alias("card"))
     return exploded.select(*_records(exploded, profile))
 
+
+
+def ingest_listings(pages: DataFrame, profile: ShopProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Raw records of every card on kept pages, from a DataFrame of fetched pages.
+
+    The pages are parsed once and materialised in the checkpoint folder, since the
+    pagination summary and the records both read them.
+    """
+    return kept_page_records(materialize(extract_cards(pages, profile)), profile)
