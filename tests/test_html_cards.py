@@ -133,3 +133,13 @@ def test_arrow_batches_null_and_empty_html():
     assert out.column_names == ["page", "parse_error", "cards"]
     cards = out.column("cards").to_pylist()
     assert cards[0] is None and cards[1] == [] and len(cards[2]) == 1
+
+
+def test_unclosed_link_is_closed_by_the_next_link():
+    # Made-up card whose title link is never closed.
+    page = (
+        '<div class="product-layout"><div class="us-module-title"><a>Name'
+        '<a class="us-module-cart-btn button-cart">В корзину</a></div></div>'
+    )
+    [card] = parse_cards(page, SELECTORS)
+    assert card["title"] == "Name" and card["button"] == "В корзину"

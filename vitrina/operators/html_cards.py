@@ -85,7 +85,8 @@ class _TreeBuilder(HTMLParser):
         top = self.stack[-1]
         if top.tag == "p" and tag in _CLOSES_P:
             self.stack.pop()
-        elif top.tag == "li" and tag == "li":
+        elif top.tag in ("li", "a") and tag == top.tag:
+            # A new list item or link closes an unclosed one, as HTML parsers do.
             self.stack.pop()
         node = _Element(tag, class_attr)
         self.stack[-1].children.append(node)
