@@ -50,15 +50,19 @@ def stamp_listing(parsed: DataFrame, profile: ShopProfile = DEFAULT_PROFILE) ->
     return complete.select(*PAGE_KEY, F.col("position").cast("int").alias("position"), *_records(complete, profile))
 
 
-def kept_page_records(parsed: DataFrame, profile: ShopProfile = DEFAULT_PROFILE) -> DataFrame:
+def kept_page_records(
+    parsed: DataFrame, profile: ShopProfile = DEFAULT_PROFILE, summary: DataFrame | None = None
+) -> DataFrame:
     """Raw records of every card on the pages kept by the pagination rule, all crawls.
 
     Pages classed error or empty contribute nothing; a non-200 page with usable cards
     stays.  Each page is joined to the one-row-per-category summary (page-1 outcome and
     first empty page) and its cards are exploded only once the page is known to be kept.
+    A summary computed earlier (``category_summary``) can be passed in to reuse it.
     """
     paged = with_outcomes(parsed)
-    summary = category_summary(paged.select(*PAGE_KEY, "outcome"))
+    if summary is None:
+        summary = category_summary(paged.select(*PAGE_KEY, "outcome"))
     joined = paged.select(*PAGE_KEY, "outcome", "fetched_at", "cards").join(summary, on=GROUP_KEY, how="inner")
     kept = joined.where(
         is_kept(F.col("page"), F.col("outcome"), F.col("first_page_outcome"), F.col("first_empty_page"))

@@ -163,7 +163,12 @@ def failed_categories(outcomes: DataFrame, categories: DataFrame) -> DataFrame:
     ``reason`` is 'missing', 'error' or 'empty'.  Spark broadcasts the category list when
     its measured size is under the broadcast threshold and shuffles it otherwise.
     """
-    failed = category_summary(outcomes).where(F.col("first_page_outcome") != "ok")
+    return failed_from_summary(category_summary(outcomes), categories)
+
+
+def failed_from_summary(summary: DataFrame, categories: DataFrame) -> DataFrame:
+    """``failed_categories`` from an already computed ``category_summary``."""
+    failed = summary.where(F.col("first_page_outcome") != "ok")
     names = categories.select("category_id", "category_name")
     return failed.join(names, on="category_id", how="left").select(
         "crawl_id", "category_id", "category_name", F.col("first_page_outcome").alias("reason")

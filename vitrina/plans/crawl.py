@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from vitrina import schemas
 from vitrina.operators.catalog import clean_catalog, index_catalog, unparseable_prices
 from vitrina.operators.listings import kept_page_records
-from vitrina.operators.pages import extract_cards, failed_categories, page_outcomes
+from vitrina.operators.pages import category_summary, extract_cards, failed_from_summary, page_outcomes
 from vitrina.operators.runs import run_report
 from vitrina.profile import DEFAULT_PROFILE, ShopProfile
 from vitrina.session import materialize
@@ -42,12 +42,12 @@ def crawl_to_catalog(
     """
     pages = spark.read.schema(schemas.PAGES).parquet(pages_path)
     parsed = materialize(extract_cards(pages, profile))
+    # One small row per crawl and category, shared by the failure report and the records.
+    summary = materialize(category_summary(page_outcomes(parsed)))
     if categories_path:
         categories = spark.read.schema(schemas.CATEGORIES).parquet(categories_path)
-        failed_categories(page_outcomes(parsed), categories).write.mode("overwrite").parquet(
-            f"{out_dir}/failed_categories"
-        )
-    append_raw(kept_page_records(parsed, profile), log_dir)
+        failed_from_summary(summary, categories).write.mode("overwrite").parquet(f"{out_dir}/failed_categories")
+    append_raw(kept_page_records(parsed, profile, summary), log_dir)
 
     bounds = parsed.agg(F.min("fetched_at").alias("started_at"), F.max("fetched_at").alias("ended_at"))
     runs = bounds.select(F.lit(run_id).alias("crawl_id"), "started_at", "ended_at")

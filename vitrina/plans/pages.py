@@ -118,10 +118,11 @@ def ingest_listings(spark: SparkSession, tables_dir: str, failed_dir: str | None
     the run's failure report.
     """
     parsed = _parsed_once(spark, tables_dir)
-    outcomes = pg.page_outcomes(parsed)
-    failed = pg.failed_categories(outcomes, shop_categories(spark, tables_dir))
+    # One small row per crawl and category, shared by the failure report and the records.
+    summary = materialize(pg.category_summary(pg.page_outcomes(parsed)))
+    failed = pg.failed_from_summary(summary, shop_categories(spark, tables_dir))
     failed.write.mode("overwrite").parquet(failed_dir or work_path(spark, "failed-categories"))
-    return kept_page_records(parsed)
+    return kept_page_records(parsed, summary=summary)
 
 
 def ingest_and_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
