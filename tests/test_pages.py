@@ -191,3 +191,29 @@ def test_error_and_health_jobs_match_brute_force(spark, sf001):
             sum(n for p, _, n in rows if p["page"] in kept), min(empties) if empties else None,
         ))
     assert bag(jobs.crawl_page_health(spark, sf001).collect()) == bag(health)
+
+
+def test_crawl_coverage_matches_brute_force(spark, sf001):
+    pages = _pages(spark, sf001)
+    listed = {r.category_id for r in spark.read.parquet(f"{sf001}/shop_categories.parquet").collect()}
+    groups = defaultdict(dict)
+    for p in pages:
+        groups[(p["crawl_id"], p["category_id"])][p["page"]] = outcome(p)[0]
+    expected = {}
+    for (crawl, cat), outs in groups.items():
+        kept = set(kept_pages_sequential(outs))
+        e = expected.setdefault(crawl, [len(listed) * 10, 0, 0, 0, 0, 0, 0])
+        for page, o in outs.items():
+            if cat in listed and 1 <= page <= 10:
+                e[1] += 1
+                e[2 + ["ok", "empty", "error"].index(o)] += 1
+                e[5] += page in kept
+            else:
+                e[6] += 1
+    got = {r.crawl_id: r for r in jobs.crawl_coverage(spark, sf001).collect()}
+    assert set(got) == set(expected)
+    for crawl, (planned, fetched, ok, empty, error, kept, beyond) in expected.items():
+        r = got[crawl]
+        assert (r.planned, r.fetched, r.ok_pages, r.empty_pages, r.error_pages, r.kept_pages, r.never_fetched, r.beyond_plan) == (
+            planned, fetched, ok, empty, error, kept, planned - fetched, beyond,
+        )

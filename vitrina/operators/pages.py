@@ -243,3 +243,42 @@ def crawl_page_health(outcomes: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("kept"), F.col("card_count").cast("bigint"))), F.lit(0)).alias("kept_cards"),
         F.min(F.when(F.col("outcome") == "empty", F.col("page"))).alias("first_empty_page"),
     )
+
+
+def crawl_coverage(outcomes: DataFrame, categories: DataFrame, max_pages: int = 10) -> DataFrame:
+    """Per crawl: how the planned frontier (every listed category, pages 1 to
+    ``max_pages``) was covered.
+
+    ``planned`` is categories times ``max_pages``; ``fetched`` counts planned pages with a
+    row, split into ``ok_pages``, ``empty_pages`` and ``error_pages``; ``kept_pages``
+    counts planned pages kept by the pagination rule; ``never_fetched`` is planned minus
+    fetched; ``beyond_plan`` counts fetched pages outside the plan (a higher page number
+    or an unlisted category).  Only crawls with at least one page appear.
+    """
+    listed = categories.select("category_id").distinct().withColumn("listed", F.lit(True))
+    planned = listed.count() * max_pages
+    pages = with_kept(outcomes).join(listed, on="category_id", how="left")
+    in_plan = F.coalesce(F.col("listed"), F.lit(False)) & F.col("page").between(1, max_pages)
+
+    def count_if(cond: Column) -> Column:
+        return F.count_if(F.coalesce(cond, F.lit(False)))
+
+    counted = pages.groupBy("crawl_id").agg(
+        count_if(in_plan).alias("fetched"),
+        count_if(in_plan & (F.col("outcome") == "ok")).alias("ok_pages"),
+        count_if(in_plan & (F.col("outcome") == "empty")).alias("empty_pages"),
+        count_if(in_plan & (F.col("outcome") == "error")).alias("error_pages"),
+        count_if(in_plan & F.col("kept")).alias("kept_pages"),
+        count_if(~in_plan).alias("beyond_plan"),
+    )
+    return counted.select(
+        "crawl_id",
+        F.lit(planned).cast("bigint").alias("planned"),
+        "fetched",
+        "ok_pages",
+        "empty_pages",
+        "error_pages",
+        "kept_pages",
+        (F.lit(planned) - F.col("fetched")).cast("bigint").alias("never_fetched"),
+        "beyond_plan",
+    )

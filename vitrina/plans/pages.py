@@ -131,6 +131,11 @@ def ingest_and_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sort_catalog(clean_catalog(records, strict=False))
 
 
+def crawl_coverage(spark: SparkSession, tables_dir: str, max_pages: int = 10) -> DataFrame:
+    """Per crawl, how the frontier of listed categories and pages 1 to 10 was covered."""
+    return pg.crawl_coverage(_outcomes_once(spark, tables_dir), shop_categories(spark, tables_dir), max_pages)
+
+
 def scanned_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored pages with category and page number taken from each URL."""
     return pages_with_url_keys(fetched_pages(spark, tables_dir))
