@@ -20,8 +20,8 @@ import pyarrow as pa
 _VOID = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split()
 )
-# Elements whose text is not page text.
-_NON_TEXT = frozenset(("script", "style", "template", "noscript"))
+# Elements whose text is not page text (comments are dropped while parsing).
+_NON_TEXT = frozenset(("script", "style"))
 # Start tags that implicitly close an open paragraph, as HTML parsers do.
 _CLOSES_P = frozenset(
     "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 "
