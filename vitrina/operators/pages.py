@@ -92,7 +92,7 @@ def with_outcomes(parsed: DataFrame) -> DataFrame:
     return parsed.withColumns(
         {
             "outcome": outcome,
-            "card_count": F.coalesce(F.size("cards"), F.lit(0)),
+            "card_count": F.when(F.col("cards").isNull(), F.lit(0)).otherwise(F.size("cards")),
             "non_200": F.col("status") != 200,
         }
     )
@@ -182,7 +182,7 @@ def page_errors(parsed: DataFrame) -> DataFrame:
         F.transform("cards", lambda c, i: F.struct(i.alias("position"), card_defect(c).alias("reason"))),
         lambda d: d["reason"].isNotNull(),
     )
-    first = F.element_at(defects, 1)
+    first = F.try_element_at(defects, F.lit(1))
     checked = with_outcomes(parsed).where(F.col("outcome") == "error")
     return checked.select(
         *PAGE_KEY,
