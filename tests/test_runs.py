@@ -56,3 +56,18 @@ def test_page_frontier(spark):
     assert got[0].url.endswith("path=5") and got[2].url.endswith("path=5&page=3")
     assert bag(page_frontier(cats, max_pages=1).select("page").collect()) == [(1,), (1,)]
     assert page_frontier(cats).where(F.col("page") == 10).count() == 2
+
+
+def test_scan_pages_reads_json_and_parquet(spark, sf001, scratch):
+    from vitrina.plans.tables import fetched_pages
+    from vitrina.sources.pages import scan_pages
+
+    stored = fetched_pages(spark, sf001)
+    json_dir = f"{scratch}/pages-json"
+    stored.write.json(json_dir)
+    for path, fmt in ((f"{sf001}/fetched_pages.parquet", "parquet"), (json_dir, "json")):
+        scanned = scan_pages(spark, path, fmt)
+        assert scanned.columns == schemas.PAGES.fieldNames()
+        assert bag(scanned.select("crawl_id", "category_id", "page").collect()) == bag(
+            stored.select("crawl_id", "category_id", "page").collect()
+        )
