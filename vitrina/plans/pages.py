@@ -128,7 +128,7 @@ def ingest_listings(spark: SparkSession, tables_dir: str, failed_dir: str | None
 def ingest_and_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From fetched pages straight to the sorted clean catalogue (lenient prices)."""
     records = kept_page_records(_parsed_once(spark, tables_dir))
-    return sort_catalog(clean_catalog(records, strict=False))
+    return sort_catalog(materialize(clean_catalog(records, strict=False)))
 
 
 def crawl_coverage(spark: SparkSession, tables_dir: str, max_pages: int = 10) -> DataFrame:
