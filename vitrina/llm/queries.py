@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import decontamination, fingerprints, language, licenses, quality
+from vitrina.llm import decontamination, fingerprints, language, licenses, packing, quality, tokenfiles
+from vitrina.llm.tokens import default_tokenizer
+from vitrina.session import work_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -55,3 +57,15 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain a benchmark item: one row per document and item."""
     return decontamination.find_contamination(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents' tokens in sequences of 4096: one row per piece of a document."""
+    return packing.pack_documents(_table(spark, tables_dir, "documents"), default_tokenizer("word_bpe_49k.json"))
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as compressed token-id files and read their index and checksums back."""
+    path = work_path(spark, "token-files")
+    tokenfiles.write_token_files(_table(spark, tables_dir, "documents"), path, default_tokenizer("byte_bpe_50k.json"))
+    return tokenfiles.read_token_files(spark, path)
