@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import decontamination, fingerprints, language, licenses, packing, quality, tokenfiles
+from vitrina.llm import decontamination, fingerprints, jaccard, language, licenses, packing, quality, tokenfiles
 from vitrina.llm.tokens import default_tokenizer
 from vitrina.session import work_path
 
@@ -69,3 +69,8 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_path(spark, "token-files")
     tokenfiles.write_token_files(_table(spark, tables_dir, "documents"), path, default_tokenizer("byte_bpe_50k.json"))
     return tokenfiles.read_token_files(spark, path)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near-duplicates."""
+    return jaccard.similarity_components(_table(spark, tables_dir, "documents"))
