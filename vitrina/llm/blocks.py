@@ -21,7 +21,6 @@ from vitrina.llm.wordarrays import Texts, texts_of
 from vitrina.session import work_path
 
 BLOCK_BYTES = 8_000_000
-_KEY_BYTES = 6
 _BLOCK = "block long, doc_ids binary, sizes binary, data binary"
 
 
@@ -65,15 +64,15 @@ def _batch(columns: list, schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, pa.binary()) for c in columns], names=names)
 
 
-def _planes(keys: np.ndarray) -> bytes:
+def _planes(keys: np.ndarray, key_bytes: int) -> bytes:
     """The top bytes of sorted keys, byte by byte, so that the leading ones compress well."""
-    return packed(keys.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES].T)
+    return packed(keys.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :key_bytes].T)
 
 
-def _keys(planes: bytes) -> np.ndarray:
-    tops = unpacked(planes, np.uint8).reshape(_KEY_BYTES, -1)
+def _keys(planes: bytes, key_bytes: int) -> np.ndarray:
+    tops = unpacked(planes, np.uint8).reshape(key_bytes, -1)
     full = np.zeros((tops.shape[1], 8), np.uint8)
-    full[:, :_KEY_BYTES] = tops.T
+    full[:, :key_bytes] = tops.T
     return full.reshape(-1).view(">u8").astype(np.uint64)
 
 
@@ -92,11 +91,12 @@ def exchange(
     combine: Callable[[np.ndarray, np.ndarray, list[np.ndarray]], list[np.ndarray]],
     kinds: list[type],
     buckets: int,
+    key_bytes: int = 6,
 ) -> DataFrame:
-    """Answers for the keys of every block: a row per block with ``block`` and ``answers``.
+    """Answers for the keys of every block: a written table with ``block`` and ``answers``.
 
-    ``send`` gives a block's sorted distinct keys and, for each of ``kinds``, an array with a
-    value per key.  Keys are told apart by their top 48 bits.  ``combine`` gets a bucket's
+    ``send`` gives a block's sorted keys and, for each of ``kinds``, an array with a value
+    per key.  Keys are told apart by their first ``key_bytes`` bytes.  ``combine`` gets a bucket's
     keys, sorted, the position where each distinct key begins, and the values in that order;
     it returns arrays with an answer per entry.  ``answered`` puts them together again.
     """
@@ -111,7 +111,7 @@ def exchange(
                 cuts = bucket_cuts(keys, buckets)
                 used = np.flatnonzero(np.diff(cuts))
                 columns = [pa.array(np.full(len(used), row["block"])), pa.array(used.astype(np.int32))]
-                columns.append([_planes(keys[cuts[b] : cuts[b + 1]]) for b in used])
+                columns.append([_planes(keys[cuts[b] : cuts[b + 1]], key_bytes) for b in used])
                 columns += [[packed(v[cuts[b] : cuts[b + 1]].astype(k)) for b in used] for v, k in zip(values, kinds)]
                 yield _batch(columns, schema)
 
@@ -127,7 +127,7 @@ def exchange(
             yield answers(waiting)
 
     def answers(rows: list[dict]) -> pa.RecordBatch:
-        parts = [_keys(row["keys"]) for row in rows]
+        parts = [_keys(row["keys"], key_bytes) for row in rows]
         keys = np.concatenate(parts)
         values = [np.concatenate([unpacked(row[f"v{i}"], k) for row in rows]) for i, k in enumerate(kinds)]
         order = np.argsort(keys, kind="stable")
@@ -142,14 +142,17 @@ def exchange(
         columns = [pa.array([r["block"] for r in rows]), pa.array([r["bucket"] for r in rows], pa.int32()), replies]
         return _batch(columns, "block long, bucket int, answer binary")
 
-    return (
+    path = work_path(blocks.sparkSession, "answers")
+    (
         blocks.mapInArrow(cut, schema)
         .repartition(buckets, "bucket")
         .sortWithinPartitions("bucket", "block")
         .mapInArrow(total, "block long, bucket int, answer binary")
         .groupBy("block")
         .agg(F.array_sort(F.collect_list(F.struct("bucket", "answer")))["answer"].alias("answers"))
+        .write.parquet(path)
     )
+    return blocks.sparkSession.read.parquet(path)
 
 
 def answered(answers: list[bytes] | None, kinds: list[type]) -> list[np.ndarray]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import decontamination, fingerprints, jaccard, language, licenses, packing, quality, tokenfiles
+from vitrina.llm import decontamination, fingerprints, jaccard, language, licenses, packing, quality, repeats, tokenfiles
 from vitrina.llm.tokens import default_tokenizer
 from vitrina.session import work_path
 
@@ -74,3 +74,8 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near-duplicates."""
     return jaccard.similarity_components(_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without strings of 100 bytes that occur earlier."""
+    return repeats.remove_repeats(_table(spark, tables_dir, "documents")).drop("kept")
