@@ -89,6 +89,11 @@ def fit_grades(rows: list[np.ndarray], grades: np.ndarray, n_grades: int, penalt
     return GradeModel(weights.astype(np.float32), thresholds)
 
 
+def label_grades(labels: DataFrame) -> DataFrame:
+    """Grades 0 to 2 from 0/1 labels: one point for ``quality`` and one for not being ``toxic``."""
+    return labels.select("doc_id", (F.col("quality") + 1 - F.col("toxic")).cast("int").alias("grade"))
+
+
 def train_grades(
     docs: DataFrame, ratings: DataFrame, n_grades: int, id_col: str = "doc_id", text_col: str = "text", max_rows: int = 20_000
 ) -> GradeModel:

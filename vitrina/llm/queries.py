@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import decontamination, fingerprints, jaccard, language, licenses, packing, quality, repeats, tokenfiles
+from vitrina.llm import decontamination, fingerprints, jaccard, language, licenses, packing, pitmanyor, quality, repeats, tokenfiles
 from vitrina.llm.tokens import default_tokenizer
 from vitrina.session import work_path
 
@@ -37,13 +37,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Expected grade of every document, and whether its best grade is more likely than not.
-
-    The grade counts what speaks for a labelled document: its quality, and not being toxic.
-    """
+    """Expected grade of every document, and whether its best grade is more likely than not."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    ratings = _table(spark, tables_dir, "labels").select("doc_id", (F.col("quality") + 1 - F.col("toxic")).cast("int").alias("grade"))
-    model = quality.train_grades(docs, ratings, n_grades=3)
+    model = quality.train_grades(docs, quality.label_grades(_table(spark, tables_dir, "labels")), n_grades=3)
     return quality.score_grades(docs, model).select(
         "doc_id", "expected_grade", "top_probability", (F.col("top_probability") >= 0.5).alias("keep")
     )
@@ -79,3 +75,8 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of every document without strings of 100 bytes that occur earlier."""
     return repeats.remove_repeats(_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probabilities of all documents; a fifth of them is held out of the training."""
+    return pitmanyor.score_documents(_table(spark, tables_dir, "documents"))
