@@ -32,9 +32,9 @@ def _one_column(spark, values, fn, dtype="string"):
 
 
 def test_parse_price(spark):
-    values = ["1 299.50 руб.", "100 руб.", "99 руб,", None, "80 руб.", "0 руб.", "-5", "+7.25"]
-    assert _one_column(spark, values, parse_price) == [1299.5, 100.0, 99.0, None, 80.0, 0.0, -5.0, 7.25]
-    bad = ["99 руб", "99 рублей", "1 299,50 руб.", "", f"1{NBSP}299 руб.", "по запросу", "1e5", "NaN", "Infinity", ".5", "5."]
+    values = ["1 299.50 руб.", "100 руб.", "99 руб,", None, "80 руб.", "0 руб.", "-5", "+7.25", "5.", ".5", "1e3"]
+    assert _one_column(spark, values, parse_price) == [1299.5, 100.0, 99.0, None, 80.0, 0.0, -5.0, 7.25, 5.0, 0.5, 1000.0]
+    bad = ["99 руб", "99 рублей", "1 299,50 руб.", "", f"1{NBSP}299 руб.", "по запросу", "1e", ".", "12999\x85", "12999\u2028", "12999\u2029"]
     assert _one_column(spark, bad, parse_price) == [None] * len(bad)
 
 

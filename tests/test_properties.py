@@ -22,7 +22,7 @@ from vitrina.functions import (
 )
 from vitrina.profile import CAPACITY_PATTERN, MEMORY_TYPE_PATTERN, SOCKET_PATTERN, DEFAULT_PROFILE
 
-NUMBER = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
+NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 CURRENCY = re.compile("руб[^\n\r\x85  ]")
 BLANKS = re.compile("[ \t\n\x0b\f\r]")
 

@@ -8,9 +8,10 @@ from vitrina.profile import CURRENCY_PATTERN
 # Java's \s: space, tab, line feed, vertical tab, form feed, carriage return.
 # No-break and other Unicode spaces are deliberately kept, so "1 299" fails to parse.
 _ASCII_BLANKS = r"\s"
-# What a cleaned price must look like to be read as a number: an optional sign, digits,
-# and optionally a point followed by more digits.
-_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# What a cleaned price must look like to be read as a number: an optional sign, digits with
+# at most one point before, among or after them, and an optional exponent.  \z is the very
+# end of the text; $ would also match before a final Unicode line break.
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def price_rest(c: Column, currency: str = CURRENCY_PATTERN) -> Column:
@@ -22,18 +23,18 @@ def parse_price(c: Column, currency: str = CURRENCY_PATTERN, strict: bool = Fals
     """Parse a price text such as ``'12 999.90 руб.'`` into a 32-bit float.
 
     The currency word is deleted, then every ASCII blank, and the rest must be a plain
-    decimal number (optional sign, digits, optional point with fraction); it is rounded to
-    the nearest float.  Null stays null.  A rest that is not such a number gives null, or,
+    decimal number (optional sign, digits with at most one point, optional exponent); it is
+    rounded to the nearest float.  Null stays null.  A rest that is not such a number gives null, or,
     with ``strict=True``, fails the job with an error naming the text.
     """
     rest = price_rest(c, currency)
     ok = rest.rlike(_NUMBER)
     if strict:
         bad = F.raise_error(F.concat(F.lit("unparseable price text: "), F.to_json(F.struct(c))))
-        return F.when(c.isNull(), F.lit(None).cast("float")).when(ok, rest.cast("float")).otherwise(
+        return F.when(c.isNull(), F.lit(None).cast("float")).when(ok, rest.try_cast("float")).otherwise(
             bad.cast("float")
         )
-    return F.when(ok, rest.cast("float"))
+    return F.when(ok, rest.try_cast("float"))
 
 
 def price_unparseable(c: Column, currency: str = CURRENCY_PATTERN) -> Column:

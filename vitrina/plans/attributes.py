@@ -173,7 +173,7 @@ _SQL_RESIDUAL = (
 # then accept only a plain decimal number.
 _SQL_REST = "regexp_replace(regexp_replace({c}, 'руб[^\\n\\r\\x{{85}}\\x{{2028}}\\x{{2029}}]', '', 'g'), '" + _BLANK + "', '', 'g')"
 PRICE_SQL_TEMPLATE = (
-    "CASE WHEN regexp_full_match(" + _SQL_REST + r", '[+-]?[0-9]+(\.[0-9]+)?') "
+    "CASE WHEN regexp_full_match(" + _SQL_REST + r", '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') "
     "THEN CAST(" + _SQL_REST + " AS FLOAT) END"
 )
 
