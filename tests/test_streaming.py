@@ -50,15 +50,16 @@ def test_page_stream_equals_batch_ingest(spark, scratch):
         [_page("c", 1, 3, "ok", 1), _page("c", 1, 2, "ok", 2), _page("c", 2, 2, "ok", 3)],
         [_page("c", 1, 1, "ok", 4), _page("c", 1, 5, "ok", 5), _page("c", 2, 1, "error", 6), _page("c", 3, 2, "ok", 7)],
         # category 3: page 3 empty arrives after page 4; page 1 ok arrives last
-        [_page("c", 1, 7, "ok", 8), _page("c", 1, 6, "empty", 9), _page("c", 3, 4, "ok", 10), _page("c", 3, 3, "empty", 11)],
+        [_page("c", 1, 7, "ok", 20_000), _page("c", 1, 6, "empty", 9), _page("c", 3, 4, "ok", 10), _page("c", 3, 3, "empty", 11)],
         [_page("c", 3, 1, "ok", 12), _page("d", 1, 1, "ok", 13)],
     ]
     src, out, ckpt = (os.path.join(scratch, n) for n in ("in", "out", "ckpt"))
     for k, rows in enumerate(arrivals):
         spark.createDataFrame(rows, schemas.PAGES).write.parquet(f"{src}/arrival-{k}")
         stream_ingest_pages(spark, src, out, ckpt)  # each arrival is a restart from the checkpoint
-    # Made-up page far in the future: the end-of-input signal.
-    end = [("end", -1, 1, "", None, "end", T0 + datetime.timedelta(days=365), None)]
+    assert spark.read.schema(schemas.RAW).parquet(out).where("name = 'SSD 1-5'").isEmpty()  # waits for page 4
+    # End markers, without a page number.
+    end = [(crawl, cat, None, None, None, None, None, None) for crawl, cat in [("c", 1), ("c", 2), ("c", 3), ("d", 1)]]
     spark.createDataFrame(end, schemas.PAGES).write.parquet(f"{src}/end")
     stream_ingest_pages(spark, src, out, ckpt)
     stream_ingest_pages(spark, src, out, ckpt)  # nothing new: nothing added

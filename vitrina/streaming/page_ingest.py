@@ -6,11 +6,10 @@ empty, so a page can be released as soon as page 1 is ok and every page below it
 arrived without an empty one.  Pages that wait on a gap stay in the state of their
 (crawl, category) group.
 
-A group is closed when the stream's event time (the watermark on ``fetched_at``) has
-moved ``close_after`` past the group's last page: a missing page number then counts as an
-error page, and the waiting pages are released.  A continuous crawler closes categories
-as time moves on; a finite replay signals the end of its input with one last page whose
-``fetched_at`` lies beyond ``close_after`` of every real page.
+A group is closed only by an explicit end marker: a page row with the crawl and category and
+a null page number, written once no further page of them will come.  A missing page number
+then counts as an error page, and the waiting pages are released.  No elapsed time closes a
+group, so pages may arrive hours late.
 
 The state of each group is one small row: page outcomes seen so far and the records of
 pages not yet released, so the work per group is bounded by its pages, never by the log.
@@ -31,12 +30,12 @@ from vitrina.operators.pages import extract_cards, with_outcomes
 from vitrina.functions.timing import epoch_second
 from vitrina.profile import DEFAULT_PROFILE, ShopProfile
 
-STATE_SCHEMA = "outcomes string, pending string, released string, last_ms long"
+STATE_SCHEMA = "outcomes string, pending string, released string"
 OUTPUT_SCHEMA = schemas.RAW
 
 
 def _page_records(parsed: DataFrame, profile: ShopProfile) -> DataFrame:
-    """One row per page: outcome, fetch time and its records as a JSON array."""
+    """One row per page or end marker: outcome and the page's records as a JSON array."""
 
     def record(c):
         return F.struct(
@@ -51,7 +50,7 @@ def _page_records(parsed: DataFrame, profile: ShopProfile) -> DataFrame:
 
     paged = with_outcomes(parsed)
     records = F.when(F.col("outcome") == "ok", F.to_json(F.transform("cards", record), {"ignoreNullFields": "false"}))
-    return paged.select("crawl_id", "category_id", "page", "outcome", "fetched_at", records.alias("records"))
+    return paged.select("crawl_id", "category_id", "page", "outcome", records.alias("records"))
 
 
 def releasable(outcomes: dict[int, str], pending: dict[int, str], closed: bool) -> tuple[list[int], list[int]]:
@@ -76,28 +75,27 @@ def releasable(outcomes: dict[int, str], pending: dict[int, str], closed: bool)
     return release, drop
 
 
-def _make_step(close_after_ms: int):
+def _make_step():
     columns = [f.name for f in OUTPUT_SCHEMA.fields]
 
     def step(key, batches, state):
         if state.exists:
-            outcomes_json, pending_json, released_json, last_ms = state.get
+            outcomes_json, pending_json, released_json = state.get
             outcomes = {int(k): v for k, v in json.loads(outcomes_json).items()}
             pending = {int(k): v for k, v in json.loads(pending_json).items()}
             released = set(json.loads(released_json))
         else:
-            outcomes, pending, released, last_ms = {}, {}, set(), 0
-        closed = state.hasTimedOut
-        if not closed:
-            for pdf in batches:
-                for page, outcome, fetched_at, records in zip(
-                    pdf["page"], pdf["outcome"], pdf["fetched_at"], pdf["records"]
-                ):
-                    page = int(page)
-                    outcomes[page] = outcome
-                    if outcome == "ok" and page not in released:
-                        pending[page] = records
-                    last_ms = max(last_ms, int(pd.Timestamp(fetched_at).value // 1_000_000))
+            outcomes, pending, released = {}, {}, set()
+        closed = False
+        for pdf in batches:
+            for page, outcome, records in zip(pdf["page"], pdf["outcome"], pdf["records"]):
+                if pd.isna(page):
+                    closed = True
+                    continue
+                page = int(page)
+                outcomes[page] = outcome
+                if outcome == "ok" and page not in released:
+                    pending[page] = records
         release, drop = releasable(outcomes, pending, closed)
         rows = []
         for page in release:
@@ -113,10 +111,8 @@ def _make_step(close_after_ms: int):
                     json.dumps({str(k): v for k, v in outcomes.items()}),
                     json.dumps({str(k): v for k, v in pending.items()}),
                     json.dumps(sorted(released)),
-                    last_ms,
                 )
             )
-            state.setTimeoutTimestamp(max(last_ms + close_after_ms, state.getCurrentWatermarkMs() + 1))
         if rows:
             yield pd.DataFrame(rows, columns=columns)
 
@@ -132,18 +128,18 @@ def _ship_state_function() -> None:
 
 
 def ingest_page_stream(
-    pages: DataFrame, profile: ShopProfile = DEFAULT_PROFILE, close_after_seconds: int = 3600
+    pages: DataFrame, profile: ShopProfile = DEFAULT_PROFILE
 ) -> DataFrame:
     """Raw records of kept pages from a stream of fetched pages (append output)."""
     _ship_state_function()
     parsed = extract_cards(pages, profile)
-    per_page = _page_records(parsed, profile).withWatermark("fetched_at", f"{close_after_seconds} seconds")
+    per_page = _page_records(parsed, profile)
     return per_page.groupBy("crawl_id", "category_id").applyInPandasWithState(
-        _make_step(close_after_seconds * 1000),
+        _make_step(),
         OUTPUT_SCHEMA,
         STATE_SCHEMA,
         "append",
-        GroupStateTimeout.EventTimeTimeout,
+        GroupStateTimeout.NoTimeout,
     )
 
 
@@ -154,12 +150,14 @@ def stream_ingest_pages(
     checkpoint: str,
     profile: ShopProfile = DEFAULT_PROFILE,
     available_now: bool = True,
-    close_after_seconds: int = 3600,
 ):
-    """Ingest the Parquet page files arriving in ``pages_dir`` into a Parquet record table."""
+    """Ingest the Parquet page files arriving in ``pages_dir`` into a Parquet record table.
+
+    End markers arrive in the same folder, as rows with a null page number.
+    """
     pages = spark.readStream.schema(schemas.PAGES).option("recursiveFileLookup", "true").parquet(pages_dir)
     writer = (
-        ingest_page_stream(pages, profile, close_after_seconds)
+        ingest_page_stream(pages, profile)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("path", out_dir)
