@@ -69,7 +69,7 @@ def brute_force_cards(page_html):
         card = markup[m.end():inner_end]
         title_div = _first(card, "div", lambda c: c is not None and "us-module-title" in c.split())
         link = _first(title_div, "a", lambda c: True) if title_div is not None else None
-        button = _first(card, "a", lambda c: c is not None and " ".join(c.split()) == "us-module-cart-btn button-cart")
+        button = _first(card, "a", lambda c: c is not None and c == "us-module-cart-btn button-cart")
         desc = _first(card, "div", lambda c: c is not None and "us-product-list-description" in c.split())
         prices = {
             k: _first(card, "span", lambda c, cls=cls_name: c is not None and cls in c.split())
@@ -143,3 +143,15 @@ def test_unclosed_link_is_closed_by_the_next_link():
     )
     [card] = parse_cards(page, SELECTORS)
     assert card["title"] == "Name" and card["button"] == "В корзину"
+
+
+def test_stray_inline_end_tag_keeps_the_card_open():
+    # Made-up markup: a span opened before the card is closed inside it.
+    html = (
+        '<span><div class="product-layout"><div class="us-module-title"><a>Name</a></div></span>'
+        '<div class="us-product-list-description">16 ГБ</div>'
+        '<a class="us-module-cart-btn  button-cart">two blanks</a>'
+        '<a class="us-module-cart-btn button-cart">В корзину</a></div>'
+    )
+    (card,) = parse_cards(html, DEFAULT_PROFILE.selectors())
+    assert (card["title"], card["description"], card["button"]) == ("Name", "16 ГБ", "В корзину")

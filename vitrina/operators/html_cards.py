@@ -28,6 +28,9 @@ _CLOSES_P = frozenset(
     "header hr main nav ol p pre section table ul".split()
 )
 
+# Elements that the end tag of an inline element never closes.
+_BLOCKS = _CLOSES_P | frozenset("body button caption center dd dt html li td th tr tbody thead tfoot".split())
+
 CARD_FIELDS = ("title", "button", "description", "price_old", "price_new", "price_actual")
 
 CARD_TYPE = pa.struct([(name, pa.string()) for name in CARD_FIELDS])
@@ -105,6 +108,8 @@ class _TreeBuilder(HTMLParser):
             if self.stack[depth].tag == tag:
                 del self.stack[depth:]
                 return
+            if tag not in _BLOCKS and self.stack[depth].tag in _BLOCKS:
+                return
 
     def handle_data(self, data):
         self.stack[-1].children.append(data)
@@ -129,7 +134,7 @@ def parse_cards(html: str, selectors: dict[str, str]) -> list[dict]:
     builder.feed(html)
     builder.close()
     title_class = selectors["title"]
-    button_classes = " ".join(selectors["button"].split())
+    button_classes = selectors["button"]
     desc_class = selectors["description"]
     price_classes = {
         selectors["price_old"]: "price_old",
@@ -148,7 +153,7 @@ def parse_cards(html: str, selectors: dict[str, str]) -> list[dict]:
                 if desc is None and desc_class in node.classes:
                     desc = node
             elif tag == "a":
-                if button is None and node.class_attr is not None and " ".join(node.class_attr.split()) == button_classes:
+                if button is None and node.class_attr == button_classes:
                     button = node
             elif tag == "span":
                 for cls, field in price_classes.items():
