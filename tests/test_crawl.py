@@ -36,16 +36,16 @@ def test_crawl_run_appends_reports_and_exports(spark, scratch):
     old = spark.createDataFrame([(int(T0.timestamp()) - 86400, "shop.example", "SSD old", "1 руб.", None, True, "")], schemas.RAW)
     append_raw(old, log_dir)
 
-    first = crawl_to_catalog(spark, pages_path, log_dir, out_dir, categories_path=categories_path, run_id="r1")
+    first = crawl_to_catalog(spark, pages_path, log_dir, out_dir, categories_path=categories_path)
     assert first.count() == 3  # the old record and two cards of page 1
     assert sorted(r.row_index for r in first.collect()) == [0, 1, 2]
-    second = crawl_to_catalog(spark, pages_path, log_dir, out_dir, categories_path=categories_path, run_id="r2")
+    second = crawl_to_catalog(spark, pages_path, log_dir, out_dir, categories_path=categories_path)
     assert second.count() == 5 and scan_raw(spark, log_dir).count() == 5
 
-    report = {r.crawl_id: r for r in spark.read.parquet(os.path.join(out_dir, "run_report")).collect()}
-    assert set(report) == {"r1", "r2"}
-    assert report["r1"].seconds == 61 and report["r1"].duration_label == "1 минут 1 секунд"
-    assert report["r1"].new_rows == 2 and report["r2"].new_rows == 4
+    report = sorted(spark.read.parquet(os.path.join(out_dir, "run_report")).collect(), key=lambda r: r.new_rows)
+    assert len({r.crawl_id for r in report}) == 2  # every run has an id of its own
+    assert report[0].seconds == 61 and report[0].duration_label == "1 минут 1 секунд"
+    assert [r.new_rows for r in report] == [2, 4]
     failed = spark.read.parquet(os.path.join(out_dir, "failed_categories")).collect()
     assert [(r.category_id, r.category_name, r.reason) for r in failed] == [(2, "Пустая", "error")]
     quarantine = spark.read.parquet(os.path.join(out_dir, "price_quarantine")).collect()

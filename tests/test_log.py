@@ -40,6 +40,10 @@ def test_line_parser_matches_file_scan(spark, scratch):
         " \t ",
         "\x0b",
         "\xa0",
+        '{"timestamp": 7}{"timestamp": 8}',
+        '{"timestamp": 7},{"timestamp": 8}',
+        '{"timestamp": 7} tail',
+        '[{"timestamp": 7}] tail',
     ]
     path = os.path.join(scratch, "log")
     os.makedirs(path)
@@ -49,5 +53,5 @@ def test_line_parser_matches_file_scan(spark, scratch):
     from_files = scan_raw(spark, path).collect()
     from_table = parse_log_lines(table).collect()
     assert bag(from_files) == bag(from_table)
-    assert len(from_table) == 10
-    assert sorted(r.line_no for r in corrupt_log_lines(table).collect()) == [4, 6, 11, 12]
+    assert len(from_table) == 12
+    assert sorted(r.line_no for r in corrupt_log_lines(table).collect()) == [4, 6, 13, 14, 15, 16]

@@ -6,6 +6,7 @@ from collections import defaultdict
 from brute_pages import kept_pages_sequential, outcome, record
 
 from conftest import bag
+from vitrina import schemas
 from vitrina.operators import pages as pg
 from vitrina.plans import pages as jobs
 from vitrina.plans.tables import fetched_pages
@@ -217,3 +218,9 @@ def test_crawl_coverage_matches_brute_force(spark, sf001):
         assert (r.planned, r.fetched, r.ok_pages, r.empty_pages, r.error_pages, r.kept_pages, r.never_fetched, r.beyond_plan) == (
             planned, fetched, ok, empty, error, kept, planned - fetched, beyond,
         )
+
+
+def test_unparseable_page_is_reported_as_such(spark):
+    rows = [("c", 1, 1, "u", 200, None, None, "AssertionError: x", None), ("c", 1, 2, "u", None, None, None, None, None)]
+    errors = pg.page_errors(spark.createDataFrame(rows, schemas.PARSED_PAGES)).collect()
+    assert {r.page: (r.reason, r.position) for r in errors} == {1: ("parse_failed", None), 2: ("fetch_failed", None)}

@@ -45,7 +45,7 @@ def test_page_keys_from_urls(spark):
     urls = [base + "7", base + "7&page=3", base + "x", "not a url", base + "7&page=x", None]
     rows = [("c", None, None, u, 200, None, None, "") for u in urls]
     df = pages_with_url_keys(spark.createDataFrame(rows, schemas.PAGES))
-    assert [(r.category_id, r.page) for r in df.collect()] == [(7, 1), (7, 3), (None, None), (None, None), (7, None), (None, None)]
+    assert [(r.category_id, r.page) for r in df.collect()] == [(7, 1), (7, 3), (None, None), (None, None), (None, None), (None, None)]
 
 
 def test_page_frontier(spark):

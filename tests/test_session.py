@@ -1,20 +1,6 @@
-"""Session helpers: spreading small inputs, the shared checkpoint folder, work paths."""
+"""Session helpers: the shared checkpoint folder, work paths."""
 
-from vitrina.session import checkpoint_dir, materialize, spread, work_path
-
-
-def test_spread_only_small_inputs(spark):
-    parallelism = spark.sparkContext.defaultParallelism
-    one = spark.range(0, 100, 1, 1)
-    assert spread(one).rdd.getNumPartitions() == parallelism
-    many = spark.range(0, 100, 1, parallelism + 3)
-    assert spread(many) is many
-    assert spread(one, min_partitions=1) is one
-
-
-def test_spread_leaves_streams_alone(spark, scratch):
-    stream = spark.readStream.schema("a long").json(scratch)
-    assert spread(stream) is stream
+from vitrina.session import checkpoint_dir, materialize, work_path
 
 
 def test_checkpoint_folder_and_work_paths(spark):

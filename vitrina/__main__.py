@@ -2,7 +2,7 @@
 
 Runs one crawl end to end (ingest the fetched pages, append them to the JSON-lines log,
 report the run, clean the whole log and export the indexed CSV catalogue) and prints the
-run report.
+report of all runs.
 """
 
 from __future__ import annotations
@@ -22,15 +22,14 @@ def main(argv: list[str] | None = None) -> None:
     crawl.add_argument("log_dir", help="JSON-lines listing log folder (appended to)")
     crawl.add_argument("out_dir", help="folder for the CSV export, run report and quarantines")
     crawl.add_argument("--categories", help="Parquet table of shop categories, for the failure report")
-    crawl.add_argument("--run-id", default="run", help="name of the run in the run report")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("vitrina-crawl").getOrCreate()
     indexed = crawl_to_catalog(
-        spark, args.pages, args.log_dir, args.out_dir, categories_path=args.categories, run_id=args.run_id
+        spark, args.pages, args.log_dir, args.out_dir, categories_path=args.categories
     )
     print(f"catalogue rows: {indexed.count()}")
-    spark.read.parquet(f"{args.out_dir}/run_report").where(f"crawl_id = '{args.run_id}'").show(truncate=False)
+    spark.read.parquet(f"{args.out_dir}/run_report").show(truncate=False)
 
 
 if __name__ == "__main__":

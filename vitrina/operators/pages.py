@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from vitrina import schemas
 from vitrina.functions.cards import card_prices_usable
 from vitrina.profile import DEFAULT_PROFILE, ShopProfile
-from vitrina.session import spread
 
 PAGE_KEY = ["crawl_id", "category_id", "page"]
 GROUP_KEY = ["crawl_id", "category_id"]
@@ -39,15 +38,14 @@ def extract_cards(pages: DataFrame, profile: ShopProfile = DEFAULT_PROFILE) -> D
 
     Output: the page columns without ``html``, plus ``parse_error`` and ``cards``
     (``schemas.PARSED_PAGES``).  Null html gives null cards, empty html an empty array.
-    Pages are spread over at least the default parallelism first, since a few large
-    files would otherwise parse on a few cores; at scale the scan already has enough
-    partitions and nothing is shuffled.
+    Each task parses the pages of its input split; a caller with few large files can
+    repartition the pages first.
     """
     from vitrina.operators import html_cards
 
     _ship_parser()
     selectors = profile.selectors()
-    source = spread(pages.select([f.name for f in schemas.PAGES.fields]))
+    source = pages.select([f.name for f in schemas.PAGES.fields])
 
     def parse(batches):
         return html_cards.cards_batches(batches, selectors)
@@ -177,7 +175,8 @@ def failed_from_summary(summary: DataFrame, categories: DataFrame) -> DataFrame:
 
 def page_errors(parsed: DataFrame) -> DataFrame:
     """Pages classed error, with the first defect: a failed fetch or the first bad card."""
-    fetch_failed = F.col("fetch_error").isNotNull() | F.col("cards").isNull()
+    # A page without html has neither cards nor a parse error.
+    fetch_failed = F.col("fetch_error").isNotNull() | (F.col("cards").isNull() & F.col("parse_error").isNull())
     defects = F.filter(
         F.transform("cards", lambda c, i: F.struct(i.alias("position"), card_defect(c).alias("reason"))),
         lambda d: d["reason"].isNotNull(),
@@ -256,14 +255,16 @@ def crawl_coverage(outcomes: DataFrame, categories: DataFrame, max_pages: int =
     or an unlisted category).  Only crawls with at least one page appear.
     """
     listed = categories.select("category_id").distinct().withColumn("listed", F.lit(True))
-    planned = listed.count() * max_pages
-    pages = with_kept(outcomes).join(listed, on="category_id", how="left")
+    planned = F.max("planned").cast("bigint")
+    size = listed.agg((F.count("*") * max_pages).alias("planned"))  # one row
+    pages = with_kept(outcomes).join(listed, on="category_id", how="left").join(size)
     in_plan = F.coalesce(F.col("listed"), F.lit(False)) & F.col("page").between(1, max_pages)
 
     def count_if(cond: Column) -> Column:
         return F.count_if(F.coalesce(cond, F.lit(False)))
 
     counted = pages.groupBy("crawl_id").agg(
+        planned.alias("planned"),
         count_if(in_plan).alias("fetched"),
         count_if(in_plan & (F.col("outcome") == "ok")).alias("ok_pages"),
         count_if(in_plan & (F.col("outcome") == "empty")).alias("empty_pages"),
@@ -273,12 +274,12 @@ def crawl_coverage(outcomes: DataFrame, categories: DataFrame, max_pages: int =
     )
     return counted.select(
         "crawl_id",
-        F.lit(planned).cast("bigint").alias("planned"),
+        "planned",
         "fetched",
         "ok_pages",
         "empty_pages",
         "error_pages",
         "kept_pages",
-        (F.lit(planned) - F.col("fetched")).cast("bigint").alias("never_fetched"),
+        (F.col("planned") - F.col("fetched")).alias("never_fetched"),
         "beyond_plan",
     )

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from vitrina.operators.listings import kept_page_records
 from vitrina.operators.pages import category_summary, extract_cards, failed_from_summary, page_outcomes
 from vitrina.operators.runs import run_report
 from vitrina.profile import DEFAULT_PROFILE, ShopProfile
-from vitrina.session import materialize
+from vitrina.session import materialize, work_path
 from vitrina.sources.export import export_catalog_csv
 from vitrina.sources.log import append_raw, scan_raw
 
@@ -24,7 +25,6 @@ def crawl_to_catalog(
     out_dir: str,
     profile: ShopProfile = DEFAULT_PROFILE,
     categories_path: str | None = None,
-    run_id: str = "run",
 ) -> DataFrame:
     """Run one crawl end to end and return the exported, indexed catalogue.
 
@@ -33,7 +33,7 @@ def crawl_to_catalog(
        folder ``log_dir``.  Categories whose first page gave nothing go to
        ``out_dir/failed_categories`` when ``categories_path`` names the category table.
     2. Append the run report (bounds: earliest and latest fetch of the pages) to
-       ``out_dir/run_report``.
+       ``out_dir/run_report``, under a new id made for this run.
     3. Scan the whole log after the append, clean it (unparseable prices become null and
        their raw rows go to ``out_dir/price_quarantine``), number it in catalogue order
        and overwrite the CSV export ``out_dir/catalog_csv``.
@@ -50,15 +50,13 @@ def crawl_to_catalog(
     append_raw(kept_page_records(parsed, profile, summary), log_dir)
 
     bounds = parsed.agg(F.min("fetched_at").alias("started_at"), F.max("fetched_at").alias("ended_at"))
-    runs = bounds.select(F.lit(run_id).alias("crawl_id"), "started_at", "ended_at")
-    # The log is parsed once for the report, the quarantine and the catalogue; every
-    # action that reads the cached copy finishes before this function returns.
-    log = scan_raw(spark, log_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        run_report(log, runs).write.mode("append").parquet(f"{out_dir}/run_report")
-        unparseable_prices(log, profile).write.mode("overwrite").parquet(f"{out_dir}/price_quarantine")
-        indexed = index_catalog(clean_catalog(log, profile, strict=False))
-        export_catalog_csv(indexed, f"{out_dir}/catalog_csv")
-    finally:
-        log.unpersist()
+    runs = bounds.select(F.lit(f"run-{uuid.uuid4().hex}").alias("crawl_id"), "started_at", "ended_at")
+    # The log is parsed once; its readers then scan only the columns they need.
+    parsed_log = work_path(spark, "log")
+    scan_raw(spark, log_dir).write.parquet(parsed_log)
+    log = spark.read.schema(schemas.RAW).parquet(parsed_log)
+    run_report(log, runs).write.mode("append").parquet(f"{out_dir}/run_report")
+    unparseable_prices(log, profile).write.mode("overwrite").parquet(f"{out_dir}/price_quarantine")
+    indexed = index_catalog(clean_catalog(log, profile, strict=False))
+    export_catalog_csv(indexed, f"{out_dir}/catalog_csv")
     return indexed

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrina import schemas
-from vitrina.session import spread
 from vitrina.sources.log import parse_log_lines
 
 
@@ -16,7 +15,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def raw_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The observation log loaded with the record schema."""
-    return spread(spark.read.schema(schemas.RAW).parquet(f"{tables_dir.rstrip('/')}/raw_listings.parquet"))
+    return spark.read.schema(schemas.RAW).parquet(f"{tables_dir.rstrip('/')}/raw_listings.parquet")
 
 
 def fetched_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,7 +25,7 @@ def fetched_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The JSON-lines log kept as a table of physical lines."""
-    return spread(spark.read.schema(schemas.LOG_LINES).parquet(f"{tables_dir.rstrip('/')}/log_lines.parquet"))
+    return spark.read.schema(schemas.LOG_LINES).parquet(f"{tables_dir.rstrip('/')}/log_lines.parquet")
 
 
 def log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +56,7 @@ _RECORD_JSON = (
 )
 LOG_LINE_KIND_SQL = (
     "SELECT log_file, line_no, line, CASE "
-    "WHEN regexp_full_match(line, '[ \\t\\r\\n]*') THEN 'blank' "
+    "WHEN regexp_full_match(line, '[\\s\\v\\x{85}\\p{Z}]*') THEN 'blank' "
     "WHEN NOT json_valid(line) THEN 'corrupt' "
     "WHEN json_type(line) = 'OBJECT' THEN 'object' "
     "WHEN json_type(line) = 'ARRAY' AND coalesce(list_bool_and(list_transform("

@@ -60,22 +60,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the reliable checkpoint folder and read it from there."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a small input over at least the default parallelism.
-
-    A table stored as one file with one row group scans as one task, which would run
-    every per-row expression on one core.  Large inputs already scan as many tasks and
-    are returned unchanged, so this never adds a shuffle at scale.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:  # sessions without partition introspection keep the input as is
-        return df
-    if current < target:
-        return df.repartition(target)
-    return df

@@ -1,9 +1,10 @@
 """The JSON-lines listing log: append, scan, and the same parsing over a table of lines.
 
-Every record is one JSON object per line.  Reading uses the declared seven-field schema
-(no inference pass) in permissive mode: a line holding an array of objects gives one row
-per object, a blank line gives nothing, and any other unreadable line gives one row of
-nulls, so corrupt lines are never silently lost from counts.
+Every record is one JSON object per line.  One parser with the declared seven-field schema
+serves log files, streams of them and tables of lines: a line holding an array of objects
+gives one row per object, a blank line gives nothing, and any other line (truncated, two
+objects glued together, text after the object) gives one row of nulls, so corrupt lines are
+never silently lost from counts.
 """
 
 from __future__ import annotations
@@ -14,9 +15,8 @@ from pyspark.sql.types import ArrayType
 
 from vitrina import schemas
 
-# Lines the JSON reader skips: nothing but spaces, tabs and line-break characters.  Any
-# other character, other white space included, makes the line a (possibly corrupt) record.
-_BLANK = r"^[ \t\r\n]*$"
+# Lines of white space only, in any script, are no records.
+_BLANK = r"(?U)^\s*\z"
 
 
 def append_raw(records: DataFrame, path: str) -> None:
@@ -35,27 +35,25 @@ def append_raw(records: DataFrame, path: str) -> None:
 
 def scan_raw(spark: SparkSession, path: str) -> DataFrame:
     """Read every file under the log folder with the declared record schema."""
-    return (
-        spark.read.schema(schemas.RAW)
-        .option("mode", "PERMISSIVE")
-        .option("recursiveFileLookup", "true")
-        .option("encoding", "UTF-8")
-        .json(path)
-    )
+    return parse_log_lines(spark.read.option("recursiveFileLookup", "true").text(path), "value")
 
 
 def _parsed_lines(lines: DataFrame, column: str = "line") -> DataFrame:
-    blank = F.col(column).rlike(_BLANK)
-    as_array = F.from_json(F.col(column), ArrayType(schemas.RAW), {"mode": "PERMISSIVE"})
-    return lines.where(~blank).withColumn("_records", as_array)
+    line = F.col(column)
+    # As the only element of an array, text after a first value makes the whole line unreadable.
+    wrapped = F.concat(F.lit("["), line, F.lit("]"))
+    one = F.from_json(wrapped, ArrayType(schemas.RAW), {"mode": "PERMISSIVE"})
+    several = F.from_json(wrapped, ArrayType(ArrayType(schemas.RAW)), {"mode": "PERMISSIVE"})
+    records = F.when(line.rlike(r"(?U)^\s*\["), F.when(F.size(several) == 1, several[0])).otherwise(F.when(F.size(one) == 1, one))
+    readable = ~F.exists(records, lambda r: r.isNull())
+    return lines.where(~line.rlike(_BLANK)).withColumn("_records", F.when(readable, records))
 
 
 def parse_log_lines(lines: DataFrame, column: str = "line") -> DataFrame:
-    """Records of a table of log lines, with exactly the semantics of ``scan_raw``."""
+    """Records of a table or stream of log lines."""
     parsed = _parsed_lines(lines, column)
     null_record = F.array(F.lit(None).cast(schemas.RAW))
-    records = F.when(F.col("_records").isNull(), null_record).otherwise(F.col("_records"))
-    exploded = parsed.select(F.explode(records).alias("r"))
+    exploded = parsed.select(F.explode(F.coalesce("_records", null_record)).alias("r"))
     return exploded.select(*[F.col("r")[name].alias(name) for name in schemas.RAW_COLUMNS])
 
 

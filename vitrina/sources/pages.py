@@ -14,16 +14,13 @@ def pages_with_url_keys(pages: DataFrame) -> DataFrame:
     """Take ``category_id`` and ``page`` from each page's URL.
 
     ``category_id`` is the integer query parameter ``path``; ``page`` is the integer
-    parameter ``page`` or 1 when absent.  Both are null when the URL has no integer path.
+    parameter ``page`` or 1 when absent.  Both are null when either cannot be read so.
     """
     category = F.try_parse_url("url", F.lit("QUERY"), F.lit("path")).try_cast("int")
     page_param = F.try_parse_url("url", F.lit("QUERY"), F.lit("page"))
-    page = (
-        F.when(category.isNull(), F.lit(None).cast("int"))
-        .when(page_param.isNull(), F.lit(1))
-        .otherwise(page_param.try_cast("int"))
-    )
-    return pages.withColumns({"category_id": category, "page": page}).select(schemas.PAGES.fieldNames())
+    page = F.when(page_param.isNull(), F.lit(1)).otherwise(page_param.try_cast("int"))
+    readable = category.isNotNull() & page.isNotNull()
+    return pages.withColumns({"category_id": F.when(readable, category), "page": F.when(readable, page)}).select(schemas.PAGES.fieldNames())
 
 
 def scan_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -10,18 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina import schemas
 from vitrina.operators.catalog import clean_catalog
 from vitrina.operators.runs import count_since_per_second, start_second
 from vitrina.profile import DEFAULT_PROFILE, ShopProfile
+from vitrina.sources.log import parse_log_lines
 
 
 def log_stream(spark: SparkSession, log_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The log folder as a stream of records (same parsing as the batch scan)."""
-    reader = spark.readStream.schema(schemas.RAW).option("mode", "PERMISSIVE").option("recursiveFileLookup", "true")
+    reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.json(log_dir)
+    return parse_log_lines(reader.text(log_dir), "value")
 
 
 def clean_incremental(
@@ -79,11 +79,13 @@ def stream_new_rows(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # a row per second, read more than once
         counts = count_since_per_second(batch, thresholds)
         every_run = thresholds.select("crawl_id").join(counts, on="crawl_id", how="left")
         every_run.select("crawl_id", F.coalesce("new_rows", F.lit(0)).cast("bigint").alias("new_rows")).write.mode(
             "overwrite"
         ).parquet(out_dir)
+        batch.unpersist()
 
     writer = per_second.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     if available_now:
