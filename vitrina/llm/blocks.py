@@ -24,7 +24,9 @@ BLOCK_BYTES = 8_000_000
 _BLOCK = "block long, doc_ids binary, sizes binary, data binary"
 
 
-def text_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def text_blocks(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """The documents in blocks; a null id counts as -1 and a null text as empty."""
     path = work_path(docs.sparkSession, "text-blocks")
 
@@ -32,7 +34,7 @@ def text_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            for texts in texts_of(batch.column(1), BLOCK_BYTES):
+            for texts in texts_of(batch.column(1), block_bytes):
                 own = ids[texts.first : texts.first + len(texts)]
                 row = [own.tobytes(), np.diff(texts.bounds).tobytes(), packed(texts.data)]
                 yield _batch([pa.array([number], pa.int64()), *([x] for x in row)], _BLOCK)

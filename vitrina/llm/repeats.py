@@ -25,6 +25,8 @@ from vitrina.llm.wordarrays import Texts, hash_spans, mix
 
 _GRAM = 32
 _BUCKET_BYTES = 2_000_000
+# Anchors take several numbers per byte of text, so blocks are smaller than elsewhere.
+_BLOCK_BYTES = 3_000_000
 _SORTED_TOGETHER = 1_000_000
 _RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
 
@@ -175,7 +177,7 @@ def remove_repeats(
     incomplete are dropped from it, not from the digest.  A null text is empty.
     ``length`` is between 40 and 150.  An empty table gives no rows.
     """
-    blocks = text_blocks(docs, id_col, text_col)
+    blocks = text_blocks(docs, id_col, text_col, _BLOCK_BYTES)
     buckets = text_bytes(blocks) // _BUCKET_BYTES + 1
     width = 2 * length - _GRAM
 
