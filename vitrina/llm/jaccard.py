@@ -3,18 +3,19 @@
 1. Shingles that only one document has cannot be shared.  Document frequencies, exchanged
    by blocks, leave only documents of which enough shingles occur elsewhere.
 2. Documents with equal sets are one.  The rest meet on their rarest shingles: two similar
-   documents share one among them.  Each is compared with one leader, which partitions
-   similar documents into groups.
-3. Each group keeps the union of its members' shingles.  A document that shares a rare
-   shingle with another group is counted against that union, and only groups that could hold
-   a similar document are opened and compared member by member.
-
-Groups are components already, so pairs within a group are never listed.
+   documents share one among them.  Each is compared with one leader.  Documents linked so
+   far, and those near them, are partitioned into groups of bounded size.
+3. Each group keeps the union of its members' shingles, with the members that have each.  A
+   document that shares a rare shingle with a group is counted against that union, and only
+   groups that could hold a similar document are opened.
+
+Linked documents do not ask each other's groups, and a group is compared as a whole, so pairs
+of documents are never listed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from vitrina.llm.wordarrays import mix, shingle_sets, words_of
 from vitrina.session import materialize, work_path
 
 _BUCKET_BYTES = 3_000_000
+_GROUP_SHINGLES = 100_000
+_ASKED_TOGETHER = 5_000
 _SET = "doc_id long, n_shingles long, same string, shingles binary, rare array<long>"
 
 
@@ -102,66 +105,121 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(other, "b").join(own, "a").select("a", "b", "x", "y").mapInArrow(compared, "a long, b long")
 
 
-def link_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect all similar documents of distinct sets, each with ``rare``."""
-    rare = materialize(sets.select("doc_id", "n_shingles", F.explode("rare").alias("shingle")))
+def leader_pairs(rare: DataFrame) -> DataFrame:
+    """For every document ``a``, the leader ``b`` with which it shares most rare shingles."""
     leaders = rare.groupBy("shingle").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last")
     led = rare.join(leaders, "shingle").where("doc_id <> leader").groupBy("doc_id", "leader").count()
     pairs = led.groupBy("doc_id").agg(F.max(F.struct("count", -F.col("leader"))).alias("best"))
-    pairs = pairs.select(F.col("doc_id").alias("a"), (-F.col("best.col2")).alias("b"))
-    links = materialize(similar_pairs(pairs, sets, percent))
+    return pairs.select(F.col("doc_id").alias("a"), (-F.col("best.col2")).alias("b"))
+
+
+def token_groups(sets: DataFrame, pairs: DataFrame, linked: DataFrame) -> DataFrame:
+    """Every document's ``component`` so far, with its number of documents, and its ``group``.
 
-    # Groups, and what each document shares with groups other than its own.
-    groups = connected_components(links).withColumnRenamed("node", "doc_id")
-    members = sets.join(groups, "doc_id", "left").select(
-        "doc_id", "n_shingles", "shingles", F.coalesce("component", "doc_id").alias("group")
+    A document without links goes to its leader's component, whose documents are dealt to
+    groups of about ``_GROUP_SHINGLES`` shingles.
+    """
+    near = pairs.join(linked, F.col("b") == F.col("node"), "left").select(
+        F.col("a").alias("doc_id"), F.coalesce("component", "b").alias("near")
     )
-    grouped = rare.join(members.select("doc_id", "group"), "doc_id")
-    mixed = grouped.groupBy("shingle").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("shingle")
-    grouped = materialize(grouped.join(mixed, "shingle"))
-    sizes = members.groupBy("group").agg(
-        F.count("*").alias("members"), F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")
+    placed = (
+        sets.select("doc_id", "n_shingles")
+        .join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .join(near, "doc_id", "left")
+        .withColumn("family", F.coalesce("component", "near", "doc_id"))
+        .withColumn("component", F.coalesce("component", "doc_id"))
     )
-    own = sizes.select("group", F.struct("members", "group").alias("own_rank"))
-    others = grouped.select("shingle", F.col("group").alias("other")).distinct().join(sizes.withColumnRenamed("group", "other"), "other")
-    # One side of two groups suffices: the members of the smaller one ask the larger one.
-    asked = (
-        grouped.join(own, "group")
-        .join(others, "shingle")
-        .where("own_rank < struct(members, other)")
-        .where((F.col("n_shingles") * percent <= F.col("largest") * 100) & (F.col("smallest") * percent <= F.col("n_shingles") * 100))
-        .select("doc_id", "n_shingles", "other")
-        .distinct()
+    parts = placed.groupBy("family").agg(F.ceil(F.sum("n_shingles") / _GROUP_SHINGLES).alias("parts"))
+    group = F.xxhash64("family", F.pmod(F.xxhash64("doc_id"), "parts"))
+    sizes = placed.groupBy("component").agg(F.count("*").alias("documents"))
+    return placed.join(parts, "family").join(sizes, "component").select(
+        "doc_id", "n_shingles", "component", "documents", group.alias("group")
     )
-    asked = materialize(asked)
-    if asked.isEmpty():
-        return links
 
-    def exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _compare_with_groups(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Links from rows sorted by group and slice, a group's members before the documents that ask it."""
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, members, matrix = None, [], None
         for batch in batches:
-            for key, shingles in zip(*(c.to_pylist() for c in batch.columns)):
-                found = unpacked(shingles, np.uint64).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), key)), pa.array(found)], names=["key", "shingle"])
-
-    opened = asked.select(F.col("other").alias("group")).distinct()
-    union = members.join(opened, "group").select("group", "shingles").mapInArrow(exploded, "key long, shingle long").distinct()
-    asking = sets.join(asked.select("doc_id").distinct(), "doc_id").select("doc_id", "shingles").mapInArrow(exploded, "key long, shingle long")
-    qualifying = (
-        asked.join(asking.withColumnRenamed("key", "doc_id"), "doc_id")
-        .join(union.withColumnRenamed("key", "other"), ["other", "shingle"])
-        .groupBy("doc_id", "other", "n_shingles")
-        .count()
-        .where(F.col("count") * 100 >= F.col("n_shingles") * percent)
+            links = []
+            for i in range(batch.num_rows):
+                group, part, asks, doc_id, component, shingles = (c[i].as_py() for c in batch.columns)
+                if (group, part) != current:
+                    current, members, matrix = (group, part), [], None
+                own = unpacked(shingles, np.uint64)
+                if not asks:
+                    members.append((doc_id, component, own))
+                    continue
+                matrix = matrix or TokenGroup(members)
+                links += [(doc_id, other) for other in matrix.similar(own, component, percent)]
+            yield pa.RecordBatch.from_arrays([pa.array([x[c] for x in links], pa.int64()) for c in range(2)], names=["a", "b"])
+
+    return compared
+
+
+class TokenGroup:
+    """The union of a group's shingles, each with the members that have it."""
+
+    def __init__(self, members: list[tuple[int, int, np.ndarray]]):
+        self.doc_ids, self.components = (np.array([m[c] for m in members], np.int64) for c in range(2))
+        self.sizes = np.array([len(m[2]) for m in members])
+        tokens = np.concatenate([m[2] for m in members])
+        order = np.argsort(tokens, kind="stable")
+        self.members = np.repeat(np.arange(len(members)), self.sizes)[order]
+        self.union, begins = np.unique(tokens[order], return_index=True)
+        self.bounds = np.append(begins, len(tokens))
+
+    def similar(self, shingles: np.ndarray, component: int, percent: int) -> list[int]:
+        """One similar member of each component other than the given one."""
+        at = np.minimum(np.searchsorted(self.union, shingles), len(self.union) - 1)
+        at = at[self.union[at] == shingles]
+        if len(at) < _needed(len(shingles), percent):
+            return []
+        begins, counts = self.bounds[at], self.bounds[at + 1] - self.bounds[at]
+        entries = np.repeat(begins - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        common = np.bincount(self.members[entries], minlength=len(self.sizes))
+        alike = (100 * common >= percent * (self.sizes + len(shingles) - common)) & (self.components != component)
+        return self.doc_ids[alike][np.unique(self.components[alike], return_index=True)[1]].tolist()
+
+
+def link_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect all similar documents of distinct sets, each with ``rare``."""
+    rare = materialize(sets.select("doc_id", F.explode("rare").alias("shingle")))
+    pairs = materialize(leader_pairs(rare))
+    links = materialize(similar_pairs(pairs, sets, percent))
+    members = materialize(token_groups(sets, pairs, connected_components(links)))
+
+    # A document asks the groups that share a rare shingle with it through a larger component,
+    # so of two components only one asks.
+    rank = F.struct("documents", "component")
+    held = rare.join(members, "doc_id")
+    holding = held.groupBy("shingle", F.col("group").alias("asked")).agg(
+        F.max(rank).alias("top"), F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")
     )
-    within = grouped.select("shingle", F.col("group").alias("other"), F.col("doc_id").alias("b"), F.col("n_shingles").alias("size"))
-    pairs = (
-        grouped.join(qualifying.select("doc_id", "other"), "doc_id")
-        .join(within, ["other", "shingle"])
-        .where((F.col("n_shingles") * percent <= F.col("size") * 100) & (F.col("size") * percent <= F.col("n_shingles") * 100))
-        .select(F.col("doc_id").alias("a"), "b")
+    asked = materialize(
+        held.join(holding, "shingle")
+        .where(rank < F.col("top"))
+        .where((F.col("n_shingles") * percent <= F.col("largest") * 100) & (F.col("smallest") * percent <= F.col("n_shingles") * 100))
+        .select("doc_id", "component", F.col("asked").alias("group"))
         .distinct()
     )
-    return links.unionByName(similar_pairs(pairs, sets, percent))
+
+    # A group that many documents ask is opened once for each slice of them.
+    slices = asked.groupBy("group").agg(F.ceil(F.count("*") / _ASKED_TOGETHER).alias("slices"))
+    asking = asked.join(slices, "group").withColumn("slice", F.pmod(F.xxhash64("doc_id"), "slices"))
+    opened = members.join(asking.select("group", "slice").distinct(), "group")
+    columns = ["group", "slice", "asks", "doc_id", "component"]
+    rows = opened.withColumn("asks", F.lit(False)).select(columns).unionByName(asking.withColumn("asks", F.lit(True)).select(columns))
+    found = (
+        rows.join(sets.select("doc_id", "shingles"), "doc_id")
+        .select(*columns, "shingles")
+        .repartition("group", "slice")
+        .sortWithinPartitions("group", "slice", "asks")
+        .mapInArrow(_compare_with_groups(percent), "a long, b long")
+    )
+    return links.unionByName(found)
 
 
 def similarity_components(
