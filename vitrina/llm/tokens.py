@@ -80,6 +80,11 @@ class PartEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.word_ends = any(token.endswith("</w>") for token in vocabulary)
+        # Ids that end a word, or else those that begin one with its blank.
+        self.edge = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.edge[[i for token, i in vocabulary.items() if (token.endswith("</w>") if self.word_ends else token[0] == "\u0120")]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -131,15 +136,30 @@ class PartEncoder:
         at = self.slots.add(keys)
         for i in range(0, len(keys), 2000):
             words = [data[a:b].tobytes().decode() for a, b in zip(start[i : i + 2000], end[i : i + 2000])]
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            sizes = np.array([len(x) for x in found])
-            ids = np.array([x for own in found for x in own], self.flat.dtype)
-            while self.filled + len(ids) > len(self.flat):
-                self.flat = np.concatenate((self.flat, np.zeros_like(self.flat)))
-            self.flat[self.filled : self.filled + len(ids)] = ids
-            self.begin[at[i : i + 2000]] = self.filled + np.cumsum(sizes) - sizes
-            self.size[at[i : i + 2000]] = sizes
-            self.filled += len(ids)
+            plain = np.array([w[0] == " " and w[1:].isalpha() for w in words])
+            for own, encode in ((np.flatnonzero(plain), self._encode_joined), (np.flatnonzero(~plain), self._encode_each)):
+                if len(own):
+                    self._keep(at[i + own], *encode([words[k] for k in own.tolist()]))
+
+    def _encode_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All words' ids and how many each has."""
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([x for own in found for x in own], self.flat.dtype), np.array([len(x) for x in found])
+
+    def _encode_joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words of a blank and letters, which keep their ids in one text: about twice as fast."""
+        ids = np.array(self.tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, self.flat.dtype)
+        edges = np.flatnonzero(self.edge[ids])
+        if len(edges) != len(words):  # a letter that the tokenizer's older tables don't know splits its word
+            return self._encode_each(words)
+        return ids, np.diff(edges + 1, prepend=0) if self.word_ends else np.diff(edges, append=len(ids))
+
+    def _keep(self, at: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
+        while self.filled + len(ids) > len(self.flat):
+            self.flat = np.concatenate((self.flat, np.zeros_like(self.flat)))
+        self.flat[self.filled : self.filled + len(ids)] = ids
+        self.begin[at], self.size[at] = self.filled + np.cumsum(sizes) - sizes, sizes
+        self.filled += len(ids)
 
 
 def encoder(model: str) -> PartEncoder:
