@@ -94,7 +94,7 @@ def test_lenient_equals_strict_without_bad_prices(spark, sf001):
 
 def test_validation_writes_quarantine_and_valid_apart(spark, sf001, scratch):
     problems = jobs.raw_listing_problems(spark, sf001, out_dir=scratch)
-    valid = spark.read.parquet(os.path.join(scratch, "valid"))
+    valid = spark.read.parquet(os.path.join(scratch, "outcome=valid"))
     assert problems.count() + valid.count() == raw_listings(spark, sf001).count()
     assert problems.where(F.size("problems") == 0).count() == 0
 

@@ -26,7 +26,7 @@ from vitrina.functions.attributes import (
 )
 from vitrina.functions.prices import final_price, parse_price, price_unparseable
 from vitrina.profile import DEFAULT_PROFILE, ShopProfile
-from vitrina.session import materialize
+from vitrina.session import materialize, stored
 
 
 def clean_catalog(raw: DataFrame, profile: ShopProfile = DEFAULT_PROFILE, strict: bool = True) -> DataFrame:
@@ -125,10 +125,10 @@ def index_catalog(catalog: DataFrame, index_name: str = "row_index") -> DataFram
     cleaning expressions.  Rows are then sorted once and tagged with their partition and
     in-partition position, and materialised again so every later read sees the same
     order.  Row counts per partition (one small row per partition) give each partition's
-    offset, which is broadcast back.  Both copies live in the reliable checkpoint folder.
+    offset, which is broadcast back.  Both copies live in the shared work folder.
     """
     columns = list(catalog.columns)
-    ordered = _ordered(materialize(catalog)).drop(_SEQ)
+    ordered = _ordered(stored(catalog, "catalog")).drop(_SEQ)
     tagged = materialize(
         ordered.select(
             *columns,
@@ -171,11 +171,6 @@ def record_problems(profile: ShopProfile = DEFAULT_PROFILE) -> Column:
 
 
 def validate_raw_listings(raw: DataFrame, profile: ShopProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Raw rows that break the record rules, with the list of their problems."""
+    """Every raw row with its ``problems`` and its ``outcome``: quarantine if it has any, else valid."""
     checked = raw.select(*schemas.RAW_COLUMNS, record_problems(profile).alias("problems"))
-    return checked.where(F.size("problems") > 0)
-
-
-def valid_raw_listings(raw: DataFrame, profile: ShopProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Raw rows without any record-rule problem."""
-    return raw.where(F.size(record_problems(profile)) == 0).select(*schemas.RAW_COLUMNS)
+    return checked.withColumn("outcome", F.when(F.size("problems") > 0, "quarantine").otherwise("valid"))

@@ -10,9 +10,10 @@ name, as cleaned) appears many times.  These views condense it:
 * ``category_price_stats``: per category and UTC day, listings, listings in stock and
   the range of final prices.
 
-Every grouping is an aggregate Spark combines map-side, so a product seen in a large
-share of all rows never sends those rows to one task; the only window runs over one row
-per product and day.
+Every grouping of the whole log is a hash aggregate of plain numbers that Spark combines
+map-side, so a product seen in a large share of all rows never sends those rows to one task.
+The other fields are read only from observations in a product's last second.  The only
+window runs over one row per product and day.
 """
 
 from __future__ import annotations
@@ -45,18 +46,30 @@ def utc_day(epoch_seconds: Column) -> Column:
     return F.date_from_unix_date(F.floor(epoch_seconds / 86400).cast("int"))
 
 
+def _observed_at(catalog: DataFrame, summary: DataFrame, second: str, how: str) -> DataFrame:
+    """Rows of ``summary`` (alias s) with the product's observations (alias o) in the given second."""
+    same = (
+        F.col("s.category").eqNullSafe(F.col("o.category"))
+        & (F.col("s.name") == F.col("o.name"))
+        & F.col(f"s.{second}").eqNullSafe(F.col("o.timestamp"))
+    )
+    return summary.alias("s").join(catalog.alias("o"), same, how)
+
+
 def current_catalog(catalog: DataFrame) -> DataFrame:
     """The latest observation of each product with observation count and first/last seen.
 
     Rows without a name identify no product and are left out.
     """
-    latest = F.max(F.struct(*[F.col(c) for c in _LATEST_ORDER])).alias("latest")
-    grouped = catalog.where(F.col("name").isNotNull()).groupBy(*PRODUCT_KEY).agg(
+    named = catalog.where(F.col("name").isNotNull())
+    seen = named.groupBy(*PRODUCT_KEY).agg(
         F.count(F.lit(1)).alias("observations"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
-        latest,
     )
+    last = _observed_at(named, seen, "last_seen", "inner")
+    latest = F.max(F.struct(*[F.col(f"o.{c}") for c in _LATEST_ORDER])).alias("latest")
+    grouped = last.groupBy(*[F.col(f"s.{c}") for c in seen.columns]).agg(latest)
     return grouped.select(
         *PRODUCT_KEY,
         "observations",
@@ -75,8 +88,11 @@ def price_history(catalog: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("observations"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        F.max(F.when(F.col("price").isNotNull(), F.struct("timestamp", "price")))["price"].alias("last_price"),
+        F.max(F.when(F.col("price").isNotNull(), F.col("timestamp"))).alias("last_priced"),
     )
+    priced = observed.where(F.col("price").isNotNull())
+    last = _observed_at(priced, daily, "last_priced", "left")
+    daily = last.groupBy(*[F.col(f"s.{c}") for c in daily.columns]).agg(F.max("o.price").alias("last_price"))
     by_day = Window.partitionBy(*PRODUCT_KEY).orderBy("day")
     previous = F.lag("last_price").over(by_day)
     return daily.select(

@@ -21,7 +21,7 @@ from vitrina.operators import pages as pg
 from vitrina.operators.catalog import clean_catalog, sort_catalog
 from vitrina.operators.listings import kept_page_records, stamp_listing
 from vitrina.plans.tables import fetched_pages, shop_categories
-from vitrina.session import materialize, work_path
+from vitrina.session import materialize, stored, work_path
 from vitrina.sources.pages import page_frontier, pages_with_url_keys
 
 CARD_KEY = pg.PAGE_KEY + ["position"]
@@ -128,7 +128,7 @@ def ingest_listings(spark: SparkSession, tables_dir: str, failed_dir: str | None
 def ingest_and_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From fetched pages straight to the sorted clean catalogue (lenient prices)."""
     records = kept_page_records(_parsed_once(spark, tables_dir))
-    return sort_catalog(materialize(clean_catalog(records, strict=False)))
+    return sort_catalog(stored(clean_catalog(records, strict=False), "catalog"))
 
 
 def crawl_coverage(spark: SparkSession, tables_dir: str, max_pages: int = 10) -> DataFrame:

@@ -60,3 +60,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the reliable checkpoint folder and read it from there."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared work folder, read by the columns needed."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
