@@ -12,12 +12,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from vitrina.llm import decontamination, fingerprints, jaccard, language, licenses, packing, pitmanyor, quality, repeats, tokenfiles
 from vitrina.llm.components import connected_components
-from vitrina.llm.tokens import default_tokenizer
+from vitrina.llm.tokens import PartEncoder, default_tokenizer, tokenizer_json
+from vitrina.llm.wordarrays import texts_of
 
 WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, hash string, block long, shingle string, part int, lang string"
@@ -88,6 +90,39 @@ def test_groups_open_only_for_similar_members(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def test_many_near_copies_in_small_groups(spark, monkeypatch):
+    # Made-up copies of two texts with a few words changed; about half of the pairs are similar.
+    monkeypatch.setattr(jaccard, "_GROUP_SHINGLES", 500)
+    monkeypatch.setattr(jaccard, "_ASKED_TOGETHER", 3)
+    rng, rows = random.Random(5), []
+    for k in range(120):
+        words = [f"{'ab'[k % 2]}{i}" for i in range(80)]
+        for at in rng.sample(range(80), rng.choice([1, 2, 3])):
+            words[at] = f"x{rng.randrange(4)}"
+        rows.append((k, " ".join(words)))
+    sets, group = {i: _shingles(t) for i, t in rows}, {i: i for i, _ in rows}
+    changed = True
+    while changed:
+        before = dict(group)
+        for a, x in sets.items():
+            for b, y in sets.items():
+                if 100 * len(x & y) >= 75 * len(x | y):
+                    group[a] = group[b] = min(group[a], group[b])
+        changed = before != group
+    found = jaccard.similarity_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == group
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_of_words_learned_together(name):
+    # Made-up texts with letters, marks and blanks that tokenizers split in different ways.
+    texts = ["", "  a  b", "don't we'll", "abc123 def\tghi\n jkl", "naïve ﬁne x́y σας ΣΑΣ", "日本語 ｱｲｳ", "𞤀𞤁 ꟊꟋ ʰa ªb ⅷ", "</w> a</w> Ġa Ġ"]
+    tokenizer = Tokenizer.from_file(default_tokenizer(name))
+    ids, bounds = PartEncoder(tokenizer_json(default_tokenizer(name))).encode(next(texts_of(pa.array(texts))))
+    found = [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
+    assert found == [[*tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+
+
 def test_repeated_strings(docs, no_docs):
     seen, expected = set(), {}
     for i, text in DOCUMENTS:
