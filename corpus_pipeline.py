@@ -22,8 +22,13 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose best grade is more likely than not."""
+    """Documents whose best grade is more likely than not.
+
+    All documents stay if the labels teach nothing: none belongs to a document, or too few do.
+    """
     model = quality.train_grades(docs, quality.label_grades(_table(spark, tables_dir, "labels")), n_grades=3)
+    if not model.weights.any():
+        return docs
     return quality.score_grades(docs, model).where("top_probability >= 0.5").select(docs.columns)
 
 
