@@ -5,6 +5,8 @@ operator: documents of low quality go, one document of each group of near-duplic
 passages that occur earlier are cut out, documents that contain benchmark items go, and the
 rest is packed into token sequences.  All stages but the last return the columns of their
 input.  Labels and benchmark items are read from the tables folder.
+
+Every row is a document of its own, also if its id is null or stands in other rows.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vitrina.llm import decontamination, jaccard, packing, quality, repeats
 from vitrina.llm.tokens import default_tokenizer
-from vitrina.session import work_path
+from vitrina.session import stored, work_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -32,17 +34,32 @@ def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     return quality.score_grades(docs, model).where("top_probability >= 0.5").select(docs.columns)
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """The documents with ``row_id``: unique, never null and in the order of doc_id, nulls last.
+
+    It is doc_id itself if that is unique; else the rows are sorted, numbered and stored, so
+    that every reader sees the same numbers.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return docs.withColumn("row_id", F.col("doc_id"))
+    # The second sort key lets rows that share an id go to several tasks.
+    dealt = docs.withColumn("row_id", F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), "row_id")
+    return stored(dealt.withColumn("row_id", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near-duplicates, the document with the smallest id."""
-    copies = jaccard.similarity_components(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_ids(docs)
+    copies = jaccard.similarity_components(rows, "row_id").where("doc_id <> component_id")
+    return rows.join(copies.select(F.col("doc_id").alias("row_id")), "row_id", "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the passages that occur earlier; their lengths follow."""
-    kept = repeats.remove_repeats(docs, with_text=True).where("n_removed > 0").select("doc_id", "kept")
+    rows = with_row_ids(docs)
+    cut = repeats.remove_repeats(rows, "row_id", with_text=True).where("n_removed > 0")
     changed = F.col("kept").isNotNull()
-    joined = docs.join(kept, "doc_id", "left")
+    joined = rows.join(cut.select(F.col("doc_id").alias("row_id"), "kept"), "row_id", "left")
     return joined.withColumns(
         {"text": F.when(changed, F.col("kept")).otherwise(F.col("text")), "n_chars": F.when(changed, F.length("kept").cast("long")).otherwise(F.col("n_chars"))}
     ).select(docs.columns)
@@ -50,8 +67,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    leaks = decontamination.find_contamination(docs, _table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_ids(docs)
+    leaks = decontamination.find_contamination(rows, _table(spark, tables_dir, "benchmark"), "row_id")
+    return rows.join(leaks.select(F.col("doc_id").alias("row_id")).distinct(), "row_id", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
