@@ -17,6 +17,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from vitrina.llm import decontamination, fingerprints, jaccard, language, licenses, packing, pitmanyor, quality, repeats, tokenfiles
+from vitrina.llm.blocks import bucket_cuts
 from vitrina.llm.components import connected_components
 from vitrina.llm.tokens import PartEncoder, default_tokenizer, tokenizer_json
 from vitrina.llm.wordarrays import texts_of
@@ -123,9 +124,9 @@ def test_ids_of_words_learned_together(name):
     assert found == [[*tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in texts]
 
 
-def test_repeated_strings(docs, no_docs):
+def _without_repeats(documents):
     seen, expected = set(), {}
-    for i, text in DOCUMENTS:
+    for i, text in documents:
         raw = (text or "").encode()
         gone = bytearray(len(raw))
         for p in range(len(raw) - 99):
@@ -135,12 +136,48 @@ def test_repeated_strings(docs, no_docs):
         kept = bytes(c for c, g in zip(raw, gone) if not g)
         spans = len([x for x in bytes(gone).split(b"\0") if x])
         expected[i] = (len(raw), sum(gone), spans, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore"))
+    return expected
+
+
+def test_repeated_strings(docs, no_docs):
+    expected = _without_repeats(DOCUMENTS)
     rows = repeats.remove_repeats(docs, with_text=True).collect()
     assert {r.doc_id: tuple(r)[1:] for r in rows} == expected
     assert sum(v[1] for v in expected.values()) > 1000
     assert repeats.remove_repeats(no_docs).collect() == []
 
 
+def test_anchors_spread_over_the_buckets():
+    text = np.random.default_rng(3).integers(97, 123, 50_000).astype(np.uint8)
+    found = repeats.anchors(next(texts_of(pa.array([text.tobytes().decode()]))), 100)[0]
+    assert np.diff(bucket_cuts(np.sort(found), 10)).max() < 0.15 * len(found)
+
+
+def test_a_line_between_different_texts_is_not_gathered(spark, monkeypatch):
+    # Made-up pages that share a line of 60 bytes; every third also shares the text around it.
+    rng = random.Random(8)
+    around, line = "".join(rng.choices("abcdefgh ", k=90)), "".join(rng.choices("ijklmnop ", k=60))
+    rows = []
+    for i in range(240):
+        own = ["".join(rng.choices("qrstuvwxyz ", k=150)) for _ in range(2)]
+        rows.append((i, f"{own[0]}{around}{line}{own[1]}" if i % 3 == 0 else f"{own[0]}{line}{own[1]}"))
+    monkeypatch.setattr(repeats, "_SORTED_TOGETHER", 40 * 168)
+    monkeypatch.setattr(repeats, "_BLOCK_BYTES", 10_000)
+    exchange = repeats.exchange
+
+    def watched(blocks, send, combine, kinds, *more, **named):
+        def bounded(keys, begins, values):
+            if max(v.dtype.itemsize for v in values) > 8:
+                assert np.diff(np.append(begins, len(keys))).max() <= 40
+            return combine(keys, begins, values)
+
+        return exchange(blocks, send, bounded, kinds, *more, **named)
+
+    monkeypatch.setattr(repeats, "exchange", watched)
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), with_text=True)
+    assert {r.doc_id: tuple(r)[1:] for r in found.collect()} == _without_repeats(rows)
+
+
 @pytest.mark.parametrize("alphabet", [b"ab", b"a", b"abcdefgh", bytes(range(256))])
 def test_suffix_order(alphabet):
     rng = random.Random(1)

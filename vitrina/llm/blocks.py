@@ -3,8 +3,9 @@
 Texts are kept in blocks of a few megabytes, one row each, in the shared work folder.  To
 learn something about keys that occur in many blocks, every block sends its sorted distinct
 keys, cut into buckets by range, with a value each; the task of a bucket combines them and
-sends an answer per key back to each block.  Spark moves a few large rows, a key that is
-everywhere costs one entry per block, and no task or driver holds more than a bucket.
+sends an answer per key back to each block.  Spark moves a few large rows, and no task or
+driver holds more than a bucket.  All entries of a key meet in one bucket, so a block should
+send few for a key that is everywhere.
 """
 
 from __future__ import annotations

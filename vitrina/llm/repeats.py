@@ -4,7 +4,8 @@ A string of ``length`` bytes repeats exactly where an equal one starts earlier.
 window of that length has an anchor, the smallest hash among its 32-byte substrings, so
 equal windows have equal anchors at the same place.  Anchors that occur once rule out most
 of the text; the surroundings of the others meet by anchor, and a suffix array over them
-finds the equal windows.
+finds the equal windows.  An anchor that stands in very many surroundings, like a line that
+every page repeats, would bring them all to one task; its windows meet one by one instead.
 
 The suffixes are sorted in two stages: those smaller than their successor directly, and the
 others by scanning the buckets of first bytes in order, each suffix placing the one before
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vitrina.llm.blocks import answered, exchange, text_blocks, text_bytes, texts_in
 from vitrina.llm.wordarrays import Texts, hash_spans, mix
@@ -27,7 +29,9 @@ _GRAM = 32
 _BUCKET_BYTES = 2_000_000
 # Anchors take several numbers per byte of text, so blocks are smaller than elsewhere.
 _BLOCK_BYTES = 3_000_000
+# Bytes of surroundings in one suffix array; an anchor with more of them is crowded.
 _SORTED_TOGETHER = 1_000_000
+_ONCE, _REPEATED, _CROWDED = 1, 2, 3
 _RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
 
 
@@ -62,7 +66,8 @@ def anchors(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     at = windows + (smallest & np.uint64(127)).astype(np.int64)
     first = np.flatnonzero(np.concatenate(([True], (at[1:] != at[:-1]) | (np.diff(windows) > 1))))
     end = windows[np.append(first[1:], len(windows)) - 1] + 1
-    return smallest[first] | np.uint64(127), windows[first], end
+    # The smallest of many hashes are all small; mixed again they spread over the whole range.
+    return mix(smallest[first] | np.uint64(127)) | np.uint64(1), windows[first], end
 
 
 def suffix_order(text: np.ndarray, wanted: np.ndarray, length: int) -> np.ndarray:
@@ -165,6 +170,39 @@ def _mark_first(keys: np.ndarray, values: list[np.ndarray], length: int, width:
         np.bitwise_or.at(mask, distinct[of[own]], np.uint64(1) << (offset[own] % 64).astype(np.uint64))
 
 
+def window_order(
+    data: np.ndarray, start: np.ndarray, doc_ids: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Two hashes of every window, the order that puts equal ones together and the earliest first, and which begin a kind."""
+    middle = start + length // 2
+    key = hash_spans(data, start, start + length)
+    check = mix(hash_spans(data, start, middle)) + hash_spans(data, middle, start + length)
+    order = np.lexsort((start, doc_ids, check, key))
+    return key, check, order, _changes(key[order], check[order])
+
+
+def first_of_equal(keys: np.ndarray, begins: np.ndarray, values: list[np.ndarray]) -> list[np.ndarray]:
+    """1 for the earliest of the windows with equal hashes; ``values`` are document id, place and second hash."""
+    doc_ids, places, check = values
+    order = np.lexsort((places, doc_ids, check, keys))
+    first = np.zeros(len(keys), np.uint8)
+    first[order[_changes(keys[order], check[order])]] = 1
+    return [first]
+
+
+def _changes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Where a pair of values differs from the pair before it."""
+    new = np.ones(len(a), bool)
+    new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
+    return new
+
+
+def _ranges(first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """All numbers from each ``first`` up to its ``end``."""
+    sizes = end - first
+    return np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 def remove_repeats(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100, with_text: bool = False
 ) -> DataFrame:
@@ -180,6 +218,7 @@ def remove_repeats(
     blocks = text_blocks(docs, id_col, text_col, _BLOCK_BYTES)
     buckets = text_bytes(blocks) // _BUCKET_BYTES + 1
     width = 2 * length - _GRAM
+    most = _SORTED_TOGETHER // width
 
     def parts(row: dict) -> tuple:
         """Ids, texts, their hashes, anchors with their windows, and all hashes sorted."""
@@ -191,37 +230,58 @@ def remove_repeats(
         return ids, texts, whole, *found, np.unique(np.concatenate((whole, found[0])))
 
     def send_hashes(row: dict) -> tuple[np.ndarray, list[np.ndarray]]:
-        ids, _, whole, anchor, _, _, keys = parts(row)
-        counts = np.minimum(np.bincount(np.searchsorted(keys, anchor), minlength=len(keys)), 2)
+        ids, texts, whole, anchor, first, end, keys = parts(row)
+        at = np.searchsorted(keys, anchor)
+        counts = np.bincount(at, minlength=len(keys))
+        # Equal surroundings are sent once, so beyond two only different ones count.
+        several = np.flatnonzero(counts[at] > 1)
+        kind = hash_spans(texts.data, first[several], end[several] + length - 1)
+        order = np.lexsort((kind, at[several]))
+        new = _changes(at[several][order], kind[order])
+        distinct = np.bincount(at[several][order][new], minlength=len(keys))
+        counts = np.minimum(np.maximum(distinct, np.minimum(counts, 2)), np.iinfo(np.uint16).max)
         least = np.full(len(keys), np.iinfo(np.int64).max)
         np.minimum.at(least, np.searchsorted(keys, whole), ids)
         return keys, [counts, least]
 
     def count_hashes(keys: np.ndarray, begins: np.ndarray, values: list[np.ndarray]) -> list[np.ndarray]:
         times = np.diff(np.append(begins, len(keys)))
-        counts = np.minimum(np.add.reduceat(values[0].astype(np.int64), begins), 2).astype(np.uint8)
-        return [np.repeat(counts, times), np.repeat(np.minimum.reduceat(values[1], begins), times)]
+        counts = np.add.reduceat(values[0].astype(np.int64), begins)
+        levels = np.where(counts > most, _CROWDED, np.minimum(counts, _REPEATED)).astype(np.uint8)
+        return [np.repeat(levels, times), np.repeat(np.minimum.reduceat(values[1], begins), times)]
 
-    hashed = exchange(blocks, send_hashes, count_hashes, [np.uint8, np.int64], buckets, key_bytes=8)
+    def with_crowded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            answers = batch.column(1)
+            found = [(answered(a.as_py(), [np.uint8, np.int64])[0] == _CROWDED).any() for a in answers]
+            yield pa.RecordBatch.from_arrays([batch.column(0).filter(pa.array(found, pa.bool_()))], names=["block"])
+
+    hashed = exchange(blocks, send_hashes, count_hashes, [np.uint16, np.int64], buckets, key_bytes=8)
+    crowded_blocks = hashed.select("block", "answers").mapInArrow(with_crowded, "block long")
     blocks = blocks.join(hashed.withColumnRenamed("answers", "hashed"), "block", "left")
 
-    def surroundings(row: dict) -> tuple:
-        """Anchors that occur elsewhere, in the first of equal texts; and the distinct surroundings among them."""
+    def used(row: dict) -> tuple:
+        """Anchors that occur elsewhere, in the first of equal texts, and which of them are crowded."""
         ids, texts, whole, anchor, first, end, keys = parts(row)
-        counts, least = answered(row["hashed"], [np.uint8, np.int64])
+        levels, least = answered(row["hashed"], [np.uint8, np.int64])
         original = least[np.searchsorted(keys, whole)] == ids
         of = np.searchsorted(texts.bounds, first, "right") - 1
-        used = (counts[np.searchsorted(keys, anchor)] > 1) & original[of]
-        anchor, first, end, of = anchor[used], first[used], end[used], of[used]
+        level = levels[np.searchsorted(keys, anchor)]
+        kept = (level > _ONCE) & original[of]
+        return ids, texts, original, anchor[kept], first[kept], end[kept], of[kept], level[kept] == _CROWDED
+
+    def surroundings(row: dict) -> tuple:
+        """The anchors that are not crowded, the distinct surroundings among them, and the windows of the others."""
+        ids, texts, original, anchor, first, end, of, crowded = used(row)
+        single = _ranges(first[crowded], end[crowded])
+        anchor, first, end, of = anchor[~crowded], first[~crowded], end[~crowded], of[~crowded]
         kind = hash_spans(texts.data, first, end + length - 1)
         place = first - texts.bounds[of]
         order = np.lexsort((place, ids[of], kind, anchor))
-        new = np.ones(len(order), bool)
-        new[1:] = (anchor[order[1:]] != anchor[order[:-1]]) | (kind[order[1:]] != kind[order[:-1]])
-        return ids, texts, original, anchor, first, end, of, place, order, new
+        return ids, texts, original, anchor, first, end, of, place, order, _changes(anchor[order], kind[order]), single
 
     def send_surroundings(row: dict) -> tuple[np.ndarray, list[np.ndarray]]:
-        ids, texts, _, anchor, first, end, of, place, order, new = surroundings(row)
+        ids, texts, _, anchor, first, end, of, place, order, new, _ = surroundings(row)
         sent = order[new]
         padded = np.concatenate((texts.data, np.zeros(width, np.uint8)))
         raw = np.ndarray((len(padded) - width + 1, width), np.uint8, padded, 0, (1, 1))[first[sent]]
@@ -235,11 +295,27 @@ def remove_repeats(
     kinds = [np.int64, np.int64, np.uint8, np.dtype(f"V{width}")]
     marked = exchange(blocks, send_surroundings, find_first, kinds, buckets, key_bytes=8)
 
+    def send_windows(row: dict) -> tuple[np.ndarray, list[np.ndarray]]:
+        ids, texts, _, _, first, end, _, crowded = used(row)
+        start = _ranges(first[crowded], end[crowded])
+        of = np.searchsorted(texts.bounds, start, "right") - 1
+        key, check, order, new = window_order(texts.data, start, ids[of], length)
+        sent = order[new]
+        return key[sent], [ids[of[sent]], start[sent] - texts.bounds[of[sent]], check[sent]]
+
+    if crowded_blocks.count():
+        # A window takes more room than its share of the text, so there are more buckets.
+        asked = blocks.join(crowded_blocks, "block", "left_semi")
+        single = exchange(asked, send_windows, first_of_equal, [np.int64, np.int64, np.uint64], 4 * buckets, key_bytes=8)
+        blocks = blocks.join(single.withColumnRenamed("answers", "single"), "block", "left")
+    else:
+        blocks = blocks.withColumn("single", F.lit(None).cast("array<binary>"))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
-                ids, texts, original, _, first, end, _, _, order, new = surroundings(row)
+                ids, texts, original, _, first, end, _, _, order, new, single = surroundings(row)
                 masks = answered(row["answers"], [np.uint64, np.uint64])
                 windows = (end - first)[order]
                 of = np.repeat(np.arange(len(order)), windows)
@@ -248,6 +324,11 @@ def remove_repeats(
                 mask = np.where(offset < 64, *(m[entry] for m in masks)) if len(of) else np.zeros(0, np.uint64)
                 kept = new[of] & ((mask >> (offset % 64).astype(np.uint64)) & np.uint64(1)).astype(bool)
                 repeated = (first[order][of] + offset)[~kept]
+                if len(single):
+                    of = np.searchsorted(texts.bounds, single, "right") - 1
+                    _, _, order, new = window_order(texts.data, single, ids[of], length)
+                    earliest = answered(row["single"], [np.uint8])[0][np.cumsum(new) - 1] == 1
+                    repeated = np.concatenate((repeated, single[order[~(new & earliest)]]))
                 change = np.zeros(len(texts.data) + 1, np.int32)
                 np.add.at(change, repeated, 1)
                 np.add.at(change, repeated + length, -1)
