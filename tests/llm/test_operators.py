@@ -203,6 +203,72 @@ def test_language_model_scores(docs, no_docs):
     assert pitmanyor.score_documents(no_docs).collect() == []
 
 
+def _sampled_one_by_one(documents, sweeps, skipped, discount=0.75, strength=1.0):
+    """Average log10 score per document, moving a single customer at a time."""
+    rng = random.Random(3)
+    texts = {i: [b"<s>", *_words(t), b"</s>"] for i, t in documents}
+    seen = [pair for i, w in texts.items() if zlib.crc32(str(i).encode()) % 5 != 1 for pair in zip(w, w[1:])]
+    uniform = 1 / (len({w for _, w in seen}) + 1)
+    seats, customers, opened = {}, Counter(), Counter()  # table sizes by restaurant and word; None is the parent
+
+    def probability(u, w):
+        own = seats.get((u, w), [])
+        above = uniform if u is None else probability(None, w)
+        return (sum(own) - discount * len(own) + (strength + discount * opened[u]) * above) / (strength + customers[u])
+
+    def add(u, w):
+        own = seats.setdefault((u, w), [])
+        new = (strength + discount * opened[u]) * (uniform if u is None else probability(None, w))
+        k = rng.choices(range(len(own) + 1), [*(n - discount for n in own), new])[0]
+        customers[u] += 1
+        if k < len(own):
+            own[k] += 1
+            return
+        own.append(1)
+        opened[u] += 1
+        if u is not None:
+            add(None, w)
+
+    def remove(u, w):
+        own = seats[u, w]
+        k = rng.choices(range(len(own)), own)[0]
+        customers[u] -= 1
+        own[k] -= 1
+        if not own[k]:
+            del own[k]
+            opened[u] -= 1
+            if u is not None:
+                remove(None, w)
+
+    for pair in seen:
+        add(*pair)
+    total = Counter()
+    for sweep in range(sweeps):
+        for pair in seen:
+            remove(*pair)
+            add(*pair)
+        if sweep >= skipped:
+            for pair in {pair for w in texts.values() for pair in zip(w, w[1:])}:
+                total[pair] += probability(*pair) / (sweeps - skipped)
+    return {i: sum(np.log10(total[pair]) for pair in zip(w, w[1:])) / (len(w) - 1) for i, w in texts.items()}
+
+
+def test_scores_equal_those_of_customers_moved_one_by_one(spark):
+    # Made-up texts of few words, so that contexts are frequent.
+    rng = random.Random(4)
+    after = {w: rng.choices("abcdefghijklmnopqrst", k=3) for w in "abcdefghijklmnopqrst"}
+    rows = []
+    for i in range(60):
+        words = ["a"]
+        while len(words) < 60:
+            words.append(rng.choice(after[words[-1]]) if rng.random() < 0.9 else rng.choice("abcdefghijklmnopqrst"))
+        rows.append((i, " ".join(words)))
+    expected = _sampled_one_by_one(rows, 40, 10)
+    found = {r.doc_id: r.score / r.n_tokens for r in pitmanyor.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    off = np.array([found[i] - expected[i] for i in expected])
+    assert abs(off.mean()) < 0.004 and np.abs(off).max() < 0.02, (off.mean(), np.abs(off).max())
+
+
 def test_seatings_follow_the_pull_of_the_parent():
     keys, customers = np.arange(1, 2001, dtype=np.uint64), np.full(2000, 20)
     few = pitmanyor.seated_tables(keys, customers, np.full(2000, 0.01), 0.5, 4)

@@ -2,13 +2,13 @@
 
 Every word is a restaurant for the words that follow it, and all of them share one parent,
 the restaurant of single words.  A restaurant's customers for a word sit at tables, and each
-table is one customer of the parent.  Seatings are sampled: the customers of a word are
-taken out and seated again one by one, each at a new table with the probability that the
-parent's current state gives.  The predictive probability is linear in the number of tables,
-so averaging tables over samples averages the predictions.
+table is one customer of the parent.  Seatings are sampled in rounds: all customers are taken
+out and seated again, each at a new table with the probability that the tables of the round
+before give.  After the first rounds, the predictions of every round are averaged.
 
 Counts of words and of pairs, and the tables of both levels, are exchanged by blocks; the
-model grows with the corpus and is never in one place.
+model grows with the corpus and is never in one place.  One block seats a pair's customers for
+all; the others repeat its draws from the same state where they need them.
 """
 
 from __future__ import annotations
@@ -21,12 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.llm.blocks import answered, exchange, text_blocks, text_bytes, texts_in
+from vitrina.llm.blocks import answered, exchange, packed, text_blocks, text_bytes, texts_in, unpacked
 from vitrina.llm.wordarrays import hash_text, mix, words_of
+from vitrina.session import stored
 
 _BUCKET_BYTES = 3_000_000
 # A blank cannot be part of a word, so these are no word's hashes.
 _START, _END = (np.uint64(hash_text(f" {name}")) for name in ("start", "end"))
+_PAIRS = "block long, known binary, context binary, word binary, customers binary"
+# Per word: tables of its restaurant, its customers and tables in the parent, and whether this entry counts in sums.
+_STATE = [np.uint32, np.uint32, np.uint32, np.uint8]
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, perplexity double"
 )
@@ -52,10 +56,16 @@ def seated_tables(keys: np.ndarray, customers: np.ndarray, pull: np.ndarray, dis
         return tables
     sizes, weight, total = customers[many].astype(np.int64), np.maximum(pull[many], 1e-12), np.zeros(len(many))
     for sample in range(samples):
-        own, seated = np.ones(len(many)), 1
+        own, seated, pulled = np.ones(len(many)), 1, weight
         while (active := int(np.searchsorted(-sizes, -seated, "left"))) > 0:
             group = max(1, seated // 32)
-            new = weight[:active] / (weight[:active] + seated - discount * own[:active])
+            # A further table takes weight from the old ones for all customers still to come, so it
+            # is less likely the more there are; by how much depends on the result, hence the steps.
+            here, pulled = seated - discount * own[:active], pulled[:active]
+            for _ in range(6 if seated == 1 else 1):
+                shift = pulled - discount * own[:active] - (1 + discount) / 2
+                pulled = weight[:active] * ((seated + 1 + shift) / (sizes[:active] + shift)) ** discount
+            new = pulled / (pulled + here)
             drawn = mix(keys[many[:active]] + np.uint64(seated * samples + sample)) >> np.uint64(11)
             own[:active] += np.floor(np.minimum(group, sizes[:active] - seated) * new + drawn / float(1 << 53))
             seated += group
@@ -73,12 +83,14 @@ def score_documents(
     discount: float = 0.75,
     strength: float = 1.0,
     samples: int = 4,
+    burn_in: int = 2,
 ) -> DataFrame:
     """Log10 probability of every text under the model and under smoothed word frequencies.
 
     Tokens are lower-cased blank-separated words and one end per document.  The model learns
     from all documents but those whose id's checksum leaves ``fold`` when divided by
-    ``folds``.  Returns doc_id, held_out, n_tokens, n_known (tokens seen in training),
+    ``folds``.  Predictions are averaged over ``samples`` rounds of seating after ``burn_in``
+    rounds (at least one), the first of which gives every pair one table.  Returns doc_id, held_out, n_tokens, n_known (tokens seen in training),
     train_tokens, base_score, score and perplexity (per token, of ``score``).  A null or
     empty text has its end only; repeated rows count repeatedly; an empty table gives no rows.
     """
@@ -125,44 +137,77 @@ def score_documents(
 
     def send_pairs(row: dict) -> tuple[np.ndarray, list[np.ndarray]]:
         _, _, known, number, before, trained = tokens(row)
-        counts = answered(row["words"], [np.int64, np.uint8])[0]
-        keys, first, at = pairs(known, number, before)
-        # Before any sampling, every customer has a table, which makes the parent the word frequencies.
-        pull = (strength + discount * counts[before[first]]) * counts[number[first]] / max(n_words, 1)
-        coarse = np.clip(np.round(8 * np.log2(np.maximum(pull, 1e-6))) + 160, 0, 255)
-        return keys, [np.bincount(at[trained], minlength=len(keys)), coarse]
-
-    def seat_pairs(keys: np.ndarray, begins: np.ndarray, values: list[np.ndarray]) -> list[np.ndarray]:
+        keys, _, at = pairs(known, number, before)
+        return keys, [np.bincount(at[trained], minlength=len(keys))]
+
+    def count_pairs(keys: np.ndarray, begins: np.ndarray, values: list[np.ndarray]) -> list[np.ndarray]:
         customers = np.add.reduceat(values[0].astype(np.int64), begins)
-        pull = np.exp2((values[1][begins].astype(float) - 160) / 8)
-        tables = seated_tables(keys[begins], customers, pull, discount, samples)
-        times = np.diff(np.append(begins, len(keys)))
-        return [np.repeat(customers, times).astype(np.uint32), np.repeat(tables, times).astype(np.float32), _owners(keys, begins)]
-
-    seated = exchange(blocks, send_pairs, seat_pairs, [np.uint32, np.uint8], 3 * buckets, key_bytes=7)
-    blocks = blocks.join(seated.withColumnRenamed("answers", "pairs"), "block")
-    pair_kinds = [np.uint32, np.float32, np.uint8]
-
-    def send_tables(row: dict) -> tuple[np.ndarray, list[np.ndarray]]:
-        _, _, known, number, before, _ = tokens(row)
-        _, first, _ = pairs(known, number, before)
-        _, tables, owned = answered(row["pairs"], pair_kinds)
-        tables = tables * owned  # each pair counts in one block
-        opened = np.bincount(before[first], tables, minlength=len(known))
-        return known, [opened, np.bincount(number[first], tables, minlength=len(known))]
-
-    def seat_words(keys: np.ndarray, begins: np.ndarray, values: list[np.ndarray]) -> list[np.ndarray]:
-        opened, customers = (np.add.reduceat(v.astype(float), begins) for v in values)
-        pull = np.full(len(begins), (strength + discount * vocabulary) / (vocabulary + 1))
-        tables = np.minimum(seated_tables(keys[begins], np.round(customers), pull, discount, samples), customers)
-        times = np.diff(np.append(begins, len(keys)))
-        return [*(np.repeat(x, times).astype(np.float32) for x in (opened, customers, tables)), _owners(keys, begins)]
-
-    parents = exchange(blocks, send_tables, seat_words, [np.float32, np.float32], buckets, key_bytes=8)
-    parent_kinds = [np.float32, np.float32, np.float32, np.uint8]
-    all_customers, all_tables = _sums(
-        parents, lambda found: ((found[1] * found[3]).sum(dtype=float), (found[2] * found[3]).sum(dtype=float)), parent_kinds
-    )
+        return [np.repeat(customers, np.diff(np.append(begins, len(keys)))).astype(np.uint32), _owners(keys, begins)]
+
+    counted = exchange(blocks, send_pairs, count_pairs, [np.uint32], 3 * buckets, key_bytes=7)
+    blocks = blocks.join(counted.withColumnRenamed("answers", "pairs"), "block")
+
+    def own_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                _, _, known, number, before, _ = tokens(row)
+                keys, first, _ = pairs(known, number, before)
+                customers, owned = answered(row["pairs"], [np.uint32, np.uint8])
+                own = np.flatnonzero((owned == 1) & (customers > 0))
+                own = own[np.lexsort((number[first[own]], before[first[own]]))]
+                context, word = before[first[own]].astype(np.int32), number[first[own]].astype(np.int32)
+                columns = [packed(x) for x in (known, context, word, customers[own])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([row["block"]]), *(pa.array([c], pa.binary()) for c in columns)], names=_PAIRS.replace(",", "").split()[::2]
+                )
+
+    owned = stored(blocks.mapInArrow(own_pairs, _PAIRS), "pairs")
+
+    def probabilities(state: list[np.ndarray], totals: tuple[float, float]) -> np.ndarray:
+        """The parent's probability of every word."""
+        _, customers, tables = (x.astype(float) for x in state)
+        new = (strength + discount * totals[1]) / (vocabulary + 1)
+        return (customers - discount * tables + new) / (strength + totals[0])
+
+    def seat_pairs(
+        turn: int, known: np.ndarray, context: np.ndarray, word: np.ndarray, customers: np.ndarray, state: list[np.ndarray], single: np.ndarray
+    ) -> np.ndarray:
+        """Tables of every pair in this round, given the state after the round before."""
+        keys = mix(mix(mix(known * np.uint64(0xD6E8FEB86659FD93))[context] + known[word]) + np.uint64(turn))
+        pull = (strength + discount * state[0][context].astype(float)) * single[word]
+        return seated_tables(keys, customers, pull, discount, 1)
+
+    def seat_round(turn: int, before: DataFrame | None, totals: tuple[float, float]) -> DataFrame:
+        """Seat all customers again: per word, the tables of its restaurant, and its customers and tables in the parent."""
+
+        def send_tables(row: dict) -> tuple[np.ndarray, list[np.ndarray]]:
+            kinds = {"known": np.uint64, "context": np.int32, "word": np.int32, "customers": np.uint32}
+            known, context, word, customers = (unpacked(row[name], kind) for name, kind in kinds.items())
+            if turn:
+                state = answered(row["answers"], _STATE)[:3]
+                tables = seat_pairs(turn, known, context, word, customers, state, probabilities(state, totals))
+            else:
+                tables = np.ones(len(customers))
+            return known, [np.bincount(of, tables, minlength=len(known)) for of in (context, word)]
+
+        def seat_words(keys: np.ndarray, begins: np.ndarray, values: list[np.ndarray]) -> list[np.ndarray]:
+            opened, customers = (np.add.reduceat(v.astype(np.int64), begins) for v in values)
+            pull = np.full(len(begins), (strength + discount * totals[1]) / (vocabulary + 1))
+            tables = seated_tables(mix(keys[begins] + np.uint64(turn)), customers, pull, discount, 1)
+            times = np.diff(np.append(begins, len(keys)))
+            return [*(np.repeat(x, times).astype(np.uint32) for x in (opened, customers, tables)), _owners(keys, begins)]
+
+        asked = owned if before is None else owned.join(before, "block")
+        return exchange(asked, send_tables, seat_words, [np.uint32, np.uint32], buckets, key_bytes=8)
+
+    state, totals, rounds = None, (0.0, vocabulary), []
+    for turn in range(burn_in + samples):
+        state = seat_round(turn, state, totals)
+        totals = _sums(state, lambda found: ((found[1] * found[3]).sum(dtype=float), (found[2] * found[3]).sum(dtype=float)), _STATE)
+        if turn >= burn_in - 1:
+            blocks = blocks.join(state.withColumnRenamed("answers", f"round{turn}"), "block")
+            rounds.append((turn, totals))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,14 +215,19 @@ def score_documents(
                 row = batch.slice(i, 1).to_pylist()[0]
                 ids, bounds, known, number, before, _ = tokens(row)
                 counts = answered(row["words"], [np.int64, np.uint8])[0]
-                customers, tables, _ = answered(row["pairs"], pair_kinds)
-                opened, upper, upper_tables, _ = answered(row["answers"], parent_kinds)
+                customers = answered(row["pairs"], [np.uint32, np.uint8])[0]
                 _, first, at = pairs(known, number, before)
-                new = (strength + discount * all_tables) / (vocabulary + 1)
-                single = (upper - discount * upper_tables + new) / (strength + all_customers)
                 context, word = before[first], number[first]
-                own = np.maximum(customers - discount * tables, 0) + (strength + discount * opened[context]) * single[word]
-                logs = np.log10(own / (strength + counts[context]))[at]
+                own, state, single = np.zeros(len(first)), None, None
+                for turn, totals in rounds:
+                    if state:
+                        tables = seat_pairs(turn, known, context, word, customers, state, single)
+                        own += np.where(customers > 0, customers - discount * tables, 0)
+                    state = answered(row[f"round{turn}"], _STATE)[:3]
+                    single = probabilities(state, totals)
+                    if turn >= burn_in:
+                        own += (strength + discount * state[0][context]) * single[word]
+                logs = np.log10(own / samples / (strength + counts[context]))[at]
                 base = np.log10((counts + 0.5) / (n_words + 0.5 * (vocabulary + 1)))[number]
                 sizes = np.diff(bounds)
                 scores = np.add.reduceat(logs, bounds[:-1])
@@ -187,7 +237,7 @@ def score_documents(
                 ]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[f.split()[0] for f in _SCORES.split(", ")])
 
-    return blocks.join(parents, "block").mapInArrow(score, _SCORES)
+    return blocks.mapInArrow(score, _SCORES)
 
 
 def _owners(keys: np.ndarray, begins: np.ndarray) -> np.ndarray:
