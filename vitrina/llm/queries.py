@@ -9,7 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import decontamination, fingerprints, jaccard, language, licenses, packing, pitmanyor, quality, repeats, tokenfiles
+from vitrina.llm import (
+    decontamination,
+    filteraudit,
+    fingerprints,
+    jaccard,
+    language,
+    licenses,
+    linededup,
+    packing,
+    pitmanyor,
+    quality,
+    repeats,
+    search,
+    tokenfiles,
+)
 from vitrina.llm.tokens import default_tokenizer
 from vitrina.session import work_path
 
@@ -80,3 +94,19 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probabilities of all documents; a fifth of them is held out of the training."""
     return pitmanyor.score_documents(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents closest to each benchmark item by shared words."""
+    return search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def filter_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove at each step of every order, per source."""
+    return filteraudit.audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without the lines that three or more documents hold."""
+    found = linededup.drop_shared_lines(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
