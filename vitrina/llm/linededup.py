@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from vitrina.llm.perfecthash import PerfectHash
 from vitrina.session import stored
 
-# Lines per shard of the index, and look-ups per task; each is a few megabytes.
-SHARD_LINES = 50_000
-PIECE_LINES = 100_000
+# Lines per shard of the index, and look-ups per task; each is well under a megabyte.
+SHARD_LINES = 10_000
+PIECE_LINES = 20_000
 
 _NO_ID = -(1 << 63)
 
