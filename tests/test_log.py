@@ -44,6 +44,14 @@ def test_line_parser_matches_file_scan(spark, scratch):
         '{"timestamp": 7},{"timestamp": 8}',
         '{"timestamp": 7} tail',
         '[{"timestamp": 7}] tail',
+        # Pieces of an array that was spread over lines, and text that is not JSON.
+        '{"timestamp": 7}]',
+        '{"timestamp": 7}] tail',
+        '[{"timestamp": 7}]]',
+        '{"timestamp": 7}], [{"timestamp": 7}',
+        '{"timestamp": 7}], "items": [{"timestamp": 7}',
+        "{'timestamp': 7}",
+        '{"timestamp": 7},',
     ]
     path = os.path.join(scratch, "log")
     os.makedirs(path)
@@ -53,5 +61,6 @@ def test_line_parser_matches_file_scan(spark, scratch):
     from_files = scan_raw(spark, path).collect()
     from_table = parse_log_lines(table).collect()
     assert bag(from_files) == bag(from_table)
-    assert len(from_table) == 12
-    assert sorted(r.line_no for r in corrupt_log_lines(table).collect()) == [4, 6, 13, 14, 15, 16]
+    assert len(from_table) == 19
+    assert sorted(r.line_no for r in corrupt_log_lines(table).collect()) == [4, 6, *range(13, 24)]
+    assert bag(parse_log_lines(table.where("line_no >= 13")).distinct().collect()) == [(None,) * 7]

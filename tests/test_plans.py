@@ -1,7 +1,13 @@
 """Physical-plan checks: Python only where HTML is parsed, map-side combining before
 shuffles, pruned and filtered scans."""
 
+import re
+
+from pyspark.sql import functions as F
+
+from vitrina.operators.catalog import _text_ranks, clean_catalog, sort_catalog
 from vitrina.plans import attributes, catalog, pages, products
+from vitrina.plans.tables import raw_listings
 
 
 def _plan(df):
@@ -35,3 +41,12 @@ def test_catalogue_sort_is_one_range_exchange(spark, sf001):
     plan = _plan(catalog.sorted_catalog(spark, sf001))
     assert plan.count("rangepartitioning") == 1
     assert "SinglePartition" not in plan
+
+
+def test_no_catalogue_sort_key_is_a_text(spark, sf001):
+    rows = clean_catalog(raw_listings(spark, sf001), strict=False).withColumn("_vitrina_row", F.monotonically_increasing_id())
+    keyed = _text_ranks(rows)
+    assert "description" not in keyed.columns and "name" not in keyed.columns
+    assert keyed.count() == rows.count()
+    plan = sort_catalog(clean_catalog(raw_listings(spark, sf001), strict=False))._jdf.queryExecution().optimizedPlan().toString()
+    assert re.findall(r"Sort \[(\w+?)#", plan) == ["_vitrina_position"]

@@ -4,6 +4,7 @@ after a restart without loss or duplicates."""
 import datetime
 import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from conftest import bag
@@ -14,7 +15,7 @@ from vitrina.operators.pages import extract_cards
 from vitrina.operators.runs import new_row_count
 from vitrina.sources.log import append_raw, scan_raw
 from vitrina.streaming.log_jobs import clean_incremental, stream_new_rows
-from vitrina.streaming.page_ingest import releasable, stream_ingest_pages
+from vitrina.streaming.page_ingest import PageGate, stream_ingest_pages
 
 T0 = datetime.datetime(2026, 5, 1, 12, 0, 0)
 
@@ -35,13 +36,74 @@ def _page(crawl, cat, page, kind, seconds):
     return (crawl, cat, page, f"u{cat}-{page}", 200 if html is not None else None, error, T0 + datetime.timedelta(seconds=seconds), html)
 
 
-def test_releasable_rules():
-    assert releasable({2: "ok"}, {2: "x"}, closed=False) == ([], [])
-    assert releasable({1: "ok", 3: "ok"}, {1: "a", 3: "c"}, closed=False) == ([1], [])
-    assert releasable({1: "ok", 3: "ok"}, {3: "c"}, closed=True) == ([3], [])
-    assert releasable({1: "ok", 2: "empty", 3: "ok"}, {3: "c"}, closed=False) == ([], [3])
-    assert releasable({1: "error", 2: "ok"}, {2: "b"}, closed=False) == ([], [2])
-    assert releasable({2: "ok"}, {2: "b"}, closed=True) == ([], [2])
+class _State(dict):
+    """State of one category in memory, which notes the pages whose entries are read or written."""
+
+    def __init__(self):
+        self.used = []
+
+    def _key(self, key):
+        self.used.append(key[0])
+        return key
+
+    def exists(self):
+        return bool(self)
+
+    def get(self):
+        return self["value"]
+
+    def update(self, value):
+        self["value"] = value
+
+    def containsKey(self, key):
+        return key in self
+
+    def getValue(self, key):
+        return self[self._key(key)]
+
+    def updateValue(self, key, value):
+        self[self._key(key)] = value
+
+    def removeKey(self, key):
+        del self[key]
+
+
+class _Handle:
+    def getValueState(self, name, *schemas):
+        return _State()
+
+    getMapState = getValueState
+
+
+def _gate(*arrivals):
+    """Records released by each arrival: a dict of outcomes by page, or None for the end marker."""
+    gate = PageGate()
+    gate.init(_Handle())
+    released = []
+    for pages in arrivals:
+        rows = [(None, None, None)] if pages is None else [(p, o, f"r{p}" if o == "ok" else None) for p, o in pages.items()]
+        frame = pd.DataFrame(rows, columns=["page", "outcome", "records"])
+        released.append([r for out in gate.handleInputRows(("c", 1), iter([frame]), None) for r in out["records"]])
+    return released, gate
+
+
+def test_pages_are_released_by_the_pagination_rule():
+    assert _gate({2: "ok"})[0] == [[]]
+    assert _gate({1: "ok", 3: "ok"})[0] == [["r1"]]
+    assert _gate({1: "ok"}, {3: "ok"}, None)[0] == [["r1"], [], ["r3"]]
+    assert _gate({1: "ok", 2: "empty", 3: "ok"}, None)[0] == [["r1"], []]
+    assert _gate({3: "ok"}, {2: "empty"}, {1: "ok"}, None)[0] == [[], [], ["r1"], []]
+    assert _gate({1: "error", 2: "ok"}, None)[0] == [[], []]
+    assert _gate({2: "ok"}, None)[0] == [[], []]
+    assert _gate({1: "ok"}, {1: "ok"})[0] == [["r1"], []]
+
+
+def test_a_new_page_leaves_the_waiting_ones_alone():
+    released, gate = _gate({1: "ok"}, {page: "ok" for page in range(3, 50)})
+    gate.waiting.used.clear()
+    frame = pd.DataFrame({"page": [60], "outcome": ["ok"], "records": ["r60"]})
+    assert list(gate.handleInputRows(("c", 1), iter([frame]), None)) == []
+    assert gate.waiting.used == [60]
 
 
 def test_page_stream_equals_batch_ingest(spark, scratch):

@@ -1,9 +1,8 @@
 """The clean catalogue: raw listing records to fourteen typed columns, sorted and indexed.
 
 Cleaning is one projection of built-in expressions (whole-stage code generated, no
-shuffle).  Sorting is one range-partitioned global sort.  The global row index is
-computed without funnelling rows through one task: each sorted partition numbers its
-own rows and adds the row count of all earlier partitions.
+shuffle).  Rows are ordered by short keys: names and descriptions are replaced by their ranks,
+so no sort, and no sample of its keys, holds long texts.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from vitrina.functions.attributes import (
 )
 from vitrina.functions.prices import final_price, parse_price, price_unparseable
 from vitrina.profile import DEFAULT_PROFILE, ShopProfile
-from vitrina.session import materialize, stored
+from vitrina.session import stored
 
 
 def clean_catalog(raw: DataFrame, profile: ShopProfile = DEFAULT_PROFILE, strict: bool = True) -> DataFrame:
@@ -97,20 +96,63 @@ def catalog_order(prefix: str = "") -> list[Column]:
     )
 
 
-_SEQ = "_vitrina_seq"
+_ROW, _POSITION = "_vitrina_row", "_vitrina_position"
+_GROUP = ["category", "price", "available"]
+_TEXTS = ["description", "name"]
 
 
-def _ordered(catalog: DataFrame) -> DataFrame:
-    # The trailing sequence number only separates rows equal in every column (those rows
-    # are interchangeable).  It lets range partitioning split a run of identical rows
-    # across partitions instead of sending all copies of a hot row to one task.
-    with_seq = catalog.withColumn(_SEQ, F.monotonically_increasing_id())
-    return with_seq.orderBy(*catalog_order(), F.col(_SEQ))
+def _text_ranks(rows: DataFrame) -> DataFrame:
+    """The rows' short sort keys, with ``text_rank`` in place of description and name.
+
+    Different texts are ranked among those of the same category, price and availability, which
+    come before them in the order.  Rows find their rank by the texts' SHA-256, so the texts are
+    sent once each and not once per row.
+    """
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*_TEXTS)), 256)).alias("digest")
+    by_text = Window.partitionBy(*_GROUP).orderBy(*[F.col(c).asc_nulls_first() for c in _TEXTS])
+    ranked = rows.select(*_GROUP, *_TEXTS).distinct().select(*_GROUP, digest, F.row_number().over(by_text).alias("text_rank"))
+    keyed = rows.withColumn("digest", digest).drop(*_TEXTS).alias("k")
+    same = F.col("k.digest") == F.col("r.digest")
+    for name in _GROUP:
+        same &= F.col(f"k.{name}").eqNullSafe(F.col(f"r.{name}"))
+    return keyed.join(ranked.alias("r"), same).select("k.*", "r.text_rank").drop("digest")
+
+
+def _positions(rows: DataFrame) -> DataFrame:
+    """The 0-based position of every row in the catalogue order, by the row's number.
+
+    Only short keys are sorted.  The row number comes last: it separates rows equal in every
+    column, which are interchangeable, so a run of identical rows is split over several tasks.
+    Each partition numbers its own rows and adds the count of all partitions before it.
+    """
+    rest = [c for c in schemas.CATALOG_COLUMNS if c not in (*_GROUP, *_TEXTS)]
+    order = [F.col("category").asc_nulls_first(), F.col("price").desc_nulls_last(), F.col("available").asc_nulls_first(), F.col("text_rank")]
+    ordered = _text_ranks(rows).orderBy(*order, *[F.col(c).asc_nulls_first() for c in rest], F.col(_ROW))
+    placed = stored(
+        ordered.select(_ROW, F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place")), "catalog-order"
+    )
+    counts = placed.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+    # One row per partition of the sort: a bounded table, so a window over all of it
+    # and a broadcast of the result are both safe.
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stored(counts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")), "catalog-offsets")
+    within = F.col("place") - F.shiftleft(F.col("part").cast("bigint"), 33)
+    return placed.join(F.broadcast(offsets), "part").select(_ROW, (F.col("offset") + within).alias(_POSITION))
+
+
+def index_catalog(catalog: DataFrame, index_name: str = "row_index") -> DataFrame:
+    """The catalogue with each row's gapless 0-based position in the global order.
+
+    The catalogue is computed once, into a table in the shared work folder.  Positions are
+    found from its short keys and joined to it; the rows come in no particular order.
+    """
+    rows = stored(catalog.withColumn(_ROW, F.monotonically_increasing_id()), "catalog")
+    return rows.join(_positions(rows), _ROW).select(F.col(_POSITION).alias(index_name), *catalog.columns)
 
 
 def sort_catalog(catalog: DataFrame) -> DataFrame:
-    """The catalogue in its global order (range exchange plus sort)."""
-    return _ordered(catalog).drop(_SEQ)
+    """The catalogue in its global order: sorted by position, so every task gets equal shares."""
+    return index_catalog(catalog, _POSITION).orderBy(_POSITION).drop(_POSITION)
 
 
 def preview_catalog(catalog: DataFrame, n: int = 20) -> DataFrame:
@@ -118,34 +160,6 @@ def preview_catalog(catalog: DataFrame, n: int = 20) -> DataFrame:
     return catalog.orderBy(*catalog_order()).limit(n)
 
 
-def index_catalog(catalog: DataFrame, index_name: str = "row_index") -> DataFrame:
-    """The sorted catalogue with a gapless 0-based ``row_index`` in global order.
-
-    The input is materialised first, so the sort's sampling pass does not recompute the
-    cleaning expressions.  Rows are then sorted once and tagged with their partition and
-    in-partition position, and materialised again so every later read sees the same
-    order.  Row counts per partition (one small row per partition) give each partition's
-    offset, which is broadcast back.  Both copies live in the shared work folder.
-    """
-    columns = list(catalog.columns)
-    ordered = _ordered(stored(catalog, "catalog")).drop(_SEQ)
-    tagged = materialize(
-        ordered.select(
-            *columns,
-            F.spark_partition_id().alias("_part"),
-            F.monotonically_increasing_id().alias("_mono"),
-        )
-    )
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    # One row per partition of the sort: a bounded table, so a window over all of it
-    # and a broadcast of the result are both safe.
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    local = F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    indexed = tagged.join(F.broadcast(offsets), on="_part", how="inner")
-    return indexed.select((F.col("_offset") + local).alias(index_name), *columns)
-
-
 def unparseable_prices(raw: DataFrame, profile: ShopProfile = DEFAULT_PROFILE) -> DataFrame:
     """Raw rows with at least one non-null price text that does not parse (quarantine)."""
     bad = price_unparseable(F.col("price"), profile.currency_pattern) | price_unparseable(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,14 +53,18 @@ def stamp_listing(parsed: DataFrame, profile: ShopProfile = DEFAULT_PROFILE) ->
 
 
 def kept_page_records(
-    parsed: DataFrame, profile: ShopProfile = DEFAULT_PROFILE, summary: DataFrame | None = None
+    parsed: DataFrame,
+    profile: ShopProfile = DEFAULT_PROFILE,
+    summary: DataFrame | None = None,
+    page_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Raw records of every card on the pages kept by the pagination rule, all crawls.
 
     Pages classed error or empty contribute nothing; a non-200 page with usable cards
     stays.  Each page is joined to the one-row-per-category summary (page-1 outcome and
     first empty page) and its cards are exploded only once the page is known to be kept.
-    A summary computed earlier (``category_summary``) can be passed in to reuse it.
+    A summary computed earlier (``category_summary``) can be passed in to reuse it.  Columns of
+    the page key named in ``page_columns`` come first.
     """
     paged = with_outcomes(parsed)
     if summary is None:
@@ -67,9 +73,8 @@ def kept_page_records(
     kept = joined.where(
         is_kept(F.col("page"), F.col("outcome"), F.col("first_page_outcome"), F.col("first_empty_page"))
     )
-    exploded = kept.select("fetched_at", F.explode("cards").alias("card"))
-    return exploded.select(*_records(exploded, profile))
-
+    exploded = kept.select(*page_columns, "fetched_at", F.explode("cards").alias("card"))
+    return exploded.select(*page_columns, *_records(exploded, profile))
 
 
 def ingest_listings(pages: DataFrame, profile: ShopProfile = DEFAULT_PROFILE) -> DataFrame:

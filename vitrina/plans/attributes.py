@@ -157,17 +157,17 @@ def rows_since_mid_2026(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) stating the same results over the same tables.
 # RE2's \s lacks the vertical tab that Java's \s has, so blanks are spelled out.
 _BLANK = r"[\t\n\x0B\f\r ]"
-_SQL_SANITIZED = "translate(description, '\",', '  ')"
+SQL_SANITIZED = "translate(description, '\",', '  ')"
 _SQL_CAPACITY = r"((?:\d+\.)?\d+)" + _BLANK + r"?(ГБ|ТБ)"
-_SQL_SOCKET = "сокет(?:" + _BLANK + "(?:Intel|AMD))?" + _BLANK + r"([\d\w]+)"
-_SQL_MEMORY = r"G?DDR\dX?|HBM\d?\w?"
-_SQL_CATEGORY = "^(Оперативная память|Процессор|SSD|Материнская плата|Видеокарта)"
-_SQL_VALUE = f"TRY_CAST(NULLIF(regexp_extract(d, '{_SQL_CAPACITY}', 1), '') AS FLOAT)"
-_SQL_UNIT = f"regexp_extract(d, '{_SQL_CAPACITY}', 2)"
-_SQL_GB = "CASE WHEN unit = 'ТБ' THEN round(CAST(value AS DOUBLE) * 1024) ELSE CAST(value AS DOUBLE) END"
+SQL_SOCKET = "сокет(?:" + _BLANK + "(?:Intel|AMD))?" + _BLANK + r"([\d\w]+)"
+SQL_MEMORY = r"G?DDR\dX?|HBM\d?\w?"
+SQL_CATEGORY = "^(Оперативная память|Процессор|SSD|Материнская плата|Видеокарта)"
+SQL_VALUE = f"TRY_CAST(NULLIF(regexp_extract(d, '{_SQL_CAPACITY}', 1), '') AS FLOAT)"
+SQL_UNIT = f"regexp_extract(d, '{_SQL_CAPACITY}', 2)"
+SQL_GB = "CASE WHEN unit = 'ТБ' THEN round(CAST(value AS DOUBLE) * 1024) ELSE CAST(value AS DOUBLE) END"
 _SQL_RESIDUAL = (
-    f"regexp_replace(regexp_replace(regexp_replace(d, '{_SQL_SOCKET}', '', 'g'), "
-    f"'{_SQL_CAPACITY}', '', 'g'), '{_SQL_MEMORY}', '', 'g')"
+    f"regexp_replace(regexp_replace(regexp_replace(d, '{SQL_SOCKET}', '', 'g'), "
+    f"'{_SQL_CAPACITY}', '', 'g'), '{SQL_MEMORY}', '', 'g')"
 )
 # Price text to float: delete 'руб' plus one non-line-break character, then ASCII blanks,
 # then accept only a plain decimal number.
@@ -177,30 +177,30 @@ PRICE_SQL_TEMPLATE = (
     "THEN CAST(" + _SQL_REST + " AS FLOAT) END"
 )
 
-SANITIZED_DESCRIPTIONS_SQL = f"SELECT description AS raw_description, {_SQL_SANITIZED} AS description FROM raw_listings"
+SANITIZED_DESCRIPTIONS_SQL = f"SELECT description AS raw_description, {SQL_SANITIZED} AS description FROM raw_listings"
 MEMORY_TYPES_SQL = (
-    f"SELECT d AS description, regexp_extract(d, '{_SQL_MEMORY}', 0) AS memory_type "
-    f"FROM (SELECT {_SQL_SANITIZED} AS d FROM raw_listings)"
+    f"SELECT d AS description, regexp_extract(d, '{SQL_MEMORY}', 0) AS memory_type "
+    f"FROM (SELECT {SQL_SANITIZED} AS d FROM raw_listings)"
 )
-CAPACITY_VALUES_SQL = f"SELECT d AS description, {_SQL_VALUE} AS value FROM (SELECT {_SQL_SANITIZED} AS d FROM raw_listings)"
-CAPACITY_UNITS_SQL = f"SELECT d AS description, {_SQL_UNIT} AS unit FROM (SELECT {_SQL_SANITIZED} AS d FROM raw_listings)"
+CAPACITY_VALUES_SQL = f"SELECT d AS description, {SQL_VALUE} AS value FROM (SELECT {SQL_SANITIZED} AS d FROM raw_listings)"
+CAPACITY_UNITS_SQL = f"SELECT d AS description, {SQL_UNIT} AS unit FROM (SELECT {SQL_SANITIZED} AS d FROM raw_listings)"
 CAPACITIES_GB_SQL = (
-    f"SELECT value, unit, {_SQL_GB} AS capacity_gb FROM "
-    f"(SELECT {_SQL_VALUE} AS value, {_SQL_UNIT} AS unit FROM (SELECT {_SQL_SANITIZED} AS d FROM raw_listings))"
+    f"SELECT value, unit, {SQL_GB} AS capacity_gb FROM "
+    f"(SELECT {SQL_VALUE} AS value, {SQL_UNIT} AS unit FROM (SELECT {SQL_SANITIZED} AS d FROM raw_listings))"
 )
 SOCKETS_SQL = (
-    f"SELECT d AS description, regexp_extract(d, '{_SQL_SOCKET}', 1) AS socket "
-    f"FROM (SELECT {_SQL_SANITIZED} AS d FROM raw_listings)"
+    f"SELECT d AS description, regexp_extract(d, '{SQL_SOCKET}', 1) AS socket "
+    f"FROM (SELECT {SQL_SANITIZED} AS d FROM raw_listings)"
 )
 RESIDUAL_DESCRIPTIONS_SQL = (
     f"SELECT raw_description, {_SQL_RESIDUAL} AS description "
-    f"FROM (SELECT description AS raw_description, {_SQL_SANITIZED} AS d FROM raw_listings)"
+    f"FROM (SELECT description AS raw_description, {SQL_SANITIZED} AS d FROM raw_listings)"
 )
 CATALOG_ATTRIBUTES_SQL = (
-    f"SELECT raw_description, memory_type, value, unit, {_SQL_GB} AS capacity_gb, socket, residual FROM ("
-    f"SELECT raw_description, regexp_extract(d, '{_SQL_MEMORY}', 0) AS memory_type, {_SQL_VALUE} AS value, "
-    f"{_SQL_UNIT} AS unit, regexp_extract(d, '{_SQL_SOCKET}', 1) AS socket, {_SQL_RESIDUAL} AS residual "
-    f"FROM (SELECT description AS raw_description, {_SQL_SANITIZED} AS d FROM raw_listings))"
+    f"SELECT raw_description, memory_type, value, unit, {SQL_GB} AS capacity_gb, socket, residual FROM ("
+    f"SELECT raw_description, regexp_extract(d, '{SQL_MEMORY}', 0) AS memory_type, {SQL_VALUE} AS value, "
+    f"{SQL_UNIT} AS unit, regexp_extract(d, '{SQL_SOCKET}', 1) AS socket, {_SQL_RESIDUAL} AS residual "
+    f"FROM (SELECT description AS raw_description, {SQL_SANITIZED} AS d FROM raw_listings))"
 )
 PARSED_PRICES_SQL = (
     "SELECT price AS price_text, price_with_off AS sale_text, "
@@ -216,19 +216,19 @@ FINAL_PRICES_SQL = (
     + PRICE_SQL_TEMPLATE.format(c="price_with_off")
     + " AS price_with_off FROM raw_listings)"
 )
-CATEGORIES_SQL = f"SELECT name AS raw_name, regexp_extract(name, '{_SQL_CATEGORY}', 0) AS category FROM raw_listings"
-STRIPPED_NAMES_SQL = f"SELECT name AS raw_name, regexp_replace(name, '{_SQL_CATEGORY}', '') AS name FROM raw_listings"
+CATEGORIES_SQL = f"SELECT name AS raw_name, regexp_extract(name, '{SQL_CATEGORY}', 0) AS category FROM raw_listings"
+STRIPPED_NAMES_SQL = f"SELECT name AS raw_name, regexp_replace(name, '{SQL_CATEGORY}', '') AS name FROM raw_listings"
 ROWS_SINCE_MID_2026_SQL = f"SELECT * FROM raw_listings WHERE timestamp >= {SINCE_MID_2026}"
 
 # The fourteen catalogue columns of any view ``src`` with the seven record fields.
 CLEAN_CATALOG_SQL_TEMPLATE = (
-    "SELECT available, " + _SQL_RESIDUAL + " AS description, regexp_replace(name, '" + _SQL_CATEGORY + "', '') AS name, "
+    "SELECT available, " + _SQL_RESIDUAL + " AS description, regexp_replace(name, '" + SQL_CATEGORY + "', '') AS name, "
     "price, price_with_off, source, timestamp, coalesce(price_with_off, price) AS price_final, "
-    "regexp_extract(name, '" + _SQL_CATEGORY + "', 0) AS category, "
-    "regexp_extract(d, '" + _SQL_MEMORY + "', 0) AS memory_type, value, unit, " + _SQL_GB + " AS capacity_gb, "
-    "regexp_extract(d, '" + _SQL_SOCKET + "', 1) AS socket FROM ("
-    "SELECT *, " + _SQL_VALUE + " AS value, " + _SQL_UNIT + " AS unit FROM ("
-    "SELECT available, " + _SQL_SANITIZED + " AS d, name, "
+    "regexp_extract(name, '" + SQL_CATEGORY + "', 0) AS category, "
+    "regexp_extract(d, '" + SQL_MEMORY + "', 0) AS memory_type, value, unit, " + SQL_GB + " AS capacity_gb, "
+    "regexp_extract(d, '" + SQL_SOCKET + "', 1) AS socket FROM ("
+    "SELECT *, " + SQL_VALUE + " AS value, " + SQL_UNIT + " AS unit FROM ("
+    "SELECT available, " + SQL_SANITIZED + " AS d, name, "
     + PRICE_SQL_TEMPLATE.format(c="price") + " AS price, " + PRICE_SQL_TEMPLATE.format(c="price_with_off") + " AS price_with_off, "
     "source, timestamp FROM {src}))"
 )

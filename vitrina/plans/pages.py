@@ -18,6 +18,7 @@ from vitrina.functions.cards import (
     card_sale_price,
 )
 from vitrina.operators import pages as pg
+from vitrina.operators import crawl_changes as changes
 from vitrina.operators.catalog import clean_catalog, sort_catalog
 from vitrina.operators.listings import kept_page_records, stamp_listing
 from vitrina.plans.tables import fetched_pages, shop_categories
@@ -128,7 +129,7 @@ def ingest_listings(spark: SparkSession, tables_dir: str, failed_dir: str | None
 def ingest_and_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From fetched pages straight to the sorted clean catalogue (lenient prices)."""
     records = kept_page_records(_parsed_once(spark, tables_dir))
-    return sort_catalog(stored(clean_catalog(records, strict=False), "catalog"))
+    return sort_catalog(clean_catalog(records, strict=False))
 
 
 def crawl_coverage(spark: SparkSession, tables_dir: str, max_pages: int = 10) -> DataFrame:
@@ -136,6 +137,19 @@ def crawl_coverage(spark: SparkSession, tables_dir: str, max_pages: int = 10) ->
     return pg.crawl_coverage(_outcomes_once(spark, tables_dir), shop_categories(spark, tables_dir), max_pages)
 
 
+def crawl_changes(spark: SparkSession, tables_dir: str, incomplete_dir: str | None = None) -> DataFrame:
+    """Per complete crawl of a category, the products that are new, gone or changed since the one before.
+
+    Crawls of categories that were left out because they are not complete are written as Parquet
+    to ``incomplete_dir``, with the number of pages missing.
+    """
+    parsed = _parsed_once(spark, tables_dir)
+    found = stored(changes.crawl_completeness(parsed), "crawl-completeness")
+    left_out = found.where("not complete").drop("complete")
+    left_out.write.mode("overwrite").parquet(incomplete_dir or work_path(spark, "incomplete-crawls"))
+    return changes.crawl_changes(parsed, found)
+
+
 def scanned_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored pages with category and page number taken from each URL."""
     return pages_with_url_keys(fetched_pages(spark, tables_dir))

@@ -38,8 +38,8 @@ def csv_frame(indexed: DataFrame, index_name: str = "row_index") -> DataFrame:
 
 
 def export_catalog_csv(indexed: DataFrame, path: str, index_name: str = "row_index") -> None:
-    """Overwrite ``path`` with the CSV export of an indexed, sorted catalogue."""
-    csv_frame(indexed, index_name).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Overwrite ``path`` with the CSV export of an indexed catalogue, in index order."""
+    csv_frame(indexed.orderBy(index_name), index_name).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_catalog_csv(spark, path: str, schema) -> DataFrame:

@@ -9,14 +9,15 @@ never silently lost from counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from vitrina import schemas
 
 # Lines of white space only, in any script, are no records.
 _BLANK = r"(?U)^\s*\z"
+_STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def append_raw(records: DataFrame, path: str) -> None:
@@ -40,11 +41,18 @@ def scan_raw(spark: SparkSession, path: str) -> DataFrame:
 
 def _parsed_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     line = F.col(column)
-    # As the only element of an array, text after a first value makes the whole line unreadable.
-    wrapped = F.concat(F.lit("["), line, F.lit("]"))
-    one = F.from_json(wrapped, ArrayType(schemas.RAW), {"mode": "PERMISSIVE"})
-    several = F.from_json(wrapped, ArrayType(ArrayType(schemas.RAW)), {"mode": "PERMISSIVE"})
-    records = F.when(line.rlike(r"(?U)^\s*\["), F.when(F.size(several) == 1, several[0])).otherwise(F.when(F.size(one) == 1, one))
+    # The line stands as the only element of two arrays, with a field after them.  If it holds
+    # more than one value there are more elements, and if its brackets don't match, the reader
+    # does not get to the last field.
+    wrapped = F.concat(F.lit('{"line":[['), line, F.lit(']],"end_of_line":true}'))
+
+    def read(kind: DataType) -> Column:
+        schema = StructType().add("line", ArrayType(ArrayType(kind))).add("end_of_line", "boolean")
+        found = F.from_json(wrapped, schema, _STRICT_JSON)
+        values = F.get(found["line"], 0)
+        return F.when(found["end_of_line"] & (F.size(found["line"]) == 1) & (F.size(values) == 1), values)
+
+    records = F.when(line.rlike(r"(?U)^\s*\["), F.get(read(ArrayType(schemas.RAW)), 0)).otherwise(read(schemas.RAW))
     readable = ~F.exists(records, lambda r: r.isNull())
     return lines.where(~line.rlike(_BLANK)).withColumn("_records", F.when(readable, records))
 
@@ -57,6 +65,12 @@ def parse_log_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     return exploded.select(*[F.col("r")[name].alias(name) for name in schemas.RAW_COLUMNS])
 
 
+def placed_records(lines: DataFrame) -> DataFrame:
+    """Records of a table of log lines with their file, line number and position in the line."""
+    exploded = _parsed_lines(lines).select("log_file", "line_no", F.posexplode("_records").alias("position", "r"))
+    return exploded.select("log_file", "line_no", "position", *[F.col("r")[name].alias(name) for name in schemas.RAW_COLUMNS])
+
+
 def corrupt_log_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     """Lines that are neither blank nor a JSON object or array of objects."""
     parsed = _parsed_lines(lines, column)

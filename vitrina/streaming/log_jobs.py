@@ -24,6 +24,20 @@ def log_stream(spark: SparkSession, log_dir: str, max_files_per_trigger: int | N
     return parse_log_lines(reader.text(log_dir), "value")
 
 
+def run_stream(rows: DataFrame, take_in, checkpoint: str, available_now: bool = True):
+    """Hand every micro-batch of a stream to ``take_in(batch, batch_id)``.
+
+    With ``available_now`` the call takes in everything that has arrived and returns; otherwise
+    it returns the running query.
+    """
+    writer = rows.writeStream.foreachBatch(take_in).option("checkpointLocation", checkpoint)
+    if not available_now:
+        return writer.start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
+
+
 def clean_incremental(
     spark: SparkSession,
     log_dir: str,

@@ -11,27 +11,27 @@ a null page number, written once no further page of them will come.  A missing p
 then counts as an error page, and the waiting pages are released.  No elapsed time closes a
 group, so pages may arrive hours late.
 
-The state of each group is one small row: page outcomes seen so far and the records of
-pages not yet released, so the work per group is bounded by its pages, never by the log.
+The state holds one entry per page: its outcome and, while it waits, its records.  A new page
+adds its own entry and reads those that it releases; the other waiting ones are not touched.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from vitrina import schemas
 from vitrina.functions.cards import card_available, card_description, card_name, card_price, card_sale_price
-from vitrina.operators.pages import extract_cards, with_outcomes
 from vitrina.functions.timing import epoch_second
+from vitrina.operators.pages import extract_cards, with_outcomes
 from vitrina.profile import DEFAULT_PROFILE, ShopProfile
 
-STATE_SCHEMA = "outcomes string, pending string, released string"
-OUTPUT_SCHEMA = schemas.RAW
+# The state store that keeps every entry of a map by itself.
+_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _page_records(parsed: DataFrame, profile: ShopProfile) -> DataFrame:
@@ -53,73 +53,66 @@ def _page_records(parsed: DataFrame, profile: ShopProfile) -> DataFrame:
     return paged.select("crawl_id", "category_id", "page", "outcome", records.alias("records"))
 
 
-def releasable(outcomes: dict[int, str], pending: dict[int, str], closed: bool) -> tuple[list[int], list[int]]:
-    """Pages to release now and pages that can never be kept.
+class PageGate(StatefulProcessor):
+    """Lets the pages of a category through once the pagination rule keeps them.
 
-    ``outcomes`` maps page number to outcome for every page seen; ``pending`` holds the ok
-    pages not yet released.  When ``closed``, absent page numbers count as error pages.
+    ``progress`` has the pages settled so far: ``through`` is the last page up to which all have
+    arrived, and ``first_empty`` the lowest empty one (0 if none was seen).
     """
-    first = outcomes.get(1)
-    if first is None:
-        return [], (list(pending) if closed else [])
-    if first != "ok":
-        return [], list(pending)
-    empties = [p for p, o in outcomes.items() if o == "empty"]
-    first_empty = min(empties) if empties else None
-    release, drop = [], []
-    for page in sorted(pending):
-        if first_empty is not None and page > first_empty:
-            drop.append(page)
-        elif closed or all(q in outcomes for q in range(1, page)):
-            release.append(page)
-    return release, drop
-
-
-def _make_step():
-    columns = [f.name for f in OUTPUT_SCHEMA.fields]
-
-    def step(key, batches, state):
-        if state.exists:
-            outcomes_json, pending_json, released_json = state.get
-            outcomes = {int(k): v for k, v in json.loads(outcomes_json).items()}
-            pending = {int(k): v for k, v in json.loads(pending_json).items()}
-            released = set(json.loads(released_json))
-        else:
-            outcomes, pending, released = {}, {}, set()
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.progress = handle.getValueState("progress", "through int, first_empty int")
+        self.outcomes = handle.getMapState("outcomes", "page int", "outcome string")
+        self.waiting = handle.getMapState("waiting", "page int", "records string")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timer_values) -> Iterator[pd.DataFrame]:
+        through, first_empty = self.progress.get() if self.progress.exists() else (0, 0)
         closed = False
-        for pdf in batches:
-            for page, outcome, records in zip(pdf["page"], pdf["outcome"], pdf["records"]):
+        for frame in rows:
+            for page, outcome, records in zip(frame["page"], frame["outcome"], frame["records"]):
                 if pd.isna(page):
                     closed = True
                     continue
                 page = int(page)
-                outcomes[page] = outcome
-                if outcome == "ok" and page not in released:
-                    pending[page] = records
-        release, drop = releasable(outcomes, pending, closed)
-        rows = []
-        for page in release:
-            rows.extend(json.loads(pending.pop(page)))
-            released.add(page)
-        for page in drop:
-            pending.pop(page, None)
+                if self.outcomes.containsKey((page,)):
+                    continue
+                self.outcomes.updateValue((page,), (outcome,))
+                if outcome == "ok" and not 0 < first_empty < page:
+                    self.waiting.updateValue((page,), (records,))
+                elif outcome == "empty":
+                    first_empty = min(page, first_empty or page)
+
+        released = []
+        while self.outcomes.containsKey((through + 1,)):
+            through += 1
+            released += self._taken(through, first_empty)
         if closed:
-            state.remove()
+            # What still waits stands after a gap.
+            rest = sorted(page for (page,) in self.waiting.keys()) if self.waiting.exists() else []
+            for page in rest:
+                released += self._taken(page, first_empty)
+            for state in (self.progress, self.outcomes, self.waiting):
+                state.clear()
         else:
-            state.update(
-                (
-                    json.dumps({str(k): v for k, v in outcomes.items()}),
-                    json.dumps({str(k): v for k, v in pending.items()}),
-                    json.dumps(sorted(released)),
-                )
-            )
-        if rows:
-            yield pd.DataFrame(rows, columns=columns)
+            self.progress.update((through, first_empty))
+        if released:
+            yield pd.DataFrame({"records": released})
+
+    def _taken(self, page: int, first_empty: int) -> list[str]:
+        """Take a page out of the waiting ones; its records if the rule keeps it."""
+        if not self.waiting.containsKey((page,)):
+            return []
+        (records,) = self.waiting.getValue((page,))
+        self.waiting.removeKey((page,))
+        first_is_ok = self.outcomes.containsKey((1,)) and self.outcomes.getValue((1,))[0] == "ok"
+        return [records] if first_is_ok and not 0 < first_empty < page else []
 
-    return step
+    def close(self) -> None:
+        pass
 
 
-def _ship_state_function() -> None:
+def _ship_processor() -> None:
+    """Send this module to Python workers by value, so workers need not import vitrina."""
     from pyspark import cloudpickle
 
     import vitrina.streaming.page_ingest as module
@@ -127,20 +120,18 @@ def _ship_state_function() -> None:
     cloudpickle.register_pickle_by_value(module)
 
 
-def ingest_page_stream(
-    pages: DataFrame, profile: ShopProfile = DEFAULT_PROFILE
-) -> DataFrame:
-    """Raw records of kept pages from a stream of fetched pages (append output)."""
-    _ship_state_function()
-    parsed = extract_cards(pages, profile)
-    per_page = _page_records(parsed, profile)
-    return per_page.groupBy("crawl_id", "category_id").applyInPandasWithState(
-        _make_step(),
-        OUTPUT_SCHEMA,
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
+def ingest_page_stream(pages: DataFrame, profile: ShopProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Raw records of kept pages from a stream of fetched pages (append output).
+
+    The stream's session must use the RocksDB state store.
+    """
+    _ship_processor()
+    per_page = _page_records(extract_cards(pages, profile), profile)
+    kept = per_page.groupBy("crawl_id", "category_id").transformWithStateInPandas(
+        PageGate(), "records string", outputMode="Append", timeMode="None"
     )
+    records = F.from_json("records", f"array<{schemas.RAW.simpleString()}>")
+    return kept.select(F.inline(records))
 
 
 def stream_ingest_pages(
@@ -153,9 +144,15 @@ def stream_ingest_pages(
 ):
     """Ingest the Parquet page files arriving in ``pages_dir`` into a Parquet record table.
 
-    End markers arrive in the same folder, as rows with a null page number.
+    End markers arrive in the same folder, as rows with a null page number.  The query runs in a
+    session of its own, which uses the state store that it needs.
     """
-    pages = spark.readStream.schema(schemas.PAGES).option("recursiveFileLookup", "true").parquet(pages_dir)
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.sql.") and own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    own.conf.set("spark.sql.streaming.stateStore.providerClass", _STATE_STORE)
+    pages = own.readStream.schema(schemas.PAGES).option("recursiveFileLookup", "true").parquet(pages_dir)
     writer = (
         ingest_page_stream(pages, profile)
         .writeStream.format("parquet")
