@@ -25,7 +25,7 @@ from vitrina.operators.pages import (
 )
 from vitrina.functions.timing import epoch_second
 from vitrina.profile import DEFAULT_PROFILE, ShopProfile
-from vitrina.session import materialize
+from vitrina.session import stored
 
 
 def _records(cards: DataFrame, profile: ShopProfile) -> list:
@@ -80,7 +80,7 @@ def kept_page_records(
 def ingest_listings(pages: DataFrame, profile: ShopProfile = DEFAULT_PROFILE) -> DataFrame:
     """Raw records of every card on kept pages, from a DataFrame of fetched pages.
 
-    The pages are parsed once and materialised in the checkpoint folder, since the
-    pagination summary and the records both read them.
+    The pages are parsed once and stored in the shared work folder, since the pagination
+    summary and the records both read them.
     """
-    return kept_page_records(materialize(extract_cards(pages, profile)), profile)
+    return kept_page_records(stored(with_outcomes(extract_cards(pages, profile)), "parsed-pages"), profile)

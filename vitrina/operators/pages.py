@@ -77,8 +77,11 @@ def with_outcomes(parsed: DataFrame) -> DataFrame:
     """Add ``outcome`` ('ok', 'empty', 'error'), ``card_count`` and ``non_200``.
 
     Status never changes the outcome: a 500 page with complete cards is ok, a 503 page
-    without cards is empty.  Map-only; no shuffle.
+    without cards is empty.  Map-only; no shuffle.  Pages that have an outcome keep it, so stored
+    ones are classed without reading their cards again.
     """
+    if "outcome" in parsed.columns:
+        return parsed
     failed = F.col("fetch_error").isNotNull() | F.col("cards").isNull() | F.col("parse_error").isNotNull()
     incomplete = F.exists("cards", lambda c: ~card_is_complete(c))
     outcome = (

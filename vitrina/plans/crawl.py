@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from vitrina import schemas
 from vitrina.operators.catalog import clean_catalog, index_catalog, unparseable_prices
 from vitrina.operators.listings import kept_page_records
-from vitrina.operators.pages import category_summary, extract_cards, failed_from_summary, page_outcomes
+from vitrina.operators.pages import category_summary, extract_cards, failed_from_summary, page_outcomes, with_outcomes
 from vitrina.operators.runs import run_report
 from vitrina.profile import DEFAULT_PROFILE, ShopProfile
-from vitrina.session import materialize, work_path
+from vitrina.session import stored, work_path
 from vitrina.sources.export import export_catalog_csv
 from vitrina.sources.log import append_raw, scan_raw
 
@@ -28,7 +28,7 @@ def crawl_to_catalog(
 ) -> DataFrame:
     """Run one crawl end to end and return the exported, indexed catalogue.
 
-    1. Parse the fetched pages once (materialised in the checkpoint folder), apply the
+    1. Parse the fetched pages once (stored in the shared work folder), apply the
        failed-page and pagination rules and append the records to the JSON-lines log
        folder ``log_dir``.  Categories whose first page gave nothing go to
        ``out_dir/failed_categories`` when ``categories_path`` names the category table.
@@ -41,9 +41,9 @@ def crawl_to_catalog(
     Re-running on the same pages appends their records again, as an append-only log does.
     """
     pages = spark.read.schema(schemas.PAGES).parquet(pages_path)
-    parsed = materialize(extract_cards(pages, profile))
+    parsed = stored(with_outcomes(extract_cards(pages, profile)), "parsed-pages")
     # One small row per crawl and category, shared by the failure report and the records.
-    summary = materialize(category_summary(page_outcomes(parsed)))
+    summary = stored(category_summary(page_outcomes(parsed)), "category-summary")
     if categories_path:
         categories = spark.read.schema(schemas.CATEGORIES).parquet(categories_path)
         failed_from_summary(summary, categories).write.mode("overwrite").parquet(f"{out_dir}/failed_categories")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrina.operators import offers, prices
+from vitrina.operators import descriptions, forecast, offers, prices
 from vitrina.plans.attributes import (
     PRICE_SQL_TEMPLATE,
     SQL_CATEGORY,
@@ -43,6 +43,16 @@ def best_value_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offers.best_value_parts(raw_listings(spark, tables_dir))
 
 
+def price_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every product's price over the next 30 days, with a test on the last 30."""
+    return forecast.price_forecast(raw_listings(spark, tables_dir))
+
+
+def discover_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The kinds of specification in each category's descriptions."""
+    return descriptions.discover_attributes(raw_listings(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) for these jobs.
 _PRICED = (
     "SELECT name, timestamp, available, description, sale, coalesce(sale, list) AS price_final, "
@@ -107,3 +117,12 @@ BEST_VALUE_PARTS_SQL = (
     "AND r.memory_type = o.memory_type AND r.capacity_gb >= o.capacity_gb AND r.price_final <= o.price_final "
     "AND (r.capacity_gb > o.capacity_gb OR r.price_final < o.price_final))"
 )
+# Decimal commas are set aside while the text is split at the others.
+_SET_ASIDE = r"regexp_replace({}, '([0-9]),([0-9])', '\1' || chr(1) || '\2', 'g')"
+DISCOVER_ATTRIBUTES_SQL = (
+    r"WITH texts AS (SELECT DISTINCT name, regexp_replace(lower(description), '[\t-\r\x1c-\x1f\x{85}\p{Z}]+', ' ', 'g') AS d "
+    "FROM raw_listings WHERE name IS NOT NULL AND description IS NOT NULL), "
+    f"pieces AS (SELECT name, trim(replace(unnest(string_split({_SET_ASIDE.format(_SET_ASIDE.format('d'))}, ',')), chr(1), ','), ' ') AS piece FROM texts) "
+    f"SELECT regexp_extract(name, '{SQL_CATEGORY}', 0) AS category, regexp_replace(piece, '[0-9]+([.,][0-9]+)?', '#', 'g') AS pattern, "
+    "count(DISTINCT name) AS products, count(DISTINCT piece) AS variants FROM pieces WHERE piece <> '' GROUP BY ALL"
+)

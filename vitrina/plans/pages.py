@@ -1,7 +1,7 @@
 """Page jobs: card extraction, card fields, page outcomes, pagination and ingest.
 
 Jobs that look at pages more than once parse them once: the parsed pages (cards without
-HTML) are materialised in the shared checkpoint folder and every branch reads them.
+HTML) are stored in the shared work folder, and each branch reads the columns that it needs.
 """
 
 from __future__ import annotations
@@ -18,11 +18,12 @@ from vitrina.functions.cards import (
     card_sale_price,
 )
 from vitrina.operators import pages as pg
+from vitrina.operators import shop_categories as sc
 from vitrina.operators import crawl_changes as changes
 from vitrina.operators.catalog import clean_catalog, sort_catalog
 from vitrina.operators.listings import kept_page_records, stamp_listing
-from vitrina.plans.tables import fetched_pages, shop_categories
-from vitrina.session import materialize, stored, work_path
+from vitrina.plans.tables import fetched_pages, raw_listings, shop_categories
+from vitrina.session import stored, work_path
 from vitrina.sources.pages import page_frontier, pages_with_url_keys
 
 CARD_KEY = pg.PAGE_KEY + ["position"]
@@ -34,7 +35,7 @@ def parsed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _parsed_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return materialize(parsed_pages(spark, tables_dir))
+    return stored(pg.with_outcomes(parsed_pages(spark, tables_dir)), "parsed-pages")
 
 
 def cards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def page_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _outcomes_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page outcomes (one small row per page), materialised so the per-category summary
     and the join back to pages do not parse the HTML twice."""
-    return materialize(pg.page_outcomes(parsed_pages(spark, tables_dir)))
+    return stored(pg.page_outcomes(parsed_pages(spark, tables_dir)), "page-outcomes")
 
 
 def kept_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +121,7 @@ def ingest_listings(spark: SparkSession, tables_dir: str, failed_dir: str | None
     """
     parsed = _parsed_once(spark, tables_dir)
     # One small row per crawl and category, shared by the failure report and the records.
-    summary = materialize(pg.category_summary(pg.page_outcomes(parsed)))
+    summary = stored(pg.category_summary(pg.page_outcomes(parsed)), "category-summary")
     failed = pg.failed_from_summary(summary, shop_categories(spark, tables_dir))
     failed.write.mode("overwrite").parquet(failed_dir or work_path(spark, "failed-categories"))
     return kept_page_records(parsed, summary=summary)
@@ -150,6 +151,18 @@ def crawl_changes(spark: SparkSession, tables_dir: str, incomplete_dir: str | No
     return changes.crawl_changes(parsed, found)
 
 
+def assigned_categories(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
+    """The shop category of every logged product, learned from the cards on kept pages.
+
+    The accuracy on held-out products is written as Parquet to ``report_dir``.
+    """
+    cards = kept_page_records(_parsed_once(spark, tables_dir), page_columns=["category_id"]).select("name", "category_id")
+    assigned = sc.assign_shop_category(raw_listings(spark, tables_dir), sc.listed_categories(cards))
+    assigned = stored(assigned, "assigned-categories")
+    sc.assignment_accuracy(assigned).write.mode("overwrite").parquet(report_dir or work_path(spark, "assignment-accuracy"))
+    return assigned
+
+
 def scanned_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored pages with category and page number taken from each URL."""
     return pages_with_url_keys(fetched_pages(spark, tables_dir))

@@ -8,20 +8,26 @@ from vitrina.operators import products as pr
 from vitrina.operators.catalog import clean_catalog
 from vitrina.plans.attributes import CLEAN_CATALOG_SQL_TEMPLATE
 from vitrina.plans.tables import raw_listings
+from vitrina.session import stored
 
 
 def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_catalog(raw_listings(spark, tables_dir), strict=False)
 
 
+def _cleaned_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogue for jobs that read it twice: first a few columns, then the rows they point to."""
+    return stored(_catalog(spark, tables_dir), "catalog")
+
+
 def current_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest observation of every product, with observation count and first/last seen."""
-    return pr.current_catalog(_catalog(spark, tables_dir))
+    return pr.current_catalog(_cleaned_once(spark, tables_dir))
 
 
 def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily price range, last price and day-over-day change of every product."""
-    return pr.price_history(_catalog(spark, tables_dir))
+    return pr.price_history(_cleaned_once(spark, tables_dir))
 
 
 def category_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
