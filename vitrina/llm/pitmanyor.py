@@ -26,6 +26,8 @@ from vitrina.llm.wordarrays import hash_text, mix, words_of
 from vitrina.session import stored
 
 _BUCKET_BYTES = 3_000_000
+# A block's words, pairs and rounds take many numbers per token, so blocks are smaller than elsewhere.
+_BLOCK_BYTES = 4_000_000
 # A blank cannot be part of a word, so these are no word's hashes.
 _START, _END = (np.uint64(hash_text(f" {name}")) for name in ("start", "end"))
 _PAIRS = "block long, known binary, context binary, word binary, customers binary"
@@ -94,7 +96,7 @@ def score_documents(
     train_tokens, base_score, score and perplexity (per token, of ``score``).  A null or
     empty text has its end only; repeated rows count repeatedly; an empty table gives no rows.
     """
-    blocks = text_blocks(docs, id_col, text_col)
+    blocks = text_blocks(docs, id_col, text_col, _BLOCK_BYTES)
     buckets = text_bytes(blocks) // _BUCKET_BYTES + 1
 
     def tokens(row: dict) -> tuple:
