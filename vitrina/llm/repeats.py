@@ -3,9 +3,11 @@
 A string of ``length`` bytes repeats exactly where an equal one starts earlier.  Every
 window of that length has an anchor, the smallest hash among its 32-byte substrings, so
 equal windows have equal anchors at the same place.  Anchors that occur once rule out most
-of the text; the surroundings of the others meet by anchor, and a suffix array over them
-finds the equal windows.  An anchor that stands in very many surroundings, like a line that
-every page repeats, would bring them all to one task; its windows meet one by one instead.
+of the text.  A window reaches at least half of its other bytes beyond one side of its anchor,
+so where neither side of an anchor occurs again, no window does.  The surroundings that are
+left meet by anchor, and a suffix array over them finds the equal windows.  An anchor that
+stands in very many surroundings, like a line that every page repeats, would bring them all to
+one task; its windows meet one by one instead.
 
 The suffixes are sorted in two stages: those smaller than their successor directly, and the
 others by scanning the buckets of first bytes in order, each suffix placing the one before
@@ -22,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.llm.blocks import answered, exchange, text_blocks, text_bytes, texts_in
+from vitrina.llm.blocks import answered, exchange, packed, text_blocks, text_bytes, texts_in, unpacked
 from vitrina.llm.wordarrays import Texts, hash_spans, mix
+from vitrina.session import stored
 
 _GRAM = 32
 _BUCKET_BYTES = 2_000_000
@@ -32,11 +35,14 @@ _BLOCK_BYTES = 3_000_000
 # Bytes of surroundings in one suffix array; an anchor with more of them is crowded.
 _SORTED_TOGETHER = 1_000_000
 _ONCE, _REPEATED, _CROWDED = 1, 2, 3
+_FOUND = "block long, original binary, anchor binary, first binary, end binary, gram binary, crowded binary"
+_SIDES = f"{_FOUND}, left binary, right binary"
+_KINDS = {"original": bool, "anchor": np.uint64, "first": np.int64, "end": np.int64, "gram": np.int64, "crowded": bool}
 _RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
 
 
-def anchors(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of every anchor, and the first window and the end of the windows that share it.
+def anchors(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every anchor, the first window and the end of the windows that share it, and its place.
 
     Windows are numbered by their first byte; texts shorter than ``length`` have none.
     """
@@ -47,7 +53,7 @@ def anchors(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     np.add.at(starts, texts.bounds[1:][fits] - length + 1, -1)
     windows = np.flatnonzero(np.cumsum(starts[:n]))
     if not len(windows):
-        return np.zeros(0, np.uint64), windows, windows
+        return np.zeros(0, np.uint64), windows, windows, windows
     eights = np.array(np.ndarray((n - 7,), np.uint64, np.ascontiguousarray(texts.data), 0, (1,)))
     count = n - _GRAM + 1
     low = eights[:count] * np.uint64(0x9E3779B97F4A7C15)
@@ -67,7 +73,7 @@ def anchors(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     first = np.flatnonzero(np.concatenate(([True], (at[1:] != at[:-1]) | (np.diff(windows) > 1))))
     end = windows[np.append(first[1:], len(windows)) - 1] + 1
     # The smallest of many hashes are all small; mixed again they spread over the whole range.
-    return mix(smallest[first] | np.uint64(127)) | np.uint64(1), windows[first], end
+    return mix(smallest[first] | np.uint64(127)) | np.uint64(1), windows[first], end, at[first]
 
 
 def suffix_order(text: np.ndarray, wanted: np.ndarray, length: int) -> np.ndarray:
@@ -203,6 +209,74 @@ def _ranges(first: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
+def side_hashes(texts: Texts, first: np.ndarray, gram: np.ndarray, half: int) -> list[np.ndarray]:
+    """Hashes of every anchor with ``half`` bytes before and after it; 0 where the text ends before."""
+    of = np.searchsorted(texts.bounds, first, "right") - 1
+    sides = []
+    for before, after in ((half, 0), (0, half)):
+        start, end = gram - before, gram + _GRAM + after
+        inside = (start >= texts.bounds[of]) & (end <= texts.bounds[of + 1])
+        found = np.zeros(len(gram), np.uint64)
+        found[inside] = hash_spans(texts.data, start[inside], end[inside]) | np.uint64(1)
+        sides.append(found ^ np.uint64(after > 0) * (found > 0) * np.uint64(2))
+    return sides
+
+
+def _side_keys(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of both sides, and the distinct ones with their counts."""
+    left, right = (unpacked(row[side], np.uint64) for side in ("left", "right"))
+    keys, counts = np.unique(np.concatenate((left[left > 0], right[right > 0])), return_counts=True)
+    return left, right, keys, counts
+
+
+def _packed_row(block: int, arrays: list[np.ndarray], schema: str) -> pa.RecordBatch:
+    columns = [pa.array([block]), *(pa.array([packed(a)], pa.binary()) for a in arrays)]
+    return pa.RecordBatch.from_arrays(columns, names=[field.split()[0] for field in schema.split(", ")])
+
+
+def repeated_anchors(blocks: DataFrame, hashed: DataFrame, parts, length: int, buckets: int) -> DataFrame:
+    """Per block, the anchors that may have a repeated window, with those windows; and which texts are originals."""
+    extra = length - _GRAM
+    half = (extra + 1) // 2
+
+    def with_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                ids, texts, whole, anchor, first, end, gram, keys = parts(row)
+                levels, least = answered(row["answers"], [np.uint8, np.int64])
+                original = least[np.searchsorted(keys, whole)] == ids
+                level = levels[np.searchsorted(keys, anchor)]
+                kept = (level > _ONCE) & original[np.searchsorted(texts.bounds, first, "right") - 1]
+                found = [x[kept] for x in (anchor, first, end, gram, level == _CROWDED)]
+                yield _packed_row(row["block"], [original, *found, *side_hashes(texts, found[1], found[3], half)], _SIDES)
+
+    def send_sides(row: dict) -> tuple[np.ndarray, list[np.ndarray]]:
+        _, _, keys, counts = _side_keys(row)
+        return keys, [np.minimum(counts, 2)]
+
+    def count_sides(keys: np.ndarray, begins: np.ndarray, values: list[np.ndarray]) -> list[np.ndarray]:
+        again = np.add.reduceat(values[0].astype(np.int64), begins) > 1
+        return [np.repeat(again, np.diff(np.append(begins, len(keys)))).astype(np.uint8)]
+
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                left, right, keys, _ = _side_keys(row)
+                again = np.append(answered(row["answers"], [np.uint8])[0], 0) == 1
+                before, after = ((side > 0) & again[np.searchsorted(keys, side)] for side in (left, right))
+                original, anchor, first, end, gram, crowded = (unpacked(row[name], kind) for name, kind in _KINDS.items())
+                # A window that reaches far enough beyond one side only needs that side again.
+                first = np.where(before, first, np.maximum(first, gram - extra + half))
+                end = np.where(after, end, np.minimum(end, gram - half + 1))
+                kept = (before | after) & (first < end)
+                yield _packed_row(row["block"], [original, *(x[kept] for x in (anchor, first, end, gram, crowded))], _FOUND)
+
+    sides = stored(blocks.join(hashed, "block", "left").mapInArrow(with_sides, _SIDES), "anchors")
+    again = exchange(sides, send_sides, count_sides, [np.uint8], buckets, key_bytes=8)
+    return stored(sides.join(again, "block", "left").mapInArrow(repeated, _FOUND), "repeated-anchors")
+
+
 def remove_repeats(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100, with_text: bool = False
 ) -> DataFrame:
@@ -221,7 +295,7 @@ def remove_repeats(
     most = _SORTED_TOGETHER // width
 
     def parts(row: dict) -> tuple:
-        """Ids, texts, their hashes, anchors with their windows, and all hashes sorted."""
+        """Ids, texts, their hashes, anchors with their windows and places, and all hashes sorted."""
         ids, texts = texts_in(row)
         raw = texts.data.tobytes()
         whole = [hashlib.blake2b(raw[a:b], digest_size=8).digest() for a, b in zip(texts.bounds[:-1], texts.bounds[1:])]
@@ -230,7 +304,7 @@ def remove_repeats(
         return ids, texts, whole, *found, np.unique(np.concatenate((whole, found[0])))
 
     def send_hashes(row: dict) -> tuple[np.ndarray, list[np.ndarray]]:
-        ids, texts, whole, anchor, first, end, keys = parts(row)
+        ids, texts, whole, anchor, first, end, _, keys = parts(row)
         at = np.searchsorted(keys, anchor)
         counts = np.bincount(at, minlength=len(keys))
         # Equal surroundings are sent once, so beyond two only different ones count.
@@ -250,25 +324,15 @@ def remove_repeats(
         levels = np.where(counts > most, _CROWDED, np.minimum(counts, _REPEATED)).astype(np.uint8)
         return [np.repeat(levels, times), np.repeat(np.minimum.reduceat(values[1], begins), times)]
 
-    def with_crowded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            answers = batch.column(1)
-            found = [(answered(a.as_py(), [np.uint8, np.int64])[0] == _CROWDED).any() for a in answers]
-            yield pa.RecordBatch.from_arrays([batch.column(0).filter(pa.array(found, pa.bool_()))], names=["block"])
-
     hashed = exchange(blocks, send_hashes, count_hashes, [np.uint16, np.int64], buckets, key_bytes=8)
-    crowded_blocks = hashed.select("block", "answers").mapInArrow(with_crowded, "block long")
-    blocks = blocks.join(hashed.withColumnRenamed("answers", "hashed"), "block", "left")
+    found = repeated_anchors(blocks, hashed, parts, length, buckets)
+    blocks = blocks.join(found, "block")
 
     def used(row: dict) -> tuple:
-        """Anchors that occur elsewhere, in the first of equal texts, and which of them are crowded."""
-        ids, texts, whole, anchor, first, end, keys = parts(row)
-        levels, least = answered(row["hashed"], [np.uint8, np.int64])
-        original = least[np.searchsorted(keys, whole)] == ids
-        of = np.searchsorted(texts.bounds, first, "right") - 1
-        level = levels[np.searchsorted(keys, anchor)]
-        kept = (level > _ONCE) & original[of]
-        return ids, texts, original, anchor[kept], first[kept], end[kept], of[kept], level[kept] == _CROWDED
+        """Ids, texts, which are originals, and the anchors with their windows; the last says which are crowded."""
+        ids, texts = texts_in(row)
+        original, anchor, first, end, _, crowded = (unpacked(row[name], kind) for name, kind in _KINDS.items())
+        return ids, texts, original, anchor, first, end, np.searchsorted(texts.bounds, first, "right") - 1, crowded
 
     def surroundings(row: dict) -> tuple:
         """The anchors that are not crowded, the distinct surroundings among them, and the windows of the others."""
@@ -303,7 +367,13 @@ def remove_repeats(
         sent = order[new]
         return key[sent], [ids[of[sent]], start[sent] - texts.bounds[of[sent]], check[sent]]
 
-    if crowded_blocks.count():
+    def with_crowded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            any_crowded = [bool(unpacked(c.as_py(), bool).any()) for c in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0).filter(pa.array(any_crowded, pa.bool_()))], names=["block"])
+
+    crowded_blocks = found.select("block", "crowded").mapInArrow(with_crowded, "block long")
+    if not crowded_blocks.isEmpty():
         # A window takes more room than its share of the text, so there are more buckets.
         asked = blocks.join(crowded_blocks, "block", "left_semi")
         single = exchange(asked, send_windows, first_of_equal, [np.int64, np.int64, np.uint64], 4 * buckets, key_bytes=8)
