@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from vitrina.llm.blocks import answered, exchange, packed, text_blocks, text_bytes, texts_in, unpacked
 from vitrina.llm.wordarrays import hash_text, mix, words_of
-from vitrina.session import stored
+from vitrina.session import materialize
 
 _BUCKET_BYTES = 3_000_000
 # A block's words, pairs and rounds take many numbers per token, so blocks are smaller than elsewhere.
@@ -135,8 +135,6 @@ def score_documents(
     n_words, vocabulary = _sums(
         words, lambda found: (found[0][found[1] == 1].sum(), (found[0][found[1] == 1] > 0).sum()), [np.int64, np.uint8]
     )
-    blocks = blocks.join(words.withColumnRenamed("answers", "words"), "block")
-
     def send_pairs(row: dict) -> tuple[np.ndarray, list[np.ndarray]]:
         _, _, known, number, before, trained = tokens(row)
         keys, _, at = pairs(known, number, before)
@@ -147,7 +145,8 @@ def score_documents(
         return [np.repeat(customers, np.diff(np.append(begins, len(keys)))).astype(np.uint32), _owners(keys, begins)]
 
     counted = exchange(blocks, send_pairs, count_pairs, [np.uint32], 3 * buckets, key_bytes=7)
-    blocks = blocks.join(counted.withColumnRenamed("answers", "pairs"), "block")
+    with_pairs = blocks.join(counted.withColumnRenamed("answers", "pairs"), "block")
+    blocks = with_pairs.join(words.withColumnRenamed("answers", "words"), "block")
 
     def own_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,7 +163,9 @@ def score_documents(
                     [pa.array([row["block"]]), *(pa.array([c], pa.binary()) for c in columns)], names=_PAIRS.replace(",", "").split()[::2]
                 )
 
-    owned = stored(blocks.mapInArrow(own_pairs, _PAIRS), "pairs")
+    # The checkpoint keeps the partitioning, so the rounds join their answers without moving the pairs.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    owned = materialize(with_pairs.mapInArrow(own_pairs, _PAIRS).repartition(partitions, "block"))
 
     def probabilities(state: list[np.ndarray], totals: tuple[float, float]) -> np.ndarray:
         """The parent's probability of every word."""
