@@ -34,10 +34,9 @@ _BUCKET_BYTES = 2_000_000
 _BLOCK_BYTES = 3_000_000
 # Bytes of surroundings in one suffix array; an anchor with more of them is crowded.
 _SORTED_TOGETHER = 1_000_000
-_ONCE, _REPEATED, _CROWDED = 1, 2, 3
-_FOUND = "block long, original binary, anchor binary, first binary, end binary, gram binary, crowded binary"
+_FOUND = "block long, original binary, anchor binary, first binary, end binary, gram binary, kind binary"
 _SIDES = f"{_FOUND}, left binary, right binary"
-_KINDS = {"original": bool, "anchor": np.uint64, "first": np.int64, "end": np.int64, "gram": np.int64, "crowded": bool}
+_KINDS = {"original": bool, "anchor": np.uint64, "first": np.int64, "end": np.int64, "gram": np.int64, "kind": np.uint64}
 _RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
 
 
@@ -244,12 +243,12 @@ def repeated_anchors(blocks: DataFrame, hashed: DataFrame, parts, length: int, b
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
                 ids, texts, whole, anchor, first, end, gram, keys = parts(row)
-                levels, least = answered(row["answers"], [np.uint8, np.int64])
+                again, least = answered(row["answers"], [np.uint8, np.int64])
                 original = least[np.searchsorted(keys, whole)] == ids
-                level = levels[np.searchsorted(keys, anchor)]
-                kept = (level > _ONCE) & original[np.searchsorted(texts.bounds, first, "right") - 1]
-                found = [x[kept] for x in (anchor, first, end, gram, level == _CROWDED)]
-                yield _packed_row(row["block"], [original, *found, *side_hashes(texts, found[1], found[3], half)], _SIDES)
+                kept = (again[np.searchsorted(keys, anchor)] == 1) & original[np.searchsorted(texts.bounds, first, "right") - 1]
+                anchor, first, end, gram = (x[kept] for x in (anchor, first, end, gram))
+                kind = hash_spans(texts.data, first, end + length - 1)
+                yield _packed_row(row["block"], [original, anchor, first, end, gram, kind, *side_hashes(texts, first, gram, half)], _SIDES)
 
     def send_sides(row: dict) -> tuple[np.ndarray, list[np.ndarray]]:
         _, _, keys, counts = _side_keys(row)
@@ -265,12 +264,12 @@ def repeated_anchors(blocks: DataFrame, hashed: DataFrame, parts, length: int, b
                 left, right, keys, _ = _side_keys(row)
                 again = np.append(answered(row["answers"], [np.uint8])[0], 0) == 1
                 before, after = ((side > 0) & again[np.searchsorted(keys, side)] for side in (left, right))
-                original, anchor, first, end, gram, crowded = (unpacked(row[name], kind) for name, kind in _KINDS.items())
+                original, anchor, first, end, gram, kind = (unpacked(row[name], of) for name, of in _KINDS.items())
                 # A window that reaches far enough beyond one side only needs that side again.
                 first = np.where(before, first, np.maximum(first, gram - extra + half))
                 end = np.where(after, end, np.minimum(end, gram - half + 1))
                 kept = (before | after) & (first < end)
-                yield _packed_row(row["block"], [original, *(x[kept] for x in (anchor, first, end, gram, crowded))], _FOUND)
+                yield _packed_row(row["block"], [original, *(x[kept] for x in (anchor, first, end, gram, kind))], _FOUND)
 
     sides = stored(blocks.join(hashed, "block", "left").mapInArrow(with_sides, _SIDES), "anchors")
     again = exchange(sides, send_sides, count_sides, [np.uint8], buckets, key_bytes=8)
@@ -306,33 +305,41 @@ def remove_repeats(
     def send_hashes(row: dict) -> tuple[np.ndarray, list[np.ndarray]]:
         ids, texts, whole, anchor, first, end, _, keys = parts(row)
         at = np.searchsorted(keys, anchor)
-        counts = np.bincount(at, minlength=len(keys))
-        # Equal surroundings are sent once, so beyond two only different ones count.
-        several = np.flatnonzero(counts[at] > 1)
-        kind = hash_spans(texts.data, first[several], end[several] + length - 1)
-        order = np.lexsort((kind, at[several]))
-        new = _changes(at[several][order], kind[order])
-        distinct = np.bincount(at[several][order][new], minlength=len(keys))
-        counts = np.minimum(np.maximum(distinct, np.minimum(counts, 2)), np.iinfo(np.uint16).max)
+        counts = np.minimum(np.bincount(at, minlength=len(keys)), 2)
         least = np.full(len(keys), np.iinfo(np.int64).max)
         np.minimum.at(least, np.searchsorted(keys, whole), ids)
         return keys, [counts, least]
 
     def count_hashes(keys: np.ndarray, begins: np.ndarray, values: list[np.ndarray]) -> list[np.ndarray]:
         times = np.diff(np.append(begins, len(keys)))
-        counts = np.add.reduceat(values[0].astype(np.int64), begins)
-        levels = np.where(counts > most, _CROWDED, np.minimum(counts, _REPEATED)).astype(np.uint8)
-        return [np.repeat(levels, times), np.repeat(np.minimum.reduceat(values[1], begins), times)]
+        again = (np.add.reduceat(values[0].astype(np.int64), begins) > 1).astype(np.uint8)
+        return [np.repeat(again, times), np.repeat(np.minimum.reduceat(values[1], begins), times)]
 
-    hashed = exchange(blocks, send_hashes, count_hashes, [np.uint16, np.int64], buckets, key_bytes=8)
+    hashed = exchange(blocks, send_hashes, count_hashes, [np.uint8, np.int64], buckets, key_bytes=8)
     found = repeated_anchors(blocks, hashed, parts, length, buckets)
+
+    def send_kinds(row: dict) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Every anchor with its number of different surroundings."""
+        anchor, kind = (unpacked(row[name], np.uint64) for name in ("anchor", "kind"))
+        order = np.lexsort((kind, anchor))
+        keys, counts = np.unique(anchor[order][_changes(anchor[order], kind[order])], return_counts=True)
+        return keys, [counts]
+
+    def count_kinds(keys: np.ndarray, begins: np.ndarray, values: list[np.ndarray]) -> list[np.ndarray]:
+        many = (np.add.reduceat(values[0].astype(np.int64), begins) > most).astype(np.uint8)
+        return [np.repeat(many, np.diff(np.append(begins, len(keys))))]
+
+    crowds = exchange(found, send_kinds, count_kinds, [np.uint32], buckets, key_bytes=8)
+    found = found.join(crowds.withColumnRenamed("answers", "crowds"), "block", "left")
     blocks = blocks.join(found, "block")
 
     def used(row: dict) -> tuple:
         """Ids, texts, which are originals, and the anchors with their windows; the last says which are crowded."""
         ids, texts = texts_in(row)
-        original, anchor, first, end, _, crowded = (unpacked(row[name], kind) for name, kind in _KINDS.items())
-        return ids, texts, original, anchor, first, end, np.searchsorted(texts.bounds, first, "right") - 1, crowded
+        original, anchor, first, end, _, _ = (unpacked(row[name], kind) for name, kind in _KINDS.items())
+        of = np.searchsorted(texts.bounds, first, "right") - 1
+        crowded = answered(row["crowds"], [np.uint8])[0][np.unique(anchor, return_inverse=True)[1]] == 1
+        return ids, texts, original, anchor, first, end, of, crowded
 
     def surroundings(row: dict) -> tuple:
         """The anchors that are not crowded, the distinct surroundings among them, and the windows of the others."""
@@ -369,10 +376,10 @@ def remove_repeats(
 
     def with_crowded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            any_crowded = [bool(unpacked(c.as_py(), bool).any()) for c in batch.column(1)]
+            any_crowded = [bool(answered(c.as_py(), [np.uint8])[0].any()) for c in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(pa.array(any_crowded, pa.bool_()))], names=["block"])
 
-    crowded_blocks = found.select("block", "crowded").mapInArrow(with_crowded, "block long")
+    crowded_blocks = crowds.select("block", "answers").mapInArrow(with_crowded, "block long")
     if not crowded_blocks.isEmpty():
         # A window takes more room than its share of the text, so there are more buckets.
         asked = blocks.join(crowded_blocks, "block", "left_semi")
