@@ -10,6 +10,7 @@ send few for a key that is everywhere.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,11 +26,23 @@ BLOCK_BYTES = 8_000_000
 _BLOCK = "block long, doc_ids binary, sizes binary, data binary"
 
 
+def stored_by_block(rows: DataFrame, name: str) -> DataFrame:
+    """Compute the rows once into a table in the shared work folder, bucketed by ``block``.
+
+    Joins of such tables by block read them in place, so texts are never shuffled.
+    """
+    spark, table = rows.sparkSession, f"{name}_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows.write.bucketBy(buckets, "block").option("path", work_path(spark, name)).saveAsTable(table)
+    found = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # only the name goes; the files stay
+    return found
+
+
 def text_blocks(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The documents in blocks; a null id counts as -1 and a null text as empty."""
-    path = work_path(docs.sparkSession, "text-blocks")
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -42,8 +55,7 @@ def text_blocks(
                 number += 1
 
     ids = F.coalesce(F.col(id_col).cast("long"), F.lit(-1))
-    docs.select(ids, F.col(text_col)).mapInArrow(blocks, _BLOCK).write.parquet(path)
-    return docs.sparkSession.read.schema(_BLOCK).parquet(path)
+    return stored_by_block(docs.select(ids, F.col(text_col)).mapInArrow(blocks, _BLOCK), "text_blocks")
 
 
 def texts_in(row: dict) -> tuple[np.ndarray, Texts]:
@@ -145,17 +157,15 @@ def exchange(
         columns = [pa.array([r["block"] for r in rows]), pa.array([r["bucket"] for r in rows], pa.int32()), replies]
         return _batch(columns, "block long, bucket int, answer binary")
 
-    path = work_path(blocks.sparkSession, "answers")
-    (
+    answers_by_block = (
         blocks.mapInArrow(cut, schema)
         .repartition(buckets, "bucket")
         .sortWithinPartitions("bucket", "block")
         .mapInArrow(total, "block long, bucket int, answer binary")
         .groupBy("block")
         .agg(F.array_sort(F.collect_list(F.struct("bucket", "answer")))["answer"].alias("answers"))
-        .write.parquet(path)
     )
-    return blocks.sparkSession.read.parquet(path)
+    return stored_by_block(answers_by_block, "answers")
 
 
 def answered(answers: list[bytes] | None, kinds: list[type]) -> list[np.ndarray]:

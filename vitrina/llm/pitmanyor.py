@@ -21,9 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.llm.blocks import answered, exchange, packed, text_blocks, text_bytes, texts_in, unpacked
+from vitrina.llm.blocks import answered, exchange, packed, stored_by_block, text_blocks, text_bytes, texts_in, unpacked
 from vitrina.llm.wordarrays import hash_text, mix, words_of
-from vitrina.session import materialize
 
 _BUCKET_BYTES = 3_000_000
 # A block's words, pairs and rounds take many numbers per token, so blocks are smaller than elsewhere.
@@ -163,9 +162,7 @@ def score_documents(
                     [pa.array([row["block"]]), *(pa.array([c], pa.binary()) for c in columns)], names=_PAIRS.replace(",", "").split()[::2]
                 )
 
-    # The checkpoint keeps the partitioning, so the rounds join their answers without moving the pairs.
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    owned = materialize(with_pairs.mapInArrow(own_pairs, _PAIRS).repartition(partitions, "block"))
+    owned = stored_by_block(with_pairs.mapInArrow(own_pairs, _PAIRS), "pairs")
 
     def probabilities(state: list[np.ndarray], totals: tuple[float, float]) -> np.ndarray:
         """The parent's probability of every word."""

@@ -24,9 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.llm.blocks import answered, exchange, packed, text_blocks, text_bytes, texts_in, unpacked
+from vitrina.llm.blocks import answered, exchange, packed, stored_by_block, text_blocks, text_bytes, texts_in, unpacked
 from vitrina.llm.wordarrays import Texts, hash_spans, mix
-from vitrina.session import stored
 
 _GRAM = 32
 _BUCKET_BYTES = 2_000_000
@@ -271,9 +270,9 @@ def repeated_anchors(blocks: DataFrame, hashed: DataFrame, parts, length: int, b
                 kept = (before | after) & (first < end)
                 yield _packed_row(row["block"], [original, *(x[kept] for x in (anchor, first, end, gram, kind))], _FOUND)
 
-    sides = stored(blocks.join(hashed, "block", "left").mapInArrow(with_sides, _SIDES), "anchors")
+    sides = stored_by_block(blocks.join(hashed, "block", "left").mapInArrow(with_sides, _SIDES), "anchors")
     again = exchange(sides, send_sides, count_sides, [np.uint8], buckets, key_bytes=8)
-    return stored(sides.join(again, "block", "left").mapInArrow(repeated, _FOUND), "repeated-anchors")
+    return stored_by_block(sides.join(again, "block", "left").mapInArrow(repeated, _FOUND), "repeated_anchors")
 
 
 def remove_repeats(
