@@ -357,6 +357,36 @@ def test_contained_items(spark, docs, no_docs):
     assert decontamination.find_contamination(docs, items.limit(0)).collect() == []
 
 
+def test_contained_items_equal_those_of_every_pair_compared(spark, monkeypatch):
+    # Made-up items of all sizes, copied into documents with some words changed.
+    rng = random.Random(6)
+    lexicon = [f"w{i}" for i in range(60)]
+    items = [(n, " ".join(rng.choices(lexicon, k=n))) for n in [*range(1, 40), 90, 200]] + [(None, "a b c d e f g"), (5, "a b c d e f h")]
+    rows = [(None, "x A b, c d e f g! y"), (7, None), (8, "."), (900, "nothing"), (900, "z a b c d e f h")]
+    for i in range(150):
+        words = rng.choice(items)[1].split()
+        for _ in range(rng.randrange(4)):
+            words[rng.randrange(len(words))] = rng.choice(lexicon)
+        rows.append((i + 10, " ".join([*rng.choices(lexicon, k=rng.randrange(30)), *words, *rng.choices(lexicon, k=9)])))
+    expected = {}
+    for d, text in rows:
+        own = re.findall("[a-z0-9]+", (text or "").lower())
+        for i, item in items:
+            w = item.split()
+            k = min(5, len(w))
+            sought = {tuple(w[a : a + k]) for a in range(len(w) - k + 1)}
+            share = len(sought & {tuple(own[a : a + k]) for a in range(len(own))}) / len(sought)
+            if share >= 0.75:
+                expected[d, i] = max(share, expected.get((d, i), 0))
+    assert len(expected) > 100 and (None, None) in expected and any(v < 1 for v in expected.values())
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    wanted = spark.createDataFrame(items, "item_id long, text string")
+    for broadcast_rows in (1_000_000, 0):
+        monkeypatch.setattr(decontamination, "MAX_BROADCAST_ROWS", broadcast_rows)
+        found = decontamination.find_contamination(docs, wanted).collect()
+        assert {(r.doc_id, r.item_id): r.containment for r in found} == pytest.approx(expected) and len(found) == len(expected)
+
+
 def test_license_notices(spark, no_docs):
     # Made-up texts around licence wording.
     texts = [
