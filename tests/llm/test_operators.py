@@ -118,6 +118,7 @@ def test_many_near_copies_in_small_groups(spark, monkeypatch):
 def test_ids_of_words_learned_together(name):
     # Made-up texts with letters, marks and blanks that tokenizers split in different ways.
     texts = ["", "  a  b", "don't we'll", "abc123 def\tghi\n jkl", "naïve ﬁne x́y σας ΣΑΣ", "日本語 ｱｲｳ", "𞤀𞤁 ꟊꟋ ʰa ªb ⅷ", "</w> a</w> Ġa Ġ"]
+    texts += ["<|endoftext|>", "a  <|endoftext|> b", "x<|endoftext|><|startoftext|> <|endoftext|>\n\n", "<|endof", "text|> <|ENDOFTEXT|>"]
     tokenizer = Tokenizer.from_file(default_tokenizer(name))
     ids, bounds = PartEncoder(tokenizer_json(default_tokenizer(name))).encode(next(texts_of(pa.array(texts))))
     found = [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
@@ -322,6 +323,22 @@ def test_token_files(spark, docs, no_docs, scratch):
         assert found == {}
 
 
+def test_parts_of_documents_read_from_token_files(spark, scratch):
+    # Made-up texts that repeat themselves, one of them without an id.
+    path = default_tokenizer("byte_bpe_50k.json")
+    rows = [(None, "one two three " * 90), (4, ""), (4, "four five six seven " * 200), (9, None)]
+    tokenfiles.write_token_files(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), os.path.join(scratch, "parts"), path)
+    assert [r.doc_id for r in tokenfiles.read_token_files(spark, os.path.join(scratch, "parts")).orderBy("start").collect()] == [None, 4, 4, 9]
+    found = []
+    for shard in spark.read.parquet(os.path.join(scratch, "parts")).orderBy("part", "before").collect():
+        found += [(i, shard.asDict(), k) for k, i in enumerate(shard.doc_ids)]
+    for (i, text), (own, shard, k) in zip(rows, found, strict=True):
+        ids = [*Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids, 2]
+        assert own == i and tokenfiles.read_document(shard, k).tolist() == ids
+        for start, length in [(0, 1), (3, 50), (101, 7), (max(len(ids) - 2, 0), 9), (len(ids), 5), (5, 0)]:
+            assert tokenfiles.read_document(shard, k, start, length).tolist() == ids[start : start + length]
+
+
 def test_grammar_round_trip_and_random_access():
     rng = np.random.default_rng(2)
     ids, bounds = rng.integers(0, 6, 20_000).astype(np.uint32), np.array([0, 1, 500, 500 + 7000, 20_000])
@@ -329,6 +346,8 @@ def test_grammar_round_trip_and_random_access():
     assert len(symbols) < 0.6 * len(ids) and (tokenfiles.expand_symbols(symbols, rules) == ids).all()
     for a, b, c, d in zip(at[:-1], at[1:], bounds[:-1], bounds[1:]):
         assert (tokenfiles.expand_symbols(symbols[a:b], rules) == ids[c:d]).all()
+    pairs = Counter(pair for a, b in zip(at, at[1:]) for pair in zip(symbols[a : b - 1].tolist(), symbols[a + 1 : b].tolist()))
+    assert max(pairs.values()) < 24
     sizes = tokenfiles.expansion_lengths(rules)
     assert all(len(tokenfiles.expand_symbols(np.array([tokenfiles.FIRST_SYMBOL + i], np.uint32), rules)) == n for i, n in enumerate(sizes[:200]))
 

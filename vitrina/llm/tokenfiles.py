@@ -23,41 +23,60 @@ from vitrina.llm.wordarrays import texts_of
 
 FIRST_SYMBOL = 1 << 17
 _TABLE_BITS = 17
-_SHARD = "part int, before long, doc_ids binary, doc_symbols binary, doc_tokens binary, rules binary, expansions binary, symbols binary"
+_SHARD = "part int, before long, doc_ids array<long>, doc_symbols binary, doc_tokens binary, rules binary, expansions binary, symbols binary"
 
 
-def compress_ids(ids: np.ndarray, bounds: np.ndarray, rounds: int = 4, min_count: int = 24) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _frequent_by_slot(pairs: np.ndarray, whole: np.ndarray, min_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Frequent pairs, and at every place the number of its pair among them or -1.
+
+    Pairs are counted in a table of slots.  Each slot counts one pair, the last that fell into
+    it, so a few frequent pairs can be missed.
+    """
+    slot = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
+    owner = np.zeros(1 << _TABLE_BITS, np.uint64)
+    owner[slot] = pairs
+    counted = (owner[slot] == pairs) & whole
+    new = np.flatnonzero(np.bincount(slot[counted], minlength=len(owner)) >= min_count)
+    number = np.full(len(owner), -1)
+    number[new] = np.arange(len(new))
+    return owner[new], np.where(counted, number[slot], -1)
+
+
+def _frequent_by_sorting(pairs: np.ndarray, whole: np.ndarray, min_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same without a miss, but slower."""
+    kinds, kind, counts = np.unique(pairs[whole], return_inverse=True, return_counts=True)
+    new = np.flatnonzero(counts >= min_count)
+    number = np.full(len(kinds), -1)
+    number[new] = np.arange(len(new))
+    found = np.full(len(pairs), -1)
+    found[whole] = number[kind]
+    return kinds[new], found
+
+
+def compress_ids(ids: np.ndarray, bounds: np.ndarray, min_count: int = 24) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Symbols, their bounds by document, and the rules: the pair that each new symbol stands for.
 
-    New symbols count from FIRST_SYMBOL.  A round replaces every pair that occurs at least
+    New symbols count from FIRST_SYMBOL.  A round replaces every pair that it finds at least
     ``min_count`` times; where two such pairs overlap, the one further left is replaced.
+    Rounds end when no pair within a document is that frequent.
     """
     symbols, rules = ids.astype(np.uint32), [np.zeros((0, 2), np.uint32)]
     last = np.zeros(len(ids), bool)
     last[bounds[1:] - 1] = True
     made = FIRST_SYMBOL
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
+    while len(symbols) > 1:
         pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        slot = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
-        # Each slot of the table counts one pair, the last that fell into it.
-        owner = np.zeros(1 << _TABLE_BITS, np.uint64)
-        owner[slot] = pairs
-        counted = (owner[slot] == pairs) & ~last[:-1]
-        frequent = np.bincount(slot[counted], minlength=len(owner)) >= min_count
-        chosen = counted & frequent[slot]
-        if not chosen.any():
+        new, number = _frequent_by_slot(pairs, ~last[:-1], min_count)
+        if not len(new):
+            new, number = _frequent_by_sorting(pairs, ~last[:-1], min_count)
+        if not len(new):
             break
-        at = np.flatnonzero(chosen)
+        at = np.flatnonzero(number >= 0)
         run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, at, 0))
         at = at[(at - run) % 2 == 0]
-        new = np.flatnonzero(frequent)
-        number = np.zeros(len(owner), np.uint32)
-        number[new] = made + np.arange(len(new), dtype=np.uint32)
-        rules.append(np.stack((owner[new] >> np.uint64(32), owner[new] & np.uint64(0xFFFFFFFF)), axis=1).astype(np.uint32))
+        rules.append(np.stack((new >> np.uint64(32), new & np.uint64(0xFFFFFFFF)), axis=1).astype(np.uint32))
+        symbols[at] = made + number[at]
         made += len(new)
-        symbols[at] = number[slot[at]]
         last[at] = last[at + 1]
         kept = np.ones(len(symbols), bool)
         kept[at + 1] = False
@@ -102,20 +121,20 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, id_col: str =
     """Encode all texts in ascending id order, an end id after each, and write them as Parquet shards.
 
     A shard is a row with a few megabytes of text.  ``part`` and ``before`` (ids before it in
-    its part) order the shards.  Null texts are empty; repeated ids follow each other.
+    its part) order the shards.  Null texts are empty; null ids come first and stay null;
+    repeated ids follow each other; an empty table gives no shards.
     """
     model = docs.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer))
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, before = encoder(model.value).encode, 0
         for batch in batches:
-            doc_ids = batch.column(0).to_numpy()
             for texts in texts_of(batch.column(1)):
                 ids, bounds = encode(texts)
                 symbols, at, rules = compress_ids(ids, bounds)
-                own = doc_ids[texts.first : texts.first + len(texts)]
+                own = pa.array([batch.column(0).slice(texts.first, len(texts)).to_pylist()], pa.list_(pa.int64()))
                 columns = [
-                    batch.column(2)[:1], pa.array([before], pa.int64()), [_packed(own, np.int64)], [_packed(np.diff(at), np.int64)],
+                    batch.column(2)[:1], pa.array([before], pa.int64()), own, [_packed(np.diff(at), np.int64)],
                     [_packed(np.diff(bounds), np.int64)], [_packed(rules, np.uint32)],
                     [_packed(expansion_lengths(rules), np.int64)], [_packed(symbols, np.uint32)],
                 ]
@@ -154,15 +173,26 @@ def read_token_files(spark, path: str) -> DataFrame:
                 sizes = _unpacked(row["doc_tokens"], np.int64)
                 ends = np.cumsum(sizes)
                 sums = [zlib.crc32(ids[a:b]) for a, b in zip((ends - sizes).tolist(), ends.tolist())]
-                columns = [_unpacked(row["doc_ids"], np.int64), ends - sizes + row["first"] + row["before"], sizes, np.array(sums, np.int64)]
+                columns = [pa.array(row["doc_ids"], pa.int64()), ends - sizes + row["first"] + row["before"], sizes, np.array(sums, np.int64)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
     columns = ["part", "before", "doc_ids", "doc_tokens", "rules", "symbols"]
     return shards.select(*columns).join(offsets, "part").mapInArrow(decode, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def read_document(shard: dict, row: int) -> np.ndarray:
-    """The ids of one document of a shard, given as a dict of its columns, without decoding the others."""
+def read_document(shard: dict, row: int, start: int = 0, length: int | None = None) -> np.ndarray:
+    """Ids of one document of a shard, given as a dict of its columns: all, or ``length`` from ``start`` on.
+
+    The expansion lengths tell which symbols hold the wanted ids; no others are expanded.
+    """
     ends = np.cumsum(_unpacked(shard["doc_symbols"], np.int64))
-    begin = ends[row - 1] if row else 0
-    return expand_symbols(_unpacked(shard["symbols"], np.uint32)[begin : ends[row]], _unpacked(shard["rules"], np.uint32).reshape(-1, 2))
+    symbols = _unpacked(shard["symbols"], np.uint32)[ends[row - 1] if row else 0 : ends[row]]
+    sizes = np.ones(len(symbols), np.int64)
+    composed = symbols >= FIRST_SYMBOL
+    sizes[composed] = _unpacked(shard["expansions"], np.int64)[symbols[composed] - FIRST_SYMBOL]
+    upto = np.concatenate(([0], np.cumsum(sizes)))
+    stop = upto[-1] if length is None else min(start + length, upto[-1])
+    if start >= stop:
+        return np.zeros(0, np.uint32)
+    first, end = np.searchsorted(upto, start, "right") - 1, np.searchsorted(upto, stop)
+    return expand_symbols(symbols[first:end], _unpacked(shard["rules"], np.uint32).reshape(-1, 2))[start - upto[first] : stop - upto[first]]

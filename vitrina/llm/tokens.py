@@ -3,12 +3,14 @@
 Both kinds of tokenizer files in use (byte-level merges, and merges with word ends) split a
 text before a blank that leads a non-blank, and between a letter and a mark, before they
 merge characters.  A text's ids are therefore the ids of these parts in order, and a worker
-remembers the parts it has seen.
+remembers the parts it has seen.  The name of a special token is a part of its own and gives
+that token's id, as in the tokenizers library.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -74,12 +76,13 @@ class _Slots:
 
 
 class PartEncoder:
-    """Encodes slices of texts with one tokenizer; special tokens' names are ordinary text."""
+    """Encodes slices of texts with one tokenizer."""
 
     def __init__(self, model: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True
+        names = sorted((t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.special, self.special_names = re.compile(b"|".join(map(re.escape, names))), names
         vocabulary = self.tokenizer.get_vocab()
         self.word_ends = any(token.endswith("</w>") for token in vocabulary)
         # Ids that end a word, or else those that begin one with its blank.
@@ -100,6 +103,7 @@ class PartEncoder:
             begins[: n - 1] = ~word[:-1] & word[1:] & ~_MAY_LEAD_BLANK[data[1:]]
             begins[np.maximum(texts.bounds[1:] - 1, 0)] = False
             begins[1:n] |= _LETTER[data[:-1]] & _MARK[data[1:]]
+            self._part_special(texts, begins)
         begins[texts.bounds] = True
         begins[n] = False
         start = np.flatnonzero(begins)
@@ -125,6 +129,18 @@ class PartEncoder:
         ids[inside] = self.flat[take]
         return ids, bounds
 
+    def _part_special(self, texts: Texts, begins: np.ndarray) -> None:
+        """Make each special token's name a part; blanks before it stay together, as at a text's end."""
+        raw = texts.data.tobytes()
+        if not any(name in raw for name in self.special_names):
+            return
+        bounds = texts.bounds.tolist()
+        spans = [m.span() for a, b in zip(bounds, bounds[1:]) for m in self.special.finditer(raw, a, b)]
+        for a, b in spans:
+            begins[max(a - 1, 0) : b] = False
+        for a, b in spans:
+            begins[[a, b]] = True
+
     def _learn(self, keys: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
         while 2 * (self.slots.used + len(keys)) > len(self.slots.keys):
             old, kept = self.slots, np.flatnonzero(self.slots.keys)
