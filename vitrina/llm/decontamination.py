@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.session import materialize
+from vitrina.session import materialize, stored
 
 # Signature rows that may be sent to every task (a hash, an id and a count each); more are joined by a shuffle.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -100,6 +100,8 @@ def find_contamination(
         .select(F.col("doc_id").alias("found_in"), F.col("item_id").alias("found_item"))
         .distinct()
     )
+    # Stored, so that their size is known before the join: few candidates go to the texts, not the texts to them.
+    candidates = stored(candidates, "containment-candidates")
     present = F.size(F.filter("shingles", lambda s: F.contains(F.col("normal"), s)))
     return (
         candidates.join(normal, F.col("found_in").eqNullSafe(F.col("doc_id")))
