@@ -422,6 +422,36 @@ def test_license_notices(spark, no_docs):
     assert licenses.scan_licenses(no_docs).collect() == []
 
 
+def test_matching_statistics_equal_those_of_every_run_sought():
+    # Made-up templates of few words, so that runs branch and repeat.
+    rng = random.Random(7)
+    templates = [("x", " ".join(rng.choices("abcd", k=n))) for n in (30, 12, 12, 5)]
+    automaton = licenses.LicenseAutomaton(templates, {"a b": "y"})
+    number = {int(n): w for w, n in zip("abcd", automaton.numbered(licenses.words_of(next(texts_of(pa.array(["a b c d"]))), licenses.LETTERS_AND_DIGITS).hash))}
+    occurring = {t[a:b] for t in [text.split() for _, text in templates] for t in [tuple(t)] for a in range(len(t)) for b in range(a + 1, len(t) + 1)} | {("a", "b")}
+    for _ in range(30):
+        numbers = rng.choices(list(number), k=60)
+        words = tuple(number[n] for n in numbers)
+        longest = [max(k for k in range(1, i + 1) if words[i - k : i] in occurring) for i in range(1, 61)]
+        expected = [(i + 1 - n, n) for i, n in enumerate(longest) if i == 59 or longest[i + 1] <= n]
+        runs, named = automaton.matches(numbers, 0)
+        assert [(start, size) for start, size, _ in runs] == expected
+        assert [at for at, _ in named] == [i for i in range(59) if words[i : i + 2] == ("a", "b")]
+
+
+def test_every_licence_paragraph_is_known_by_its_own_label(spark):
+    # Made-up source headers: each template as a comment, a word dropped, between other words.
+    known = licenses.TEMPLATES + licenses.PARAGRAPHS
+    texts = []
+    for _, text in known:
+        words = text.upper().split()
+        if len(words) > 12:
+            del words[len(words) // 2]
+        texts.append("int main;\n * " + "\n * ".join(" ".join(words[a : a + 9]) for a in range(0, len(words), 9)) + "\n */ return")
+    rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in rows} == {i: label for i, (label, _) in enumerate(known)}
+
+
 def test_languages_of_held_out_documents(spark, sf001, no_docs):
     documents = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     counts = language.trigram_counts(documents.where("doc_id % 2 = 0"))

@@ -40,6 +40,84 @@ TEMPLATES = [
     ("unlicense", "this is free and unencumbered software released into the public domain"),
 ]
 
+# Further paragraphs of the licences' own texts.
+PARAGRAPHS = [
+    (
+        "apache",
+        "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as "
+        "is basis without warranties or conditions of any kind either express or implied see the license for the specific "
+        "language governing permissions and limitations under the license",
+    ),
+    (
+        "apache",
+        "subject to the terms and conditions of this license each contributor hereby grants to you a perpetual worldwide non "
+        "exclusive no charge royalty free irrevocable copyright license to reproduce prepare derivative works of publicly display "
+        "publicly perform sublicense and distribute the work and such derivative works in source or object form",
+    ),
+    (
+        "bsd",
+        "redistributions of source code must retain the above copyright notice this list of conditions and the following "
+        "disclaimer",
+    ),
+    (
+        "bsd",
+        "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following "
+        "disclaimer in the documentation and or other materials provided with the distribution",
+    ),
+    (
+        "bsd",
+        "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission",
+    ),
+    (
+        "bsd",
+        "this software is provided by the copyright holders and contributors as is and any express or implied warranties "
+        "including but not limited to the implied warranties of merchantability and fitness for a particular purpose are "
+        "disclaimed in no event shall the copyright holder or contributors be liable for any direct indirect incidental special "
+        "exemplary or consequential damages including but not limited to procurement of substitute goods or services loss of use "
+        "data or profits or business interruption however caused and on any theory of liability whether in contract strict "
+        "liability or tort including negligence or otherwise arising in any way out of the use of this software even if advised "
+        "of the possibility of such damage",
+    ),
+    ("epl", "this program and the accompanying materials are made available under the terms of the eclipse public license 2 0"),
+    (
+        "gpl",
+        "this program is distributed in the hope that it will be useful but without any warranty without even the implied "
+        "warranty of merchantability or fitness for a particular purpose see the gnu general public license for more details",
+    ),
+    ("gpl", "you should have received a copy of the gnu general public license along with this program"),
+    (
+        "isc",
+        "the software is provided as is and the author disclaims all warranties with regard to this software including all "
+        "implied warranties of merchantability and fitness in no event shall the author be liable for any special direct indirect "
+        "or consequential damages or any damages whatsoever resulting from loss of use data or profits whether in an action of "
+        "contract negligence or other tortious action arising out of or in connection with the use or performance of this "
+        "software",
+    ),
+    (
+        "mit",
+        "to deal in the software without restriction including without limitation the rights to use copy modify merge publish "
+        "distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do "
+        "so subject to the following conditions",
+    ),
+    (
+        "mit",
+        "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the "
+        "software",
+    ),
+    ("mpl", "if a copy of the mpl was not distributed with this file you can obtain one at"),
+    (
+        "unlicense",
+        "anyone is free to copy modify publish use compile sell or distribute this software either in source code form or as a "
+        "compiled binary for any purpose commercial or non commercial and by any means",
+    ),
+    (
+        "zlib",
+        "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it "
+        "and redistribute it freely subject to the following restrictions",
+    ),
+]
+
 
 class LicenseAutomaton:
     """Suffix automaton of several word sequences, with where each state's runs end in them."""
@@ -155,7 +233,7 @@ def scan_licenses(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    templates: list[tuple[str, str]] = TEMPLATES,
+    templates: list[tuple[str, str]] = TEMPLATES + PARAGRAPHS,
     phrases: dict[str, str] = PHRASES,
     min_run: int = 3,
     max_gap: int = 8,
@@ -167,6 +245,7 @@ def scan_licenses(
     and largest start of a phrase, null without one), base_labels, labels (of phrases and of
     spans that cover ``min_covered`` of a template), score (1 with a phrase, else the best
     share covered) and ``spans``.  A null text has no words; labels without a find are ''.
+    Every row is scanned for itself, repeated ones too; an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(LicenseAutomaton(templates, phrases))
     kind = pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("covered", pa.float64())]))
