@@ -6,11 +6,15 @@ passages that occur earlier are cut out, documents that contain benchmark items
 rest is packed into token sequences.  All stages but the last return the columns of their
 input.  Labels and benchmark items are read from the tables folder.
 
-Every row is a document of its own, also if its id is null or stands in other rows.
+Every row is a document of its own, also if its id is null or stands in other rows.  Further
+columns pass through unchanged, whatever their names; an empty table gives no rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +27,18 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def _carries_columns(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """The stage, with columns it does not know under neutral names, so that none clashes with its own."""
+
+    @wraps(stage)
+    def renamed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        names = [c if c in ("doc_id", "text", "n_chars") else f"carried_{i}" for i, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), tables_dir).toDF(*docs.columns)
+
+    return renamed
+
+
+@_carries_columns
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose best grade is more likely than not.
 
@@ -47,6 +63,7 @@ def with_row_ids(docs: DataFrame) -> DataFrame:
     return stored(dealt.withColumn("row_id", F.monotonically_increasing_id()), "numbered-documents")
 
 
+@_carries_columns
 def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near-duplicates, the document with the smallest id."""
     rows = with_row_ids(docs)
@@ -54,6 +71,7 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     return rows.join(copies.select(F.col("doc_id").alias("row_id")), "row_id", "left_anti").select(docs.columns)
 
 
+@_carries_columns
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the passages that occur earlier; their lengths follow."""
     rows = with_row_ids(docs)
@@ -65,6 +83,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     ).select(docs.columns)
 
 
+@_carries_columns
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
     rows = with_row_ids(docs)
