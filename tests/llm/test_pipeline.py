@@ -58,3 +58,15 @@ def test_every_text_of_repeated_rows_is_packed_once(spark, tables):
     expected = pack_documents(_documents(spark, [(1, a), (1, b), (None, c)]), default_tokenizer("word_bpe_49k.json"))
     pieces = ["doc_id", "start", "length", "ids_crc32"]
     assert sorted(map(repr, packed.select(pieces).collect())) == sorted(map(repr, expected.select(pieces).collect()))
+
+
+def test_further_columns_pass_through(spark, tables):
+    # Made-up columns with names that the stages use themselves.
+    names = ["kept", "row_id", "top_probability", "expected_grade", "a.b"]
+    docs = _documents(spark, [(i, _text(i)) for i in range(8)] + [(8, _text(1))]).selectExpr("*", *(f"concat('{n} ', doc_id) as `{n}`" for n in names))
+    spark.createDataFrame([(i, i % 2, 0) for i in range(8)], "doc_id long, quality int, toxic int").write.mode("append").parquet(f"{tables}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        rows = stage(spark, docs, tables)
+        assert rows.columns == docs.columns
+        assert all(tuple(r)[5:] == tuple(f"{n} {r.doc_id}" for n in names) for r in rows.collect())
+        assert stage(spark, docs.limit(0), tables).collect() == []
