@@ -22,41 +22,31 @@ from vitrina.llm.tokens import encoder, tokenizer_json
 from vitrina.llm.wordarrays import texts_of
 
 FIRST_SYMBOL = 1 << 17
-_TABLE_BITS = 17
+_SLOT_BITS = 19
 _SHARD = "part int, before long, doc_ids array<long>, doc_symbols binary, doc_tokens binary, rules binary, expansions binary, symbols binary"
 
 
-def _frequent_by_slot(pairs: np.ndarray, whole: np.ndarray, min_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Frequent pairs, and at every place the number of its pair among them or -1.
+def _frequent_pairs(pairs: np.ndarray, whole: np.ndarray, min_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs found at least ``min_count`` times, and at every place the number of its pair among them or -1.
 
-    Pairs are counted in a table of slots.  Each slot counts one pair, the last that fell into
-    it, so a few frequent pairs can be missed.
+    Only ``whole`` pairs count, those within a document.  Counts by hash slot rule out most
+    pairs, as a slot holds no fewer than any of its pairs; the rest are sorted.
     """
-    slot = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
-    owner = np.zeros(1 << _TABLE_BITS, np.uint64)
-    owner[slot] = pairs
-    counted = (owner[slot] == pairs) & whole
-    new = np.flatnonzero(np.bincount(slot[counted], minlength=len(owner)) >= min_count)
-    number = np.full(len(owner), -1)
-    number[new] = np.arange(len(new))
-    return owner[new], np.where(counted, number[slot], -1)
-
-
-def _frequent_by_sorting(pairs: np.ndarray, whole: np.ndarray, min_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The same without a miss, but slower."""
-    kinds, kind, counts = np.unique(pairs[whole], return_inverse=True, return_counts=True)
+    slot = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+    likely = np.flatnonzero(whole & (np.bincount(slot, minlength=1 << _SLOT_BITS) >= min_count)[slot])
+    kinds, kind, counts = np.unique(pairs[likely], return_inverse=True, return_counts=True)
     new = np.flatnonzero(counts >= min_count)
     number = np.full(len(kinds), -1)
     number[new] = np.arange(len(new))
     found = np.full(len(pairs), -1)
-    found[whole] = number[kind]
+    found[likely] = number[kind]
     return kinds[new], found
 
 
 def compress_ids(ids: np.ndarray, bounds: np.ndarray, min_count: int = 24) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Symbols, their bounds by document, and the rules: the pair that each new symbol stands for.
 
-    New symbols count from FIRST_SYMBOL.  A round replaces every pair that it finds at least
+    New symbols count from FIRST_SYMBOL.  A round replaces every pair that occurs at least
     ``min_count`` times; where two such pairs overlap, the one further left is replaced.
     Rounds end when no pair within a document is that frequent.
     """
@@ -66,9 +56,7 @@ def compress_ids(ids: np.ndarray, bounds: np.ndarray, min_count: int = 24) -> tu
     made = FIRST_SYMBOL
     while len(symbols) > 1:
         pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        new, number = _frequent_by_slot(pairs, ~last[:-1], min_count)
-        if not len(new):
-            new, number = _frequent_by_sorting(pairs, ~last[:-1], min_count)
+        new, number = _frequent_pairs(pairs, ~last[:-1], min_count)
         if not len(new):
             break
         at = np.flatnonzero(number >= 0)
