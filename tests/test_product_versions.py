@@ -3,9 +3,11 @@
 import os
 import random
 
+import pytest
 from conftest import bag
 from vitrina import schemas
 from vitrina.sources.log import append_raw, scan_raw
+from vitrina.streaming import product_versions as versions_module
 from vitrina.streaming.product_versions import product_versions, stream_product_versions
 
 MONTH = 31 * 86400
@@ -68,3 +70,26 @@ def test_any_file_order_and_batch_size_gives_the_same_table(spark, scratch):
         stream_product_versions(spark, log_dir, table, ckpt, max_files_per_trigger=batch)
         assert bag(spark.read.parquet(f"{table}/versions").collect()) == expected
         assert bag(product_versions(scan_raw(spark, log_dir)).collect()) == expected
+
+
+def test_the_table_is_written_once_for_all_that_has_arrived(spark, scratch, monkeypatch):
+    log_dir, table, ckpt = (os.path.join(scratch, n) for n in ("log", "table", "ckpt"))
+    rows = [(at, "a", str(at % 2), True) for at in range(6)]
+    for row in rows:
+        append_raw(_log(spark, [row]).coalesce(1), log_dir)
+    written, versions_of = [], versions_module.versions_of
+    monkeypatch.setattr(versions_module, "versions_of", lambda runs: written.append(1) or versions_of(runs))
+    with monkeypatch.context() as stopped:
+        # The call ends after its micro-batches, before the table is brought up to date.
+        stopped.setattr(versions_module, "joined_runs", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            stream_product_versions(spark, log_dir, table, ckpt, max_files_per_trigger=1)
+    assert len(written) == 1  # the empty table
+    stream_product_versions(spark, log_dir, table, ckpt, max_files_per_trigger=1)
+    assert bag(spark.read.parquet(f"{table}/versions").collect()) == bag(_brute(rows))
+    append_raw(_log(spark, [(9, "a", "7", True)]), log_dir)
+    append_raw(_log(spark, [(7, "b", "7", True)]), log_dir)
+    written.clear()
+    stream_product_versions(spark, log_dir, table, ckpt, max_files_per_trigger=1)
+    assert len(written) == 2  # the empty table and the new one
+    assert bag(spark.read.parquet(f"{table}/versions").collect()) == bag(_brute([*rows, (9, "a", "7", True), (7, "b", "7", True)]))
