@@ -17,10 +17,10 @@ import pytest
 from tokenizers import Tokenizer
 
 from vitrina.llm import decontamination, fingerprints, jaccard, language, licenses, packing, pitmanyor, quality, repeats, tokenfiles
-from vitrina.llm.blocks import bucket_cuts
+from vitrina.llm.blocks import answered, bucket_cuts, exchange, text_blocks, texts_in
 from vitrina.llm.components import connected_components
 from vitrina.llm.tokens import PartEncoder, default_tokenizer, tokenizer_json
-from vitrina.llm.wordarrays import texts_of
+from vitrina.llm.wordarrays import texts_of, words_of
 
 WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, hash string, block long, shingle string, part int, lang string"
@@ -472,3 +472,26 @@ def test_quality_of_held_out_documents(spark, data_root):
     assert right > 0.9 * scored.count()
     untrained = quality.train_grades(documents, grades.limit(0), 3)
     assert quality.score_grades(documents.limit(5), untrained).first().top_probability == pytest.approx(1 / 3)
+
+
+def test_blocks_of_a_task_are_sent_together(spark):
+    rows = spark.createDataFrame([(i, f"w{i % 7} w{i % 5} common") for i in range(60)], "doc_id long, text string").coalesce(2)
+    blocks = text_blocks(rows, block_bytes=40)
+
+    def send(row):
+        found = np.unique(words_of(texts_in(row)[1]).hash)
+        return found, [np.ones(len(found)), found]
+
+    def combine(keys, begins, values):
+        times = np.diff(np.append(begins, len(keys)))
+        return [np.repeat(times, times), values[1]]
+
+    sent = exchange(blocks, send, combine, [np.uint8, np.uint64], 16, key_bytes=8)
+    total, found = Counter(), []
+    for row in blocks.join(sent, "block").collect():
+        assert len(row.answers) == 1  # and not one per bucket
+        keys, _ = send(row.asDict())
+        total.update(keys.tolist())
+        found.append((keys.tolist(), *(a.tolist() for a in answered(row.answers, [np.int64, np.uint64]))))
+    assert len(found) > 20
+    assert all(own == keys and times == [total[k] for k in keys] for keys, times, own in found)

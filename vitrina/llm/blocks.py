@@ -3,9 +3,10 @@
 Texts are kept in blocks of a few megabytes, one row each, in the shared work folder.  To
 learn something about keys that occur in many blocks, every block sends its sorted distinct
 keys, cut into buckets by range, with a value each; the task of a bucket combines them and
-sends an answer per key back to each block.  Spark moves a few large rows, and no task or
-driver holds more than a bucket.  All entries of a key meet in one bucket, so a block should
-send few for a key that is everywhere.
+sends an answer per key back to each block.  The blocks of a task are sent together, and their
+answers come back together, so Spark moves a few large rows however many blocks and buckets
+there are, and no task or driver holds more than a bucket.  All entries of a key meet in one
+bucket, so a block should send few for a key that is everywhere.
 """
 
 from __future__ import annotations
@@ -23,7 +24,10 @@ from vitrina.llm.wordarrays import Texts, texts_of
 from vitrina.session import work_path
 
 BLOCK_BYTES = 8_000_000
+# Bytes of keys and values that a task gathers from its blocks before it sends them.
+_SENT_TOGETHER = 24_000_000
 _BLOCK = "block long, doc_ids binary, sizes binary, data binary"
+_REPLIES = "sender long, bucket int, blocks binary, counts binary, answer binary"
 
 
 def stored_by_block(rows: DataFrame, name: str) -> DataFrame:
@@ -44,18 +48,28 @@ def text_blocks(
 ) -> DataFrame:
     """The documents in blocks; a null id counts as -1 and a null text as empty."""
 
+    def columns(ids: np.ndarray, texts: Texts) -> list[bytes]:
+        return [ids.tobytes(), np.diff(texts.bounds).tobytes(), packed(texts.data)]
+
+    return stored_blocks(docs, id_col, text_col, block_bytes, columns, _BLOCK)
+
+
+def stored_blocks(
+    docs: DataFrame, id_col: str, text_col: str, block_bytes: int, columns: Callable[[np.ndarray, Texts], list], schema: str
+) -> DataFrame:
+    """What ``columns`` makes of the ids and texts of every block, in the columns of ``schema`` after ``block``."""
+
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for texts in texts_of(batch.column(1), block_bytes):
                 own = ids[texts.first : texts.first + len(texts)]
-                row = [own.tobytes(), np.diff(texts.bounds).tobytes(), packed(texts.data)]
-                yield _batch([pa.array([number], pa.int64()), *([x] for x in row)], _BLOCK)
+                yield _batch([pa.array([number], pa.int64()), *([x] for x in columns(own, texts))], schema)
                 number += 1
 
     ids = F.coalesce(F.col(id_col).cast("long"), F.lit(-1))
-    return stored_by_block(docs.select(ids, F.col(text_col)).mapInArrow(blocks, _BLOCK), "text_blocks")
+    return stored_by_block(docs.select(ids, F.col(text_col)).mapInArrow(blocks, schema), "text_blocks")
 
 
 def texts_in(row: dict) -> tuple[np.ndarray, Texts]:
@@ -116,19 +130,36 @@ def exchange(
     it returns arrays with an answer per entry.  ``answered`` puts them together again.
     """
     sent = ", ".join(f"v{i} binary" for i in range(len(kinds)))
-    schema = f"block long, bucket int, keys binary, {sent}"
+    schema = f"sender long, bucket int, blocks binary, counts binary, keys binary, {sent}"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
                 keys, values = send(row)
-                cuts = bucket_cuts(keys, buckets)
-                used = np.flatnonzero(np.diff(cuts))
-                columns = [pa.array(np.full(len(used), row["block"])), pa.array(used.astype(np.int32))]
-                columns.append([_planes(keys[cuts[b] : cuts[b + 1]], key_bytes) for b in used])
-                columns += [[packed(v[cuts[b] : cuts[b + 1]].astype(k)) for b in used] for v, k in zip(values, kinds)]
-                yield _batch(columns, schema)
+                held.append((row["block"], keys, [v.astype(k, copy=False) for v, k in zip(values, kinds)]))
+                size += keys.nbytes + sum(v.nbytes for v in held[-1][2])
+                if size > _SENT_TOGETHER:
+                    yield pieces(held)
+                    held, size = [], 0
+        if held:
+            yield pieces(held)
+
+    def pieces(held: list[tuple]) -> pa.RecordBatch:
+        """A row per bucket with the entries of all these blocks."""
+        cuts = np.array([bucket_cuts(keys, buckets) for _, keys, _ in held])
+        counts = np.diff(cuts).astype(np.int32)
+        used = np.flatnonzero(counts.any(axis=0))
+
+        def joined(arrays: list[np.ndarray], bucket: int) -> np.ndarray:
+            return np.concatenate([a[c[bucket] : c[bucket + 1]] for a, c in zip(arrays, cuts)])
+
+        columns = [pa.array(np.full(len(used), held[0][0])), pa.array(used.astype(np.int32))]
+        columns += [[np.array([block for block, _, _ in held], np.int64).tobytes()] * len(used), [counts[:, b].tobytes() for b in used]]
+        columns.append([_planes(joined([keys for _, keys, _ in held], b), key_bytes) for b in used])
+        columns += [[packed(joined([values[i] for _, _, values in held], b)) for b in used] for i in range(len(kinds))]
+        return _batch(columns, schema)
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[dict] = []
@@ -153,19 +184,48 @@ def exchange(
             back = np.empty_like(answer)
             back[order] = answer
             found.append(np.split(back, np.cumsum([len(p) for p in parts])[:-1]))
-        replies = [b"".join(len(p := packed(a)).to_bytes(8, "little") + p for a in own) for own in zip(*found)]
-        columns = [pa.array([r["block"] for r in rows]), pa.array([r["bucket"] for r in rows], pa.int32()), replies]
-        return _batch(columns, "block long, bucket int, answer binary")
+        columns = [pa.array([r["sender"] for r in rows]), pa.array([r["bucket"] for r in rows], pa.int32())]
+        columns += [[r["blocks"] for r in rows], [r["counts"] for r in rows], [_reply(own) for own in zip(*found)]]
+        return _batch(columns, _REPLIES)
 
-    answers_by_block = (
+    def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The answers of every block that was sent together, in the order of its keys."""
+        for batch in batches:
+            for i in range(batch.num_rows):
+                replies = batch.slice(i, 1).to_pylist()[0]["replies"]
+                blocks = np.frombuffer(replies[0]["blocks"], np.int64)
+                counts = np.array([np.frombuffer(r["counts"], np.int32) for r in replies])
+                ends = np.cumsum(counts).reshape(counts.shape)
+                found = [np.concatenate(x) for x in zip(*(_items(r["answer"], n) for r, n in zip(replies, counts.sum(axis=1).tolist())))]
+                for n, block in enumerate(blocks.tolist()):
+                    spans = [*zip((ends[:, n] - counts[:, n]).tolist(), ends[:, n].tolist())]
+                    own = [np.concatenate([items[a:b] for a, b in spans]) for items in found]
+                    yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([[_reply(own)]], pa.list_(pa.binary()))], names=["block", "answers"])
+
+    replies = (
         blocks.mapInArrow(cut, schema)
         .repartition(buckets, "bucket")
-        .sortWithinPartitions("bucket", "block")
-        .mapInArrow(total, "block long, bucket int, answer binary")
-        .groupBy("block")
-        .agg(F.array_sort(F.collect_list(F.struct("bucket", "answer")))["answer"].alias("answers"))
+        .sortWithinPartitions("bucket", "sender")
+        .mapInArrow(total, _REPLIES)
+        .groupBy("sender")
+        .agg(F.array_sort(F.collect_list(F.struct("bucket", "blocks", "counts", "answer"))).alias("replies"))
     )
-    return stored_by_block(answers_by_block, "answers")
+    return stored_by_block(replies.mapInArrow(by_block, "block long, answers array<binary>"), "answers")
+
+
+def _reply(arrays: list[np.ndarray]) -> bytes:
+    return b"".join(len(p := packed(a)).to_bytes(8, "little") + p for a in arrays)
+
+
+def _items(reply: bytes, n: int) -> list[np.ndarray]:
+    """The arrays of a reply about ``n`` keys, whatever the kinds of their items."""
+    found, at = [], 0
+    while at < len(reply):
+        size = int.from_bytes(reply[at : at + 8], "little")
+        raw = unpacked(reply[at + 8 : at + 8 + size], np.uint8)
+        found.append(raw.view(f"V{len(raw) // n}"))
+        at += 8 + size
+    return found
 
 
 def answered(answers: list[bytes] | None, kinds: list[type]) -> list[np.ndarray]:
