@@ -21,14 +21,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.llm.blocks import answered, exchange, packed, stored_by_block, text_blocks, text_bytes, texts_in, unpacked
-from vitrina.llm.wordarrays import hash_text, mix, words_of
+from vitrina.llm.blocks import answered, exchange, packed, stored_blocks, stored_by_block, unpacked
+from vitrina.llm.wordarrays import Texts, hash_text, mix, words_of
 
 _BUCKET_BYTES = 3_000_000
 # A block's words, pairs and rounds take many numbers per token, so blocks are smaller than elsewhere.
 _BLOCK_BYTES = 4_000_000
+# Pairs whose customers are seated side by side: few enough that their numbers stay in the processor's cache.
+_SEATED_TOGETHER = 16384
 # A blank cannot be part of a word, so these are no word's hashes.
 _START, _END = (np.uint64(hash_text(f" {name}")) for name in ("start", "end"))
+_TOKENS = "block long, doc_ids binary, sizes binary, known binary, number binary"
 _PAIRS = "block long, known binary, context binary, word binary, customers binary"
 # Per word: tables of its restaurant, its customers and tables in the parent, and whether this entry counts in sums.
 _STATE = [np.uint32, np.uint32, np.uint32, np.uint8]
@@ -53,26 +56,39 @@ def seated_tables(keys: np.ndarray, customers: np.ndarray, pull: np.ndarray, dis
     tables = np.minimum(customers, 1).astype(np.float64)
     many = np.flatnonzero(customers > 1)
     many = many[np.argsort(-customers[many].astype(np.int64), kind="stable")]
-    if not len(many):
-        return tables
-    sizes, weight, total = customers[many].astype(np.int64), np.maximum(pull[many], 1e-12), np.zeros(len(many))
+    for at in range(0, len(many), _SEATED_TOGETHER):
+        own = many[at : at + _SEATED_TOGETHER]
+        tables[own] = _seated(keys[own], customers[own].astype(np.int64), np.maximum(pull[own], 1e-12), discount, samples)
+    return tables
+
+
+def _seated(keys: np.ndarray, sizes: np.ndarray, weight: np.ndarray, discount: float, samples: int) -> np.ndarray:
+    """``seated_tables`` of dishes with at least two customers each, most customers first."""
+    total, falling = np.zeros(len(sizes)), -sizes
     for sample in range(samples):
-        own, seated, pulled = np.ones(len(many)), 1, weight
-        while (active := int(np.searchsorted(-sizes, -seated, "left"))) > 0:
+        own, seated, pulled = np.ones(len(sizes)), 1, weight
+        while (active := int(np.searchsorted(falling, -seated, "left"))) > 0:
             group = max(1, seated // 32)
             # A further table takes weight from the old ones for all customers still to come, so it
             # is less likely the more there are; by how much depends on the result, hence the steps.
             here, pulled = seated - discount * own[:active], pulled[:active]
             for _ in range(6 if seated == 1 else 1):
                 shift = pulled - discount * own[:active] - (1 + discount) / 2
-                pulled = weight[:active] * ((seated + 1 + shift) / (sizes[:active] + shift)) ** discount
+                pulled = weight[:active] * _power((seated + 1 + shift) / (sizes[:active] + shift), discount)
             new = pulled / (pulled + here)
-            drawn = mix(keys[many[:active]] + np.uint64(seated * samples + sample)) >> np.uint64(11)
+            drawn = mix(keys[:active] + np.uint64(seated * samples + sample)) >> np.uint64(11)
             own[:active] += np.floor(np.minimum(group, sizes[:active] - seated) * new + drawn / float(1 << 53))
             seated += group
         total += own
-    tables[many] = total / samples
-    return tables
+    return total / samples
+
+
+def _power(x: np.ndarray, exponent: float) -> np.ndarray:
+    """``x ** exponent``; for 3/4 by roots, which take half the time."""
+    if exponent != 0.75:
+        return x**exponent
+    root = np.sqrt(x)
+    return root * np.sqrt(root)
 
 
 def score_documents(
@@ -95,28 +111,27 @@ def score_documents(
     train_tokens, base_score, score and perplexity (per token, of ``score``).  A null or
     empty text has its end only; repeated rows count repeatedly; an empty table gives no rows.
     """
-    blocks = text_blocks(docs, id_col, text_col, _BLOCK_BYTES)
-    buckets = text_bytes(blocks) // _BUCKET_BYTES + 1
+    blocks = stored_blocks(docs, id_col, text_col, _BLOCK_BYTES, _tokenized, _TOKENS)
+    size = blocks.agg(F.sum(F.length("known") + F.length("number"))).first()[0] or 0
+    buckets = size // _BUCKET_BYTES + 1
 
     def tokens(row: dict) -> tuple:
         """Ids, token bounds, distinct words, each token's and its predecessor's number in them, and what is trained on."""
-        ids, texts = texts_in(row)
-        words = words_of(texts.lowered())
-        bounds = words.of + np.arange(len(words.of))
-        hashes = np.full(bounds[-1], _END)
-        inside = np.ones(len(hashes), bool)
-        inside[bounds[1:] - 1] = False
-        hashes[inside] = words.hash
-        known, number = np.unique(np.concatenate((hashes, [_START])), return_inverse=True)
-        start, number = number[-1], number[:-1]
-        before = np.concatenate(([start], number[:-1]))
-        before[bounds[:-1]] = start
-        return ids, bounds, known, number, before, np.repeat(~held_out_ids(ids, folds, fold), np.diff(bounds))
+        ids, sizes = (np.frombuffer(row[name], np.int64) for name in ("doc_ids", "sizes"))
+        bounds = np.concatenate(([0], np.cumsum(sizes)))
+        known, number = unpacked(row["known"], np.uint64), unpacked(row["number"], np.int32)
+        before = np.empty_like(number)
+        before[1:] = number[:-1]
+        before[bounds[:-1]] = np.searchsorted(known, _START)
+        return ids, bounds, known, number, before, np.repeat(~held_out_ids(ids, folds, fold), sizes)
 
     def pairs(known: np.ndarray, number: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sorted hashes of the distinct pairs, where each occurs first, and every token's number in them."""
+        """Sorted hashes of the distinct pairs, a place where each occurs, and every token's number in them."""
         joined = mix(known * np.uint64(0xD6E8FEB86659FD93))[before] + known[number]
-        return np.unique(mix(joined), return_index=True, return_inverse=True)
+        keys, at = np.unique(mix(joined), return_inverse=True)
+        place = np.empty(len(keys), np.int64)
+        place[at] = np.arange(len(at))
+        return keys, place, at
 
     def send_words(row: dict) -> tuple[np.ndarray, list[np.ndarray]]:
         _, bounds, known, number, before, trained = tokens(row)
@@ -240,6 +255,18 @@ def score_documents(
     return blocks.mapInArrow(score, _SCORES)
 
 
+def _tokenized(ids: np.ndarray, texts: Texts) -> list[bytes]:
+    """A block's ids, tokens per document, distinct words with the start, and every token's number in them."""
+    words = words_of(texts.lowered())
+    bounds = words.of + np.arange(len(words.of))
+    hashes = np.full(bounds[-1], _END)
+    inside = np.ones(len(hashes), bool)
+    inside[bounds[1:] - 1] = False
+    hashes[inside] = words.hash
+    known, number = np.unique(np.concatenate((hashes, [_START])), return_inverse=True)
+    return [ids.tobytes(), np.diff(bounds).tobytes(), packed(known), packed(number[:-1].astype(np.int32))]
+
+
 def _owners(keys: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """1 for one entry of each key, so that sums over blocks count every key once."""
     owner = np.zeros(len(keys), np.uint8)
