@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -154,6 +155,19 @@ def test_anchors_spread_over_the_buckets():
     assert np.diff(bucket_cuts(np.sort(found), 10)).max() < 0.15 * len(found)
 
 
+def test_anchors_of_a_long_text_take_little_memory(monkeypatch):
+    text = np.random.default_rng(4).integers(97, 123, 1_000_000).astype(np.uint8)
+    texts = next(texts_of(pa.array([text[:400_000].tobytes().decode(), "short", text[400_000:].tobytes().decode()])))
+    tracemalloc.start()
+    found = repeats.anchors(texts, 100)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 * len(texts.data)
+    for together in (1000, 10_000_000):  # wherever the text is cut, its anchors are the same
+        monkeypatch.setattr(repeats, "_HASHED_TOGETHER", together)
+        assert all((a == b).all() for a, b in zip(found, repeats.anchors(texts, 100), strict=True))
+
+
 def test_a_line_between_different_texts_is_not_gathered(spark, monkeypatch):
     # Made-up pages that share a line of 60 bytes; every third also shares the text around it.
     rng = random.Random(8)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from vitrina.llm.wordarrays import Texts, texts_of
 from vitrina.session import work_path
 
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
 # Bytes of keys and values that a task gathers from its blocks before it sends them.
 _SENT_TOGETHER = 24_000_000
 _BLOCK = "block long, doc_ids binary, sizes binary, data binary"

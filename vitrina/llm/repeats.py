@@ -31,6 +31,8 @@ _GRAM = 32
 _BUCKET_BYTES = 2_000_000
 # Anchors take several numbers per byte of text, so blocks are smaller than elsewhere.
 _BLOCK_BYTES = 3_000_000
+# Bytes whose windows are hashed together: few enough that their numbers stay in the processor's cache.
+_HASHED_TOGETHER = 1 << 16
 # Bytes of surroundings in one suffix array; an anchor with more of them is crowded.
 _SORTED_TOGETHER = 1_000_000
 _FOUND = "block long, original binary, anchor binary, first binary, end binary, gram binary, kind binary"
@@ -44,16 +46,30 @@ def anchors(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
     Windows are numbered by their first byte; texts shorter than ``length`` have none.
     """
-    n = len(texts.data)
-    starts = np.zeros(n + 1, np.int32)
+    begins = np.zeros(len(texts.data) + 1, np.int8)
     fits = np.diff(texts.bounds) >= length
-    np.add.at(starts, texts.bounds[:-1][fits], 1)
-    np.add.at(starts, texts.bounds[1:][fits] - length + 1, -1)
-    windows = np.flatnonzero(np.cumsum(starts[:n]))
-    if not len(windows):
-        return np.zeros(0, np.uint64), windows, windows, windows
-    eights = np.array(np.ndarray((n - 7,), np.uint64, np.ascontiguousarray(texts.data), 0, (1,)))
-    count = n - _GRAM + 1
+    np.add.at(begins, texts.bounds[:-1][fits], 1)
+    np.add.at(begins, texts.bounds[1:][fits] - length + 1, -1)
+    begins = np.cumsum(begins, dtype=np.int8)
+    data = np.ascontiguousarray(texts.data)
+    found = [(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)]
+    for at in range(0, len(data), _HASHED_TOGETHER):
+        windows = np.flatnonzero(begins[at : at + _HASHED_TOGETHER])
+        if len(windows):
+            smallest, *places = _anchors_of(data[at : at + _HASHED_TOGETHER + length - 1], windows, length)
+            found.append((smallest, *(place + at for place in places)))
+    smallest, first, end, gram = (np.concatenate(x) for x in zip(*found))
+    # Windows on both sides of a cut may share their anchor.
+    new = np.ones(len(gram), bool)
+    new[1:] = (gram[1:] != gram[:-1]) | (first[1:] != end[:-1])
+    # The smallest of many hashes are all small; mixed again they spread over the whole range.
+    return mix(smallest[new] | np.uint64(127)) | np.uint64(1), first[new], end[np.append(new[1:], True)[: len(new)]], gram[new]
+
+
+def _anchors_of(data: np.ndarray, windows: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Smallest hash, first window, end and anchor's place of every run of windows that share an anchor."""
+    eights = np.array(np.ndarray((len(data) - 7,), np.uint64, data, 0, (1,)))
+    count = len(data) - _GRAM + 1
     low = eights[:count] * np.uint64(0x9E3779B97F4A7C15)
     for i in range(1, 4):
         low = (low ^ (low >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9) + eights[8 * i : 8 * i + count]
@@ -70,8 +86,7 @@ def anchors(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     at = windows + (smallest & np.uint64(127)).astype(np.int64)
     first = np.flatnonzero(np.concatenate(([True], (at[1:] != at[:-1]) | (np.diff(windows) > 1))))
     end = windows[np.append(first[1:], len(windows)) - 1] + 1
-    # The smallest of many hashes are all small; mixed again they spread over the whole range.
-    return mix(smallest[first] | np.uint64(127)) | np.uint64(1), windows[first], end, at[first]
+    return smallest[first], windows[first], end, at[first]
 
 
 def suffix_order(text: np.ndarray, wanted: np.ndarray, length: int) -> np.ndarray:
