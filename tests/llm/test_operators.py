@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import tracemalloc
 import zlib
 from collections import Counter
@@ -18,7 +19,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from vitrina.llm import decontamination, fingerprints, jaccard, language, licenses, packing, pitmanyor, quality, repeats, tokenfiles
-from vitrina.llm.blocks import answered, bucket_cuts, exchange, text_blocks, texts_in
+from vitrina.llm.blocks import answered, bucket_cuts, exchange, packed, stored_by_block, text_blocks, texts_in, unpacked
 from vitrina.llm.components import connected_components
 from vitrina.llm.tokens import PartEncoder, default_tokenizer, tokenizer_json
 from vitrina.llm.wordarrays import texts_of, words_of
@@ -509,3 +510,29 @@ def test_blocks_of_a_task_are_sent_together(spark):
         found.append((keys.tolist(), *(a.tolist() for a in answered(row.answers, [np.int64, np.uint64]))))
     assert len(found) > 20
     assert all(own == keys and times == [total[k] for k in keys] for keys, times, own in found)
+
+
+def test_stored_blocks_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles() -> set[str]:
+        files = disk.getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffles()
+    rows = spark.range(1000).repartition(3, "id").withColumnRenamed("id", "block")
+    stored = stored_by_block(rows, "numbers")
+    for _ in range(50):  # Spark removes them in the background
+        if not (left := shuffles() - before):
+            break
+        time.sleep(0.1)
+    assert not left
+    assert stored.count() == 1000
+
+
+def test_small_numbers_take_little_room():
+    numbers = np.random.default_rng(6).integers(0, 250, 10_000)
+    assert len(packed(numbers)) < 1.05 * len(numbers)
+    for kind in (bool, np.uint8, np.int32, np.uint64, "V168"):
+        for own in (np.zeros(0, kind), np.arange(16_800, dtype=np.uint8).view(kind) if kind is not bool else numbers > 9):
+            assert unpacked(packed(own), kind).tobytes() == own.tobytes()

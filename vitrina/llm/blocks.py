@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.llm.wordarrays import Texts, texts_of
-from vitrina.session import work_path
+from vitrina.session import shuffles_removed, work_path
 
 BLOCK_BYTES = 4_000_000
 # Bytes of keys and values that a task gathers from its blocks before it sends them.
@@ -37,7 +37,8 @@ def stored_by_block(rows: DataFrame, name: str) -> DataFrame:
     """
     spark, table = rows.sparkSession, f"{name}_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows.write.bucketBy(buckets, "block").option("path", work_path(spark, name)).saveAsTable(table)
+    with shuffles_removed(spark):
+        rows.write.bucketBy(buckets, "block").option("path", work_path(spark, name)).saveAsTable(table)
     found = spark.table(table)
     spark.sql(f"DROP TABLE {table}")  # only the name goes; the files stay
     return found
@@ -79,13 +80,19 @@ def texts_in(row: dict) -> tuple[np.ndarray, Texts]:
 
 
 def packed(values: np.ndarray) -> bytes:
-    """An array's compressed bytes."""
-    raw = np.ascontiguousarray(values).tobytes()
-    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+    """An array's compressed bytes.
+
+    Numbers are laid out byte by byte, so that their leading bytes, which are often alike, stand together.
+    """
+    raw = np.ascontiguousarray(values)
+    width = raw.itemsize if raw.itemsize <= 8 else 1
+    planes = np.ascontiguousarray(raw.reshape(-1).view(np.uint8).reshape(-1, width).T)
+    return bytes([width]) + planes.nbytes.to_bytes(7, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True), kind)
+    raw = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[1:8], "little"), "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(raw.reshape(data[0], -1).T).reshape(-1).view(kind)
 
 
 def _batch(columns: list, schema: str) -> pa.RecordBatch:

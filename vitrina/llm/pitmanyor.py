@@ -32,7 +32,7 @@ _SEATED_TOGETHER = 16384
 # A blank cannot be part of a word, so these are no word's hashes.
 _START, _END = (np.uint64(hash_text(f" {name}")) for name in ("start", "end"))
 _TOKENS = "block long, doc_ids binary, sizes binary, known binary, number binary"
-_PAIRS = "block long, known binary, context binary, word binary, customers binary"
+_PAIRS = "block long, context binary, word binary, customers binary"
 # Per word: tables of its restaurant, its customers and tables in the parent, and whether this entry counts in sums.
 _STATE = [np.uint32, np.uint32, np.uint32, np.uint8]
 _SCORES = (
@@ -159,6 +159,7 @@ def score_documents(
         return [np.repeat(customers, np.diff(np.append(begins, len(keys)))).astype(np.uint32), _owners(keys, begins)]
 
     counted = exchange(blocks, send_pairs, count_pairs, [np.uint32], 3 * buckets, key_bytes=7)
+    vocabularies = blocks.select("block", "known")
     with_pairs = blocks.join(counted.withColumnRenamed("answers", "pairs"), "block")
     blocks = with_pairs.join(words.withColumnRenamed("answers", "words"), "block")
 
@@ -172,12 +173,12 @@ def score_documents(
                 own = np.flatnonzero((owned == 1) & (customers > 0))
                 own = own[np.lexsort((number[first[own]], before[first[own]]))]
                 context, word = before[first[own]].astype(np.int32), number[first[own]].astype(np.int32)
-                columns = [packed(x) for x in (known, context, word, customers[own])]
+                columns = [packed(x) for x in (context, word, customers[own])]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([row["block"]]), *(pa.array([c], pa.binary()) for c in columns)], names=_PAIRS.replace(",", "").split()[::2]
                 )
 
-    owned = stored_by_block(with_pairs.mapInArrow(own_pairs, _PAIRS), "pairs")
+    owned = vocabularies.join(stored_by_block(with_pairs.mapInArrow(own_pairs, _PAIRS), "pairs"), "block")
 
     def probabilities(state: list[np.ndarray], totals: tuple[float, float]) -> np.ndarray:
         """The parent's probability of every word."""
@@ -189,9 +190,13 @@ def score_documents(
         turn: int, known: np.ndarray, context: np.ndarray, word: np.ndarray, customers: np.ndarray, state: list[np.ndarray], single: np.ndarray
     ) -> np.ndarray:
         """Tables of every pair in this round, given the state after the round before."""
+        tables = np.minimum(customers, 1).astype(float)
+        many = np.flatnonzero(customers > 1)
+        context, word = context[many], word[many]
         keys = mix(mix(mix(known * np.uint64(0xD6E8FEB86659FD93))[context] + known[word]) + np.uint64(turn))
         pull = (strength + discount * state[0][context].astype(float)) * single[word]
-        return seated_tables(keys, customers, pull, discount, 1)
+        tables[many] = seated_tables(keys, customers[many], pull, discount, 1)
+        return tables
 
     def seat_round(turn: int, before: DataFrame | None, totals: tuple[float, float]) -> DataFrame:
         """Seat all customers again: per word, the tables of its restaurant, and its customers and tables in the parent."""
